@@ -403,3 +403,49 @@ SELECT object_id, plan_id, valid_from, valid_to FROM (
     FROM plans WHERE object_id IS NOT NULL
 ) WHERE rn = 1
 """
+
+
+def objects_with_children(objects: DataFrame, history: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each object with the ordered lists of its status periods and plans (empty when none).
+
+    Lists are ordered by ``valid_from`` (NULL first) then id. An object's
+    whole history is one row by definition, so that row's size grows with
+    its history; the lists are built with map-side partial collection.
+    """
+    from tidemark.operators.nesting import nest_children
+
+    out = nest_children(
+        objects.select("object_id", "object_number"),
+        history,
+        "object_id",
+        "statuses",
+        ["status_id", "status_code", "valid_from", "valid_to"],
+        ["valid_from", "status_id"],
+    )
+    return nest_children(
+        out, plans, "object_id", "plans", ["plan_id", "valid_from", "valid_to"], ["valid_from", "plan_id"]
+    )
+
+
+def objects_with_children_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    objects, history, _, plans = _status_tables(spark, root)
+    return objects_with_children(objects, history, plans)
+
+
+OBJECTS_WITH_CHILDREN_SQL = """
+WITH s AS (
+    SELECT object_id,
+           LIST({'status_id': status_id, 'status_code': status_code,
+                 'valid_from': valid_from, 'valid_to': valid_to}
+                ORDER BY valid_from NULLS FIRST, status_id) AS statuses
+    FROM status_history GROUP BY object_id
+), p AS (
+    SELECT object_id,
+           LIST({'plan_id': plan_id, 'valid_from': valid_from, 'valid_to': valid_to}
+                ORDER BY valid_from NULLS FIRST, plan_id) AS plans
+    FROM plans GROUP BY object_id
+)
+SELECT o.object_id, o.object_number,
+       COALESCE(s.statuses, []) AS statuses, COALESCE(p.plans, []) AS plans
+FROM objects o LEFT JOIN s ON o.object_id = s.object_id LEFT JOIN p ON o.object_id = p.object_id
+"""
