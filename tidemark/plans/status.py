@@ -62,17 +62,18 @@ def latest_status(objects: DataFrame, history: DataFrame, codes: DataFrame) -> D
     )
 
 
-def status_rollup(
+def status_rollup_structs(
     history: DataFrame, codes: DataFrame, as_of: DateLike = None, all_codes: bool = False
 ) -> DataFrame:
-    """One row per object id with its current and previous decoded status.
+    """One row per object id with ``current`` and ``previous`` as comparable structs.
 
     ``current`` is the open row (NULL end) with the latest start, NULL start
     lowest, ties to the highest ``status_id``; ``previous`` the closed row
     with the latest end, ties likewise. Only rows with a known code take
-    part. With ``all_codes`` the rollup also counts every row
-    (``status_rows``) and flags an inactive period not expired at ``as_of``
-    (``inactive_now``). A single partially aggregated pass over the history.
+    part. Both are maxima, so rollups of separate slices of the history merge
+    by taking the maximum again. With ``all_codes`` the rollup also counts
+    every row (``status_rows``) and flags an inactive period not expired at
+    ``as_of`` (``inactive_now``). A single partially aggregated pass.
     """
     rows = history.where(F.col("object_id").isNotNull())
     rows = _known(rows, codes, "left" if all_codes else "inner")
@@ -90,10 +91,7 @@ def status_rollup(
     previous = F.when(
         known & ~is_open, F.struct(F.col("valid_to"), F.col("status_id"), F.col("status_text"))
     )
-    aggs = [
-        F.max(current).status_text.alias("current_status"),
-        F.max(previous).status_text.alias("previous_status"),
-    ]
+    aggs = [F.max(current).alias("current"), F.max(previous).alias("previous")]
     if all_codes:
         inactive = (F.col("status_code") == INACTIVE_CODE) & not_expired(F.col("valid_to"), as_of)
         aggs += [
@@ -103,6 +101,20 @@ def status_rollup(
     return rows.groupBy("object_id").agg(*aggs)
 
 
+def status_rollup(
+    history: DataFrame, codes: DataFrame, as_of: DateLike = None, all_codes: bool = False
+) -> DataFrame:
+    """``status_rollup_structs`` with the texts of current and previous status."""
+    rolled = status_rollup_structs(history, codes, as_of, all_codes)
+    extra = ["status_rows", "inactive_now"] if all_codes else []
+    return rolled.select(
+        "object_id",
+        F.col("current.status_text").alias("current_status"),
+        F.col("previous.status_text").alias("previous_status"),
+        *extra,
+    )
+
+
 def current_and_previous_status(
     objects: DataFrame, history: DataFrame, codes: DataFrame
 ) -> DataFrame:
