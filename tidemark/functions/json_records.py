@@ -38,30 +38,43 @@ def parse_element(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def _fields(element: Column) -> Column:
-    return F.try_variant_get(element, "$", "map<string,variant>")
+# The fields a station record is judged by, read in one conversion per element.
+# An absent key reads as SQL NULL, a JSON null as a variant null.
+RECORD_FIELDS = "struct<station_id:variant,data:variant,last_updated:variant>"
 
 
-def integer_station_id(element: Column) -> Column:
-    """``station_id`` of an object element when it is a JSON integer, else NULL."""
-    value = F.element_at(_fields(element), F.lit("station_id"))
+def integer_value(value: Column) -> Column:
+    """A variant holding a JSON integer as bigint, else NULL."""
     return F.when(
         F.schema_of_variant(value).isin(*_INTEGER_TYPES),
         F.try_variant_get(value, "$", "bigint"),
     )
 
 
-def record_struct(element: Column) -> Column:
-    """Validation of one element as a station record.
+def integer_station_id(element: Column) -> Column:
+    """``station_id`` of an object element when it is a JSON integer, else NULL."""
+    return integer_value(F.variant_get(element, "$.station_id"))
+
+
+def record_fields(element: Column) -> Column:
+    """The record fields of an element as a struct of variants; NULL if not an object.
+
+    Select it as its own column and pass that column to ``record_from_fields``:
+    the conversion then runs once per element.
+    """
+    return F.try_variant_get(element, "$", RECORD_FIELDS)
+
+
+def record_from_fields(fields: Column) -> Column:
+    """Validation of one element, given its ``record_fields``.
 
     Returns ``struct<reason, station_id, data, last_updated>``: ``reason`` is
     NULL for a valid record, else the first failed rule. ``data`` is the JSON
     text of the data value (NULL for JSON null).
     """
-    fields = _fields(element)
-    station_id = integer_station_id(element)
-    data = F.element_at(fields, F.lit("data"))
-    updated = F.element_at(fields, F.lit("last_updated"))
+    station_id = integer_value(fields["station_id"])
+    data = fields["data"]
+    updated = fields["last_updated"]
     updated_text = F.when(
         F.schema_of_variant(updated) == "STRING", F.try_variant_get(updated, "$", "string")
     )
@@ -72,8 +85,8 @@ def record_struct(element: Column) -> Column:
     reason = (
         F.when(fields.isNull(), F.lit(NOT_OBJECT))
         .when(station_id.isNull(), F.lit(BAD_STATION_ID))
-        .when(~F.map_contains_key(fields, "data"), F.lit(MISSING_DATA))
-        .when(~F.map_contains_key(fields, "last_updated"), F.lit(MISSING_LAST_UPDATED))
+        .when(data.isNull(), F.lit(MISSING_DATA))
+        .when(updated.isNull(), F.lit(MISSING_LAST_UPDATED))
         .when(~updated_null & updated_ts.isNull(), F.lit(BAD_LAST_UPDATED))
     )
     return F.struct(

@@ -13,7 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_records import array_elements, integer_station_id, record_struct
+from tidemark.functions.json_records import (
+    array_elements,
+    integer_station_id,
+    record_fields,
+    record_from_fields,
+)
 from tidemark.sources.tables import read_table
 
 ROSTER_ENDPOINT = "station_ids"
@@ -21,41 +26,41 @@ BULK_ENDPOINT = "station_data"
 
 
 def final_attempts(feed: DataFrame) -> DataFrame:
-    """The final attempt of each (run_day, endpoint, page), with its verdict.
-
-    Adds ``reason``: NULL when accepted, ``'http_status'`` when the status is
-    not 200, else ``'not_array'``.
-    """
+    """The final attempt of each (run_day, endpoint, page)."""
     best = F.max(F.struct("fetched_at", "response_id", "http_status", "body")).alias("a")
-    pages = (
+    return (
         feed.groupBy("run_day", "endpoint", "page")
         .agg(best)
         .select("run_day", "endpoint", "page", "a.*")
     )
-    return pages.withColumn("_elements", array_elements(F.col("body"))).withColumn(
+
+
+def rejected_pages(feed: DataFrame) -> DataFrame:
+    """Pages whose final attempt failed or whose body is not a JSON array.
+
+    ``reason`` is ``'http_status'`` when the status is not 200, else ``'not_array'``.
+    """
+    pages = final_attempts(feed).withColumn(
         "reason",
         F.when(F.col("http_status") != 200, F.lit("http_status")).when(
-            F.col("_elements").isNull(), F.lit("not_array")
+            array_elements(F.col("body")).isNull(), F.lit("not_array")
         ),
     )
-
-
-def rejected_pages(feed: DataFrame) -> DataFrame:
-    """Pages whose final attempt failed or whose body is not a JSON array."""
-    return final_attempts(feed).where(F.col("reason").isNotNull()).select(
+    return pages.where(F.col("reason").isNotNull()).select(
         "run_day", "endpoint", "page", "response_id", "http_status", "reason"
     )
 
 
 def _accepted_elements(feed: DataFrame, endpoint: str) -> DataFrame:
-    pages = final_attempts(feed.where(F.col("endpoint") == endpoint)).where(
-        F.col("reason").isNull()
-    )
+    """Elements of accepted pages with their 0-based position.
+
+    Exploding NULL yields no rows, so failed and non-array pages drop out
+    without a separate filter (and the body is parsed once).
+    """
+    pages = final_attempts(feed.where(F.col("endpoint") == endpoint))
+    accepted = F.when(F.col("http_status") == 200, array_elements(F.col("body")))
     return pages.select(
-        "run_day",
-        "response_id",
-        "fetched_at",
-        F.posexplode("_elements").alias("position", "element"),
+        "run_day", "response_id", "fetched_at", F.posexplode(accepted).alias("position", "element")
     )
 
 
@@ -74,10 +79,12 @@ def parse_roster(feed: DataFrame) -> DataFrame:
 
 def bulk_elements(feed: DataFrame) -> DataFrame:
     """Every element of an accepted bulk page with its validation."""
-    elements = _accepted_elements(feed, BULK_ENDPOINT)
+    elements = _accepted_elements(feed, BULK_ENDPOINT).withColumn(
+        "_fields", record_fields(F.col("element"))
+    )
     return elements.select(
         "run_day", "response_id", "position", "fetched_at", "element",
-        record_struct(F.col("element")).alias("r"),
+        record_from_fields(F.col("_fields")).alias("r"),
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.json_records import parse_element, record_struct
+from tidemark.functions.json_records import parse_element, record_fields, record_from_fields
 from tidemark.sources.tables import SCHEMAS
 
 # One initial try plus five retries.
@@ -65,7 +65,11 @@ def fetch_outcomes(
         .join(wanted, keys, "left_semi")
         .select(
             *keys, "attempt", "response_id", "http_status",
-            record_struct(parse_element(F.col("body"))).alias("r"),
+            record_fields(parse_element(F.col("body"))).alias("_fields"),
+        )
+        .select(
+            *keys, "attempt", "response_id", "http_status",
+            record_from_fields(F.col("_fields")).alias("r"),
         )
         .withColumn("_ok", (F.col("http_status") == 200) & F.col("r.reason").isNull())
     )
