@@ -51,11 +51,6 @@ def integer_value(value: Column) -> Column:
     )
 
 
-def integer_station_id(element: Column) -> Column:
-    """``station_id`` of an object element when it is a JSON integer, else NULL."""
-    return integer_value(F.try_variant_get(element, "$.station_id", "variant"))
-
-
 def record_fields(element: Column) -> Column:
     """The record fields of an element as a struct of variants; NULL if not an object.
 

@@ -64,7 +64,13 @@ def apply_updates(state: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 class DayInputs:
-    """The parsed feed and fetch outcomes of a set of run days."""
+    """The parsed feed and fetch outcomes of a set of run days (all when None).
+
+    With ``materialize`` the parsed feed and the fetch outcomes are
+    checkpointed into the shared checkpoint folder once, because every report
+    and the upsert read them again; each body is then parsed and each key
+    looked up exactly once.
+    """
 
     def __init__(
         self,
@@ -72,16 +78,29 @@ class DayInputs:
         attempts: DataFrame,
         run_days: list | None = None,
         max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+        materialize: bool = False,
     ):
         if run_days is not None:
             days = [str(d) for d in run_days]
             feed = feed.where(F.col("run_day").isin(days))
             attempts = attempts.where(F.col("run_day").isin(days))
+        parsed = feedp.parse_feed(feed)
+        if materialize:
+            checkpoint_dir(feed.sparkSession)
+            parsed = parsed.checkpoint(eager=True)
         self.feed = feed
-        self.roster = feedp.parse_roster(feed)
-        self.bulk = feedp.parse_bulk_records(feed)
+        self.parsed = parsed
+        self.roster = feedp.parse_roster(None, parsed)
+        self.bulk = feedp.parse_bulk_records(None, parsed)
         self.missing = feedp.missing_stations(self.roster, self.bulk)
-        self.outcomes = fetch_outcomes(self.missing, attempts, max_attempts)
+        outcomes = fetch_outcomes(self.missing, attempts, max_attempts)
+        self.outcomes = outcomes.checkpoint(eager=True) if materialize else outcomes
+
+    def rejected_pages(self) -> DataFrame:
+        return feedp.rejected_pages(None, self.parsed)
+
+    def rejected_records(self) -> DataFrame:
+        return feedp.rejected_records(None, self.parsed)
 
     def updates(self) -> DataFrame:
         return bulk_updates(self.bulk).unionByName(fetched_updates(self.outcomes))
@@ -109,14 +128,11 @@ def station_gap_fill_run(
     checkpointed first, as both the upsert and the failure report use them.
     Returns the published state.
     """
-    inputs = DayInputs(feed, attempts, run_days, max_attempts)
-    checkpoint_dir(spark)
-    outcomes = inputs.outcomes.checkpoint(eager=True)
-    versioned.publish(feedp.rejected_pages(inputs.feed), f"{out_root}/quarantine/pages")
-    versioned.publish(feedp.rejected_records(inputs.feed), f"{out_root}/quarantine/records")
-    versioned.publish(outcomes.where(~F.col("ok")), f"{out_root}/failed_fetches")
-    updates = bulk_updates(inputs.bulk).unionByName(fetched_updates(outcomes))
-    path = versioned.publish(apply_updates(state, updates), f"{out_root}/station_state")
+    inputs = DayInputs(feed, attempts, run_days, max_attempts, materialize=True)
+    versioned.publish(inputs.rejected_pages(), f"{out_root}/quarantine/pages")
+    versioned.publish(inputs.rejected_records(), f"{out_root}/quarantine/records")
+    versioned.publish(failed_station_fetches(inputs.outcomes), f"{out_root}/failed_fetches")
+    path = versioned.publish(apply_updates(state, inputs.updates()), f"{out_root}/station_state")
     return spark.read.schema(SCHEMAS["station_state"]).parquet(path)
 
 
@@ -141,11 +157,11 @@ def mismatched_station_responses(outcomes: DataFrame) -> DataFrame:
 
 def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row of counts per run day present in the feed (0 when none)."""
-    inputs = DayInputs(feed, attempts)
+    inputs = DayInputs(feed, attempts, materialize=True)
     days = feed.select("run_day").distinct()
     count = F.count(F.lit(1))
     parts = [
-        feedp.rejected_pages(feed).groupBy("run_day").agg(
+        inputs.rejected_pages().groupBy("run_day").agg(
             F.sum(F.when(F.col("endpoint") == feedp.ROSTER_ENDPOINT, 1).otherwise(0)).alias(
                 "roster_pages_rejected"
             ),
@@ -157,7 +173,7 @@ def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
         inputs.bulk.groupBy("run_day").agg(
             count.alias("valid_records"), F.countDistinct("station_id").alias("bulk_stations")
         ),
-        feedp.rejected_records(feed).groupBy("run_day").agg(count.alias("rejected_records")),
+        inputs.rejected_records().groupBy("run_day").agg(count.alias("rejected_records")),
         inputs.missing.groupBy("run_day").agg(count.alias("missing")),
         inputs.outcomes.groupBy("run_day").agg(
             F.sum(F.col("ok").cast("int")).alias("recovered"),
@@ -225,17 +241,17 @@ def _day(feed: DataFrame, run_day) -> list:
 
 def fetch_missing_stations_from_tables(spark: SparkSession, root: str) -> DataFrame:
     feed, attempts, _ = _inputs(spark, root)
-    return DayInputs(feed, attempts).outcomes
+    return DayInputs(feed, attempts, materialize=True).outcomes
 
 
 def failed_station_fetches_from_tables(spark: SparkSession, root: str) -> DataFrame:
     feed, attempts, _ = _inputs(spark, root)
-    return failed_station_fetches(DayInputs(feed, attempts).outcomes)
+    return failed_station_fetches(DayInputs(feed, attempts, materialize=True).outcomes)
 
 
 def mismatched_station_responses_from_tables(spark: SparkSession, root: str) -> DataFrame:
     feed, attempts, _ = _inputs(spark, root)
-    return mismatched_station_responses(DayInputs(feed, attempts).outcomes)
+    return mismatched_station_responses(DayInputs(feed, attempts, materialize=True).outcomes)
 
 
 def gap_fill_run_summary_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -259,9 +275,11 @@ def upsert_bulk_records_from_tables(
     feed, _, state = _inputs(spark, root)
     day_feed = feed.where(F.col("run_day") == F.lit(str(_day(feed, run_day)[0])).cast("date"))
     target = out_root or work_dir(spark, "bulk_upsert")
-    versioned.publish(feedp.rejected_pages(day_feed), f"{target}/quarantine/pages")
-    versioned.publish(feedp.rejected_records(day_feed), f"{target}/quarantine/records")
-    new_state = upsert_bulk_records(state, feedp.parse_bulk_records(day_feed))
+    checkpoint_dir(spark)
+    parsed = feedp.parse_feed(day_feed).checkpoint(eager=True)
+    versioned.publish(feedp.rejected_pages(None, parsed), f"{target}/quarantine/pages")
+    versioned.publish(feedp.rejected_records(None, parsed), f"{target}/quarantine/records")
+    new_state = upsert_bulk_records(state, feedp.parse_bulk_records(None, parsed))
     path = versioned.publish(new_state, f"{target}/station_state")
     return spark.read.schema(SCHEMAS["station_state"]).parquet(path)
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.json_records import (
     array_elements,
-    integer_station_id,
     record_fields,
     record_from_fields,
 )
@@ -35,80 +34,101 @@ def final_attempts(feed: DataFrame) -> DataFrame:
     )
 
 
-def rejected_pages(feed: DataFrame) -> DataFrame:
-    """Pages whose final attempt failed or whose body is not a JSON array.
+FEED_PARSE_COLUMNS = [
+    "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status", "page_reason",
+    "position", "station_id", "data", "last_updated", "record_reason", "element",
+]
 
-    ``reason`` is ``'http_status'`` when the status is not 200, else ``'not_array'``.
+
+def parse_feed(feed: DataFrame) -> DataFrame:
+    """The landed feed parsed once: one row per element of an accepted page, one per rejected page.
+
+    Columns: the final attempt's ``run_day, endpoint, page, response_id,
+    fetched_at, http_status``; ``page_reason`` (NULL when accepted, else
+    ``'http_status'`` or ``'not_array'``); for element rows ``position``
+    (0-based), ``station_id`` (the element's integer id, else NULL), and for
+    bulk elements ``data``, ``last_updated``, ``record_reason`` (NULL for a
+    valid record) and ``element`` (JSON text, rejected records only).
+    Rejected pages and empty accepted pages have a NULL ``position``.
+
+    Each body is parsed once and each element converted once; jobs that use
+    the result several times checkpoint it instead of parsing again.
     """
-    pages = final_attempts(feed).withColumn(
-        "reason",
-        F.when(F.col("http_status") != 200, F.lit("http_status")).when(
-            array_elements(F.col("body")).isNull(), F.lit("not_array")
-        ),
+    pages = final_attempts(feed).select(
+        "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status",
+        F.when(F.col("http_status") == 200, array_elements(F.col("body"))).alias("_elements"),
+    )
+    exploded = pages.select(
+        "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status",
+        F.when(F.col("http_status") != 200, F.lit("http_status"))
+        .when(F.col("_elements").isNull(), F.lit("not_array"))
+        .alias("page_reason"),
+        F.posexplode_outer("_elements").alias("position", "_element"),
     )
-    return pages.where(F.col("reason").isNotNull()).select(
-        "run_day", "endpoint", "page", "response_id", "http_status", "reason"
+    fields = exploded.withColumn("_fields", record_fields(F.col("_element")))
+    checked = fields.select(
+        "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status", "page_reason",
+        F.col("position").cast("int").alias("position"),
+        "_element",
+        record_from_fields(F.col("_fields")).alias("_r"),
+    )
+    bulk = F.col("endpoint") == BULK_ENDPOINT
+    return checked.select(
+        "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status", "page_reason",
+        "position",
+        F.col("_r.station_id").alias("station_id"),
+        F.when(bulk, F.col("_r.data")).alias("data"),
+        F.when(bulk, F.col("_r.last_updated")).alias("last_updated"),
+        F.when(bulk & F.col("position").isNotNull(), F.col("_r.reason")).alias("record_reason"),
+        F.when(bulk & F.col("_r.reason").isNotNull(), F.to_json("_element")).alias("element"),
     )
 
 
-def _accepted_elements(feed: DataFrame, endpoint: str) -> DataFrame:
-    """Elements of accepted pages with their 0-based position.
+def _elements_of(parsed: DataFrame, endpoint: str) -> DataFrame:
+    return parsed.where(
+        (F.col("endpoint") == endpoint) & F.col("page_reason").isNull() & F.col("position").isNotNull()
+    )
 
-    Exploding NULL yields no rows, so failed and non-array pages drop out
-    without a separate filter (and the body is parsed once).
-    """
-    pages = final_attempts(feed.where(F.col("endpoint") == endpoint))
-    accepted = F.when(F.col("http_status") == 200, array_elements(F.col("body")))
-    return pages.select(
-        "run_day", "response_id", "fetched_at", F.posexplode(accepted).alias("position", "element")
+
+def rejected_pages(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    """Pages whose final attempt failed (``'http_status'``) or is not a JSON array (``'not_array'``)."""
+    parsed = parse_feed(feed) if parsed is None else parsed
+    return parsed.where(F.col("page_reason").isNotNull()).select(
+        "run_day", "endpoint", "page", "response_id", "http_status",
+        F.col("page_reason").alias("reason"),
     )
 
 
-def roster_entries(feed: DataFrame) -> DataFrame:
+def roster_entries(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """(run_day, station_id) of every roster entry with an integer id, repeats kept."""
-    entries = _accepted_elements(feed, ROSTER_ENDPOINT)
-    return entries.select(
-        "run_day", integer_station_id(F.col("element")).alias("station_id")
-    ).where(F.col("station_id").isNotNull())
+    parsed = parse_feed(feed.where(F.col("endpoint") == ROSTER_ENDPOINT)) if parsed is None else parsed
+    return _elements_of(parsed, ROSTER_ENDPOINT).where(F.col("station_id").isNotNull()).select(
+        "run_day", "station_id"
+    )
 
 
-def parse_roster(feed: DataFrame) -> DataFrame:
+def parse_roster(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The set of expected station ids per run day."""
-    return roster_entries(feed).distinct()
+    return roster_entries(feed, parsed).distinct()
 
 
-def bulk_elements(feed: DataFrame) -> DataFrame:
-    """Every element of an accepted bulk page with its validation."""
-    elements = _accepted_elements(feed, BULK_ENDPOINT).withColumn(
-        "_fields", record_fields(F.col("element"))
-    )
-    return elements.select(
-        "run_day", "response_id", "position", "fetched_at", "element",
-        record_from_fields(F.col("_fields")).alias("r"),
-    )
+def _bulk(feed: DataFrame, parsed: DataFrame | None) -> DataFrame:
+    if parsed is None:
+        parsed = parse_feed(feed.where(F.col("endpoint") == BULK_ENDPOINT))
+    return _elements_of(parsed, BULK_ENDPOINT)
 
 
-def parse_bulk_records(feed: DataFrame) -> DataFrame:
+def parse_bulk_records(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per valid bulk record, with its page and 0-based position."""
-    return bulk_elements(feed).where(F.col("r.reason").isNull()).select(
-        "run_day",
-        "response_id",
-        F.col("position").cast("int").alias("position"),
-        "fetched_at",
-        "r.station_id",
-        "r.data",
-        "r.last_updated",
+    return _bulk(feed, parsed).where(F.col("record_reason").isNull()).select(
+        "run_day", "response_id", "position", "fetched_at", "station_id", "data", "last_updated"
     )
 
 
-def rejected_records(feed: DataFrame) -> DataFrame:
+def rejected_records(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Elements of accepted bulk pages that are not valid records, with the first reason."""
-    return bulk_elements(feed).where(F.col("r.reason").isNotNull()).select(
-        "run_day",
-        "response_id",
-        F.col("position").cast("int").alias("position"),
-        F.col("r.reason").alias("reason"),
-        F.to_json("element").alias("element"),
+    return _bulk(feed, parsed).where(F.col("record_reason").isNotNull()).select(
+        "run_day", "response_id", "position", F.col("record_reason").alias("reason"), "element"
     )
 
 
@@ -141,18 +161,21 @@ def duplicate_feed_records(bulk: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_feed_coverage(feed: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def approx_daily_feed_coverage(
+    feed: DataFrame, relative_sd: float = 0.02, parsed: DataFrame | None = None
+) -> DataFrame:
     """Approximate distinct roster and delivered stations per run day (HyperLogLog++).
 
     Estimates come straight from the parsed elements, so no exact distinct
     set is ever shuffled; with the default 2% relative standard deviation the
     estimate stays within 5% of the exact count with about 95% confidence.
     """
+    parsed = parse_feed(feed) if parsed is None else parsed
     days = feed.select("run_day").distinct()
-    roster = roster_entries(feed).groupBy("run_day").agg(
+    roster = roster_entries(feed, parsed).groupBy("run_day").agg(
         F.approx_count_distinct("station_id", relative_sd).alias("roster_stations")
     )
-    bulk = parse_bulk_records(feed).groupBy("run_day").agg(
+    bulk = parse_bulk_records(feed, parsed).groupBy("run_day").agg(
         F.approx_count_distinct("station_id", relative_sd).alias("bulk_stations")
     )
     return (
@@ -190,13 +213,13 @@ def rejected_records_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_stations_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    feed = _feed(spark, root)
-    return missing_stations(parse_roster(feed), parse_bulk_records(feed))
+    parsed = parse_feed(_feed(spark, root))
+    return missing_stations(parse_roster(None, parsed), parse_bulk_records(None, parsed))
 
 
 def off_roster_stations_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    feed = _feed(spark, root)
-    return off_roster_stations(parse_roster(feed), parse_bulk_records(feed))
+    parsed = parse_feed(_feed(spark, root))
+    return off_roster_stations(parse_roster(None, parsed), parse_bulk_records(None, parsed))
 
 
 def duplicate_feed_records_from_tables(spark: SparkSession, root: str) -> DataFrame:

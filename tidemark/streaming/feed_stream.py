@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans import gap_fill, station_feed
+from tidemark.plans import gap_fill
 from tidemark.session import work_dir
 from tidemark.sources import versioned
 from tidemark.sources.tables import SCHEMAS, read_table
@@ -38,14 +38,12 @@ def apply_feed_batch(
         if version is None
         else spark.read.schema(SCHEMAS["station_state"]).parquet(f"{version}/data")
     )
-    inputs = gap_fill.DayInputs(feed, attempts)
-    outcomes = inputs.outcomes.checkpoint(eager=True)
-    versioned.publish(station_feed.rejected_pages(feed), f"{out_root}/quarantine/pages")
-    versioned.publish(station_feed.rejected_records(feed), f"{out_root}/quarantine/records")
-    versioned.publish(outcomes.where(~F.col("ok")), f"{out_root}/failed_fetches")
-    updates = gap_fill.bulk_updates(inputs.bulk).unionByName(gap_fill.fetched_updates(outcomes))
+    inputs = gap_fill.DayInputs(feed, attempts, materialize=True)
+    versioned.publish(inputs.rejected_pages(), f"{out_root}/quarantine/pages")
+    versioned.publish(inputs.rejected_records(), f"{out_root}/quarantine/records")
+    versioned.publish(gap_fill.failed_station_fetches(inputs.outcomes), f"{out_root}/failed_fetches")
     versioned.publish(
-        gap_fill.apply_updates(state, updates), state_root, units=done.unionByName(todo)
+        gap_fill.apply_updates(state, inputs.updates()), state_root, units=done.unionByName(todo)
     )
     todo.unpersist()
 
