@@ -101,3 +101,28 @@ def test_gap_fill_rerun_is_stable(spark, tables, tmp_path):
         first, [day], str(tmp_path / "b"),
     )
     assert bag(first.collect(), [1]) == bag(second.collect(), [1])
+
+
+def test_run_summary_counts(spark, tables):
+    root, feed, responses, _ = tables
+    got = {r.run_day: r for r in gap_fill.gap_fill_run_summary_from_tables(spark, root).collect()}
+    roster = bf.parse_roster(feed)
+    bulk = bf.parse_bulk_records(feed)
+    outcomes = bf.fetch_outcomes(feed, responses)
+    pages = bf.rejected_pages(feed)
+    off = bf.off_roster_stations(feed)
+    rejected = bf.rejected_records(feed)
+    for day in {r["run_day"] for r in feed}:
+        want = (
+            sum(1 for p in pages if p[0] == day and p[1] == "station_ids"),
+            sum(1 for p in pages if p[0] == day and p[1] == "station_data"),
+            sum(1 for d, _ in roster if d == day),
+            sum(1 for b in bulk if b[0] == day),
+            sum(1 for r in rejected if r[0] == day),
+            len({b[4] for b in bulk if b[0] == day}),
+            sum(1 for o in outcomes if o[0] == day),
+            sum(1 for o in outcomes if o[0] == day and o[3]),
+            sum(1 for o in outcomes if o[0] == day and not o[3]),
+            sum(1 for o in off if o[0] == day),
+        )
+        assert tuple(got[day])[1:] == want, day

@@ -156,35 +156,42 @@ def mismatched_station_responses(outcomes: DataFrame) -> DataFrame:
 
 
 def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
-    """One row of counts per run day present in the feed (0 when none)."""
+    """One row of counts per run day present in the feed (0 when none).
+
+    Page, roster and record counts come from one conditional aggregation over
+    the parsed feed; missing, recovered and failed from the fetch outcomes
+    (one row per missing station); off-roster stations from one anti join.
+    """
     inputs = DayInputs(feed, attempts, materialize=True)
     days = feed.select("run_day").distinct()
-    count = F.count(F.lit(1))
-    parts = [
-        inputs.rejected_pages().groupBy("run_day").agg(
-            F.sum(F.when(F.col("endpoint") == feedp.ROSTER_ENDPOINT, 1).otherwise(0)).alias(
-                "roster_pages_rejected"
-            ),
-            F.sum(F.when(F.col("endpoint") == feedp.BULK_ENDPOINT, 1).otherwise(0)).alias(
-                "bulk_pages_rejected"
-            ),
-        ),
-        inputs.roster.groupBy("run_day").agg(count.alias("roster_stations")),
-        inputs.bulk.groupBy("run_day").agg(
-            count.alias("valid_records"), F.countDistinct("station_id").alias("bulk_stations")
-        ),
-        inputs.rejected_records().groupBy("run_day").agg(count.alias("rejected_records")),
-        inputs.missing.groupBy("run_day").agg(count.alias("missing")),
-        inputs.outcomes.groupBy("run_day").agg(
-            F.sum(F.col("ok").cast("int")).alias("recovered"),
-            F.sum((~F.col("ok")).cast("int")).alias("failed"),
-        ),
-        feedp.off_roster_stations(inputs.roster, inputs.bulk).groupBy("run_day").agg(
-            count.alias("off_roster")
-        ),
-    ]
+    p = inputs.parsed
+    rejected_page = F.col("page_reason").isNotNull()
+    element = F.col("position").isNotNull()
+    roster = F.col("endpoint") == feedp.ROSTER_ENDPOINT
+    bulk = F.col("endpoint") == feedp.BULK_ENDPOINT
+    valid = bulk & element & F.col("record_reason").isNull()
+
+    def count_if(condition):
+        return F.count(F.when(condition, F.lit(1)))
+
+    parsed_counts = p.groupBy("run_day").agg(
+        count_if(rejected_page & roster).alias("roster_pages_rejected"),
+        count_if(rejected_page & bulk).alias("bulk_pages_rejected"),
+        F.countDistinct(F.when(roster & element, F.col("station_id"))).alias("roster_stations"),
+        count_if(valid).alias("valid_records"),
+        count_if(bulk & element & F.col("record_reason").isNotNull()).alias("rejected_records"),
+        F.countDistinct(F.when(valid, F.col("station_id"))).alias("bulk_stations"),
+    )
+    fetch_counts = inputs.outcomes.groupBy("run_day").agg(
+        F.count(F.lit(1)).alias("missing"),
+        count_if(F.col("ok")).alias("recovered"),
+        count_if(~F.col("ok")).alias("failed"),
+    )
+    off_roster = feedp.off_roster_stations(inputs.roster, inputs.bulk).groupBy("run_day").agg(
+        F.count(F.lit(1)).alias("off_roster")
+    )
     out = days
-    for part in parts:
+    for part in (parsed_counts, fetch_counts, off_roster):
         out = out.join(part, "run_day", "left")
     columns = [
         "roster_pages_rejected", "bulk_pages_rejected", "roster_stations", "valid_records",

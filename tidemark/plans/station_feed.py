@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.json_records import (
     array_elements,
+    integer_station_id,
     record_fields,
     record_from_fields,
 )
@@ -65,18 +66,20 @@ def parse_feed(feed: DataFrame) -> DataFrame:
         .alias("page_reason"),
         F.posexplode_outer("_elements").alias("position", "_element"),
     )
-    fields = exploded.withColumn("_fields", record_fields(F.col("_element")))
+    bulk = F.col("endpoint") == BULK_ENDPOINT
+    fields = exploded.withColumn("_fields", F.when(bulk, record_fields(F.col("_element"))))
     checked = fields.select(
         "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status", "page_reason",
         F.col("position").cast("int").alias("position"),
         "_element",
         record_from_fields(F.col("_fields")).alias("_r"),
     )
-    bulk = F.col("endpoint") == BULK_ENDPOINT
     return checked.select(
         "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status", "page_reason",
         "position",
-        F.col("_r.station_id").alias("station_id"),
+        F.when(bulk, F.col("_r.station_id"))
+        .otherwise(integer_station_id(F.col("_element")))
+        .alias("station_id"),
         F.when(bulk, F.col("_r.data")).alias("data"),
         F.when(bulk, F.col("_r.last_updated")).alias("last_updated"),
         F.when(bulk & F.col("position").isNotNull(), F.col("_r.reason")).alias("record_reason"),
@@ -85,9 +88,8 @@ def parse_feed(feed: DataFrame) -> DataFrame:
 
 
 def _elements_of(parsed: DataFrame, endpoint: str) -> DataFrame:
-    return parsed.where(
-        (F.col("endpoint") == endpoint) & F.col("page_reason").isNull() & F.col("position").isNotNull()
-    )
+    """Element rows of one endpoint; only accepted pages have elements (a non-NULL position)."""
+    return parsed.where((F.col("endpoint") == endpoint) & F.col("position").isNotNull())
 
 
 def rejected_pages(feed: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
