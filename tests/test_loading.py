@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import duckdb
 import pytest
@@ -148,3 +149,78 @@ def test_live_fetch_retries_and_reports_failures(spark):
     assert (outcomes[1].ok, outcomes[1].attempts) == (True, 3)
     assert (outcomes[2].ok, outcomes[2].attempts, outcomes[2].error) == (False, 6, "http_error")
     assert (outcomes[3].ok, outcomes[3].record_station_id, outcomes[3].data) == (True, 30, None)
+
+
+def test_missing_keys_is_a_distinct_null_safe_difference(spark):
+    from tidemark.operators.setops import missing_keys
+
+    expected = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "k bigint")
+    observed = spark.createDataFrame([(1,), (4,)], "k bigint")
+    assert bag(missing_keys(expected, observed, ["k"]).collect()) == bag([(2,), (3,), (None,)])
+    observed_null = spark.createDataFrame([(None,)], "k bigint")
+    assert bag(missing_keys(expected, observed_null, ["k"]).collect()) == bag([(1,), (2,), (3,)])
+
+
+def test_station_url_template():
+    from tidemark.sources.station_endpoint import station_url
+
+    url = station_url("https://example.invalid/get_station?station_id={station_id}", dt.date(2024, 4, 1), 7)
+    assert url == "https://example.invalid/get_station?station_id=7"
+
+
+def test_landed_payload_files_parse_like_the_feed(spark, tmp_path):
+    from tidemark.plans import station_feed
+    from tidemark.sources.landing import read_landed_payloads
+
+    day = tmp_path / "2024-04-01"
+    (day / "station_ids").mkdir(parents=True)
+    (day / "station_data").mkdir(parents=True)
+    # Made-up payloads for the test.
+    (day / "station_ids" / "1-1.json").write_text('[{"station_id": 1}, {"station_id": 2}, {"station_id": 2}]')
+    (day / "station_data" / "1-1.err").write_text("503")
+    (day / "station_data" / "1-2.json").write_text(
+        '[{"station_id": 1, "data": {"t": 1}, "last_updated": "2024-04-01 01:00:00"}, {"station_id": 1}]'
+    )
+    os.utime(day / "station_data" / "1-1.err", (1_711_933_200, 1_711_933_200))
+    os.utime(day / "station_data" / "1-2.json", (1_711_933_260, 1_711_933_260))
+    feed = read_landed_payloads(spark, str(tmp_path))
+    assert feed.count() == 3
+    parsed = station_feed.parse_feed(feed)
+    assert bag(station_feed.parse_roster(None, parsed).collect()) == bag(
+        [(dt.date(2024, 4, 1), 1), (dt.date(2024, 4, 1), 2)]
+    )
+    records = station_feed.parse_bulk_records(None, parsed).collect()
+    assert [(r.station_id, r.position) for r in records] == [(1, 0)]
+    assert [r.reason for r in station_feed.rejected_records(None, parsed).collect()] == ["missing_data"]
+
+
+def test_live_gap_fill_records_attempts_before_use(spark, tmp_path):
+    from tidemark.plans import gap_fill
+
+    day = dt.date(2024, 4, 1)
+    feed = spark.createDataFrame(
+        [
+            (1, day, "station_ids", 1, D(2024, 4, 1, 2), 200, '[{"station_id": 1}, {"station_id": 2}]'),
+            (2, day, "station_data", 1, D(2024, 4, 1, 2), 200,
+             '[{"station_id": 1, "data": {"t": 1}, "last_updated": "2024-04-01T01:00:00"}]'),
+        ],
+        SCHEMAS["feed_responses"],
+    )
+    state = spark.createDataFrame([(2, '{"t": 0}', D(2024, 3, 1))], SCHEMAS["station_state"])
+
+    # A made-up endpoint for the test: station 2 answers on the second try.
+    def fake_fetch(run_day, station_id, attempt):
+        if attempt < 2:
+            return 500, None
+        return 200, '{"station_id": 2, "data": {"t": 2}, "last_updated": "2024-04-01T03:00:00"}'
+
+    got = gap_fill.station_gap_fill_run_live(
+        spark, feed, fake_fetch, state, [day], str(tmp_path), backoff_seconds=0
+    )
+    assert bag(got.collect(), [1]) == bag(
+        [(1, '{"t": 1}', D(2024, 4, 1, 1)), (2, '{"t": 2}', D(2024, 4, 1, 3))], [1]
+    )
+    attempts = versioned.read_latest(spark, str(tmp_path / "attempts"), SCHEMAS["station_responses"])
+    assert sorted((r.requested_station_id, r.attempt, r.http_status) for r in attempts.collect()) == [
+        (2, 1, 500), (2, 2, 200)
+    ]

@@ -24,7 +24,7 @@ from tidemark.operators.upsert import upsert
 from tidemark.plans import station_feed as feedp
 from tidemark.session import checkpoint_dir, work_dir
 from tidemark.sources import versioned
-from tidemark.sources.station_endpoint import DEFAULT_MAX_ATTEMPTS, fetch_outcomes
+from tidemark.sources.station_endpoint import DEFAULT_MAX_ATTEMPTS, fetch_attempts, fetch_outcomes
 from tidemark.sources.tables import SCHEMAS, read_table
 
 STATE_KEYS = ["station_id"]
@@ -136,6 +136,38 @@ def station_gap_fill_run(
     return spark.read.schema(SCHEMAS["station_state"]).parquet(path)
 
 
+def station_gap_fill_run_live(
+    spark: SparkSession,
+    feed: DataFrame,
+    fetch,
+    state: DataFrame,
+    run_days: list,
+    out_root: str,
+    max_attempts: int = DEFAULT_MAX_ATTEMPTS,
+    parallelism: int | None = None,
+    backoff_seconds: float = 1.0,
+) -> DataFrame:
+    """The daily load against a live per-station endpoint.
+
+    The missing stations are fetched once with ``fetch_attempts`` and every
+    attempt is published to ``out_root/attempts`` before anything reads it,
+    so a recomputed partition never calls the endpoint again. The rest is
+    ``station_gap_fill_run`` over those recorded attempts.
+    """
+    days = [str(d) for d in run_days]
+    day_feed = feed.where(F.col("run_day").isin(days))
+    parsed = feedp.parse_feed(day_feed)
+    missing = feedp.missing_stations(
+        feedp.parse_roster(None, parsed), feedp.parse_bulk_records(None, parsed)
+    )
+    attempts = fetch_attempts(
+        missing, fetch, max_attempts, backoff_seconds=backoff_seconds, parallelism=parallelism
+    ).withColumn("response_id", F.xxhash64("run_day", "requested_station_id", "attempt"))
+    recorded = versioned.publish(attempts, f"{out_root}/attempts")
+    stored = spark.read.schema(SCHEMAS["station_responses"]).parquet(recorded)
+    return station_gap_fill_run(spark, feed, stored, state, run_days, out_root, max_attempts)
+
+
 def upsert_bulk_records(state: DataFrame, bulk: DataFrame) -> DataFrame:
     """State after applying the valid bulk records in arrival order."""
     return apply_updates(state, bulk_updates(bulk))

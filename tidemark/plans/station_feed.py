@@ -135,7 +135,11 @@ def rejected_records(feed: DataFrame, parsed: DataFrame | None = None) -> DataFr
 
 
 def missing_stations(roster: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Roster stations per run day that the day's valid bulk records did not deliver."""
+    """Roster stations per run day that the day's valid bulk records did not deliver.
+
+    The roster and the delivered ids are sets, and neither holds a NULL id,
+    so the set difference is an anti join against the distinct delivered ids.
+    """
     delivered = bulk.select("run_day", "station_id").distinct()
     return roster.join(delivered, ["run_day", "station_id"], "left_anti").select(
         "run_day", "station_id"

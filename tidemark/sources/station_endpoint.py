@@ -166,3 +166,29 @@ def fetch_attempts(
             yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return distinct_keys.mapInPandas(call, schema)
+
+
+def station_url(template: str, run_day: _dt.date, station_id: int) -> str:
+    """Fill ``{station_id}`` (and optionally ``{run_day}``) into a URL template."""
+    return template.format(station_id=station_id, run_day=run_day)
+
+
+def http_fetch(template: str, timeout_seconds: float = 30.0) -> Fetch:
+    """A fetch function calling ``template`` over HTTP(S), for ``fetch_attempts``.
+
+    Returns the status and body of each answer; an HTTP error status is
+    returned as such, a connection failure raises (a failed attempt).
+    """
+    import urllib.error
+    import urllib.request
+
+    def fetch(run_day: _dt.date, station_id: int, attempt: int) -> tuple[int, str | None]:
+        url = station_url(template, run_day, station_id)
+        try:
+            with urllib.request.urlopen(url, timeout=timeout_seconds) as answer:
+                return answer.status, answer.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as err:
+            body = err.read().decode("utf-8", errors="replace") if err.fp else None
+            return err.code, body
+
+    return fetch
