@@ -24,20 +24,16 @@ def nest_children(
     nowhere. Lists are built with partial (map-side) collection, and ordered
     once per parent after the shuffle.
     """
-    sort_key = F.struct(
-        *[
-            part
-            for i, c in enumerate(order_by)
-            for part in (F.col(c).isNotNull().alias(f"_p{i}"), F.col(c).alias(f"_k{i}"))
-        ]
-    )
-    item = F.struct(*[F.col(f) for f in fields])
+    # Struct ordering compares fields left to right with NULLs first, so a flat
+    # struct led by the ordering columns sorts as required.
+    leading = list(order_by) + [f for f in fields if f not in order_by]
     lists = (
         children.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.array_sort(F.collect_list(F.struct(sort_key.alias("k"), item.alias("v")))).alias("_l"))
-        .select(key, F.transform("_l", lambda x: x["v"]).alias(name))
+        .agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in leading]))).alias("_l"))
+        .select(key, F.transform("_l", lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias(name))
     )
+    item = F.struct(*[F.col(f) for f in fields])
     item_type = children.select(item.alias("v")).schema["v"].dataType
     empty = F.array().cast(T.ArrayType(item_type, containsNull=False))
     return parents.join(lists, key, "left").withColumn(name, F.coalesce(F.col(name), empty))
