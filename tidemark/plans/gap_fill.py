@@ -333,3 +333,184 @@ def last_updated_regressions_from_tables(spark: SparkSession, root: str, run_day
     feed, attempts, state = _inputs(spark, root)
     new = station_gap_fill_run_from_tables(spark, root, run_day)
     return last_updated_regressions(state, new)
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+# Over views feed_responses, station_responses and station_state. The single-day
+# statements use the first run day in the feed, as the table jobs do.
+
+_TIMESTAMP_TEXT_SQL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}'"
+
+FETCH_CTES = feedp.FEED_CTES + f""",
+missing AS (
+    SELECT run_day, station_id FROM roster
+    EXCEPT
+    SELECT run_day, station_id FROM bulk
+),
+answers AS (
+    SELECT *,
+        CASE WHEN http_status <> 200 OR body IS NULL THEN FALSE
+             WHEN NOT json_valid(body) THEN FALSE
+             WHEN json_type(body) <> 'OBJECT' THEN FALSE
+             WHEN COALESCE(json_type(body, '$.station_id'), 'ABSENT') NOT IN ('UBIGINT', 'BIGINT') THEN FALSE
+             WHEN json_type(body, '$.data') IS NULL THEN FALSE
+             WHEN json_type(body, '$.last_updated') IS NULL THEN FALSE
+             WHEN json_type(body, '$.last_updated') = 'NULL' THEN TRUE
+             WHEN json_type(body, '$.last_updated') <> 'VARCHAR' THEN FALSE
+             WHEN NOT regexp_full_match(body ->> '$.last_updated', {_TIMESTAMP_TEXT_SQL}) THEN FALSE
+             WHEN try_strptime(replace(body ->> '$.last_updated', 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NULL
+                  THEN FALSE
+             ELSE TRUE END AS ok
+    FROM station_responses WHERE attempt BETWEEN 1 AND 6
+),
+tries AS (
+    SELECT m.run_day, m.station_id, a.http_status, a.body, a.ok,
+           ROW_NUMBER() OVER (PARTITION BY m.run_day, m.station_id ORDER BY a.attempt, a.response_id) AS n
+    FROM missing m JOIN answers a ON a.run_day = m.run_day AND a.requested_station_id = m.station_id
+),
+firsts AS (
+    SELECT run_day, station_id, MIN(n) FILTER (WHERE ok) AS ok_n, MAX(n) AS last_n
+    FROM tries GROUP BY run_day, station_id
+),
+outcomes AS (
+    SELECT m.run_day, m.station_id,
+           CAST(COALESCE(f.ok_n, f.last_n, 0) AS INTEGER) AS attempts,
+           f.ok_n IS NOT NULL AS ok,
+           CASE WHEN f.ok_n IS NOT NULL THEN CAST(json_extract(t.body, '$.station_id') AS BIGINT) END
+               AS record_station_id,
+           CASE WHEN f.ok_n IS NOT NULL AND json_type(t.body, '$.data') <> 'NULL'
+                THEN CAST(json_extract(t.body, '$.data') AS VARCHAR) END AS data,
+           CASE WHEN f.ok_n IS NOT NULL
+                THEN CAST(try_strptime(replace(t.body ->> '$.last_updated', 'T', ' '), '%Y-%m-%d %H:%M:%S')
+                          AS TIMESTAMP) END AS last_updated,
+           CASE WHEN f.ok_n IS NOT NULL THEN NULL
+                WHEN f.last_n IS NULL THEN 'no_response'
+                WHEN t.http_status = 200 THEN 'invalid_record'
+                ELSE 'http_error' END AS error
+    FROM missing m
+    LEFT JOIN firsts f ON f.run_day = m.run_day AND f.station_id = m.station_id
+    LEFT JOIN tries t ON t.run_day = m.run_day AND t.station_id = m.station_id
+                     AND t.n = COALESCE(f.ok_n, f.last_n)
+)
+"""
+
+FETCH_MISSING_STATIONS_SQL = f"WITH {FETCH_CTES} SELECT * FROM outcomes"
+
+FAILED_STATION_FETCHES_SQL = f"""
+WITH {FETCH_CTES} SELECT run_day, station_id, attempts, error FROM outcomes WHERE NOT ok
+"""
+
+MISMATCHED_STATION_RESPONSES_SQL = f"""
+WITH {FETCH_CTES}
+SELECT run_day, station_id AS requested_station_id, record_station_id
+FROM outcomes WHERE ok AND record_station_id <> station_id
+"""
+
+_GAP_FILL_CTES = FETCH_CTES + """,
+first_day AS (SELECT MIN(run_day) AS d FROM feed_responses),
+updates AS (
+    SELECT station_id, data, last_updated, 0 AS phase, fetched_at, response_id AS a, position AS b
+    FROM bulk WHERE run_day = (SELECT d FROM first_day)
+    UNION ALL
+    SELECT record_station_id, data, last_updated, 1, NULL, station_id, 0
+    FROM outcomes WHERE ok AND run_day = (SELECT d FROM first_day) AND {fetched}
+),
+last_update AS (
+    SELECT * FROM updates
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id
+                               ORDER BY phase DESC, fetched_at DESC NULLS LAST, a DESC, b DESC) = 1
+),
+new_state AS (
+    SELECT COALESCE(u.station_id, s.station_id) AS station_id,
+           CASE WHEN u.station_id IS NULL THEN s.data ELSE u.data END AS data,
+           CASE WHEN u.station_id IS NULL THEN s.last_updated ELSE u.last_updated END AS last_updated
+    FROM station_state s FULL JOIN last_update u ON s.station_id = u.station_id
+)
+"""
+
+STATION_GAP_FILL_RUN_SQL = f"WITH {_GAP_FILL_CTES.replace('{fetched}', 'TRUE')} SELECT * FROM new_state"
+
+UPSERT_BULK_RECORDS_SQL = f"WITH {_GAP_FILL_CTES.replace('{fetched}', 'FALSE')} SELECT * FROM new_state"
+
+LAST_UPDATED_REGRESSIONS_SQL = f"""
+WITH {_GAP_FILL_CTES.replace('{fetched}', 'TRUE')}
+SELECT s.station_id, s.last_updated AS old_last_updated, n.last_updated AS new_last_updated
+FROM station_state s JOIN new_state n ON s.station_id = n.station_id
+WHERE n.last_updated < s.last_updated
+"""
+
+GAP_FILL_RUN_SUMMARY_SQL = f"""
+WITH {FETCH_CTES},
+days AS (SELECT DISTINCT run_day FROM feed_responses),
+page_counts AS (
+    SELECT run_day,
+           COUNT(*) FILTER (WHERE endpoint = 'station_ids') AS roster_pages_rejected,
+           COUNT(*) FILTER (WHERE endpoint = 'station_data') AS bulk_pages_rejected
+    FROM pages WHERE reason IS NOT NULL GROUP BY run_day
+),
+roster_counts AS (SELECT run_day, COUNT(*) AS roster_stations FROM roster GROUP BY run_day),
+bulk_counts AS (
+    SELECT run_day, COUNT(*) AS valid_records, COUNT(DISTINCT station_id) AS bulk_stations
+    FROM bulk GROUP BY run_day
+),
+rejected_counts AS (
+    SELECT run_day, COUNT(*) AS rejected_records FROM checked
+    WHERE endpoint = 'station_data' AND record_reason IS NOT NULL GROUP BY run_day
+),
+fetch_counts AS (
+    SELECT run_day, COUNT(*) AS missing, COUNT(*) FILTER (WHERE ok) AS recovered,
+           COUNT(*) FILTER (WHERE NOT ok) AS failed
+    FROM outcomes GROUP BY run_day
+),
+off_counts AS (
+    SELECT run_day, COUNT(DISTINCT station_id) AS off_roster FROM bulk b
+    WHERE NOT EXISTS (SELECT 1 FROM roster r WHERE r.run_day = b.run_day AND r.station_id = b.station_id)
+    GROUP BY run_day
+)
+SELECT d.run_day,
+       COALESCE(roster_pages_rejected, 0) AS roster_pages_rejected,
+       COALESCE(bulk_pages_rejected, 0) AS bulk_pages_rejected,
+       COALESCE(roster_stations, 0) AS roster_stations,
+       COALESCE(valid_records, 0) AS valid_records,
+       COALESCE(rejected_records, 0) AS rejected_records,
+       COALESCE(bulk_stations, 0) AS bulk_stations,
+       COALESCE(missing, 0) AS missing,
+       COALESCE(recovered, 0) AS recovered,
+       COALESCE(failed, 0) AS failed,
+       COALESCE(off_roster, 0) AS off_roster
+FROM days d
+LEFT JOIN page_counts USING (run_day) LEFT JOIN roster_counts USING (run_day)
+LEFT JOIN bulk_counts USING (run_day) LEFT JOIN rejected_counts USING (run_day)
+LEFT JOIN fetch_counts USING (run_day) LEFT JOIN off_counts USING (run_day)
+"""
+
+STATION_STATE_DIFF_SQL = f"""
+WITH {_GAP_FILL_CTES.replace('{fetched}', 'TRUE')}
+SELECT COALESCE(n.station_id, s.station_id) AS station_id,
+       CASE WHEN s.station_id IS NULL THEN 'inserted'
+            WHEN json(s.data) IS DISTINCT FROM json(n.data)
+              OR s.last_updated IS DISTINCT FROM n.last_updated THEN 'updated'
+            ELSE 'unchanged' END AS change,
+       s.last_updated AS old_last_updated, n.last_updated AS new_last_updated
+FROM station_state s FULL JOIN new_state n ON s.station_id = n.station_id
+"""
+
+# Every run day applied in order, starting from station_state.
+STATION_FEED_STREAM_SQL = f"""
+WITH {FETCH_CTES},
+updates AS (
+    SELECT station_id, data, last_updated, run_day, 0 AS phase, fetched_at, response_id AS a, position AS b
+    FROM bulk
+    UNION ALL
+    SELECT record_station_id, data, last_updated, run_day, 1, NULL, station_id, 0 FROM outcomes WHERE ok
+),
+last_update AS (
+    SELECT * FROM updates
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY station_id
+                               ORDER BY run_day DESC, phase DESC, fetched_at DESC NULLS LAST, a DESC, b DESC) = 1
+)
+SELECT COALESCE(u.station_id, s.station_id) AS station_id,
+       CASE WHEN u.station_id IS NULL THEN s.data ELSE u.data END AS data,
+       CASE WHEN u.station_id IS NULL THEN s.last_updated ELSE u.last_updated END AS last_updated
+FROM station_state s FULL JOIN last_update u ON s.station_id = u.station_id
+"""

@@ -234,3 +234,97 @@ def duplicate_feed_records_from_tables(spark: SparkSession, root: str) -> DataFr
 
 def approx_daily_feed_coverage_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return approx_daily_feed_coverage(_feed(spark, root))
+
+
+# ------------------------------------------------ reference SQL (DuckDB dialect)
+# Common steps: final attempt per page, page verdict, elements with positions,
+# and the record rules, over a view named feed_responses.
+
+FEED_CTES = """
+final AS (
+    SELECT * FROM feed_responses
+    QUALIFY ROW_NUMBER() OVER (PARTITION BY run_day, endpoint, page
+                               ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+pages AS (
+    SELECT *, CASE WHEN http_status <> 200 THEN 'http_status'
+                   WHEN body IS NULL THEN 'not_array'
+                   WHEN NOT json_valid(body) THEN 'not_array'
+                   WHEN json_type(body) <> 'ARRAY' THEN 'not_array' END AS reason
+    FROM final
+),
+elements AS (
+    SELECT run_day, endpoint, response_id, fetched_at,
+           CAST(UNNEST(generate_series(0, CAST(json_array_length(body) AS BIGINT) - 1)) AS INTEGER) AS position,
+           UNNEST(json_extract(body, '$[*]')) AS el
+    FROM pages WHERE reason IS NULL
+),
+checked AS (
+    SELECT *,
+        CASE WHEN json_type(el) <> 'OBJECT' THEN 'not_object'
+             WHEN COALESCE(json_type(el, '$.station_id'), 'ABSENT') NOT IN ('UBIGINT', 'BIGINT')
+                  THEN 'bad_station_id'
+             WHEN json_type(el, '$.data') IS NULL THEN 'missing_data'
+             WHEN json_type(el, '$.last_updated') IS NULL THEN 'missing_last_updated'
+             WHEN json_type(el, '$.last_updated') = 'NULL' THEN NULL
+             WHEN json_type(el, '$.last_updated') <> 'VARCHAR'
+                  OR NOT regexp_full_match(el ->> '$.last_updated',
+                                           '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  OR try_strptime(replace(el ->> '$.last_updated', 'T', ' '), '%Y-%m-%d %H:%M:%S') IS NULL
+                  THEN 'bad_last_updated' END AS record_reason,
+        CASE WHEN json_type(el) = 'OBJECT'
+              AND json_type(el, '$.station_id') IN ('UBIGINT', 'BIGINT')
+             THEN CAST(json_extract(el, '$.station_id') AS BIGINT) END AS station_id
+    FROM elements
+),
+roster AS (
+    SELECT DISTINCT run_day, station_id FROM checked
+    WHERE endpoint = 'station_ids' AND station_id IS NOT NULL
+),
+bulk AS (
+    SELECT run_day, response_id, position, fetched_at, station_id,
+           CASE WHEN json_type(el, '$.data') <> 'NULL' THEN CAST(json_extract(el, '$.data') AS VARCHAR) END AS data,
+           CAST(strptime(replace(el ->> '$.last_updated', 'T', ' '), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)
+               AS last_updated
+    FROM checked WHERE endpoint = 'station_data' AND record_reason IS NULL
+)
+"""
+
+REJECTED_PAGES_SQL = f"""
+WITH {FEED_CTES}
+SELECT run_day, endpoint, page, response_id, http_status, reason FROM pages WHERE reason IS NOT NULL
+"""
+
+PARSE_ROSTER_SQL = f"WITH {FEED_CTES} SELECT run_day, station_id FROM roster"
+
+PARSE_BULK_RECORDS_SQL = f"""
+WITH {FEED_CTES}
+SELECT run_day, response_id, position, fetched_at, station_id, data, last_updated FROM bulk
+"""
+
+REJECTED_RECORDS_SQL = f"""
+WITH {FEED_CTES}
+SELECT run_day, response_id, position, record_reason AS reason, CAST(el AS VARCHAR) AS element
+FROM checked WHERE endpoint = 'station_data' AND record_reason IS NOT NULL
+"""
+
+MISSING_STATIONS_SQL = f"""
+WITH {FEED_CTES}
+SELECT run_day, station_id FROM roster
+EXCEPT
+SELECT run_day, station_id FROM bulk
+"""
+
+OFF_ROSTER_STATIONS_SQL = f"""
+WITH {FEED_CTES}
+SELECT b.run_day, b.station_id, COUNT(*) AS records
+FROM bulk b ANTI JOIN roster r ON b.run_day = r.run_day AND b.station_id = r.station_id
+GROUP BY b.run_day, b.station_id
+"""
+
+DUPLICATE_FEED_RECORDS_SQL = f"""
+WITH {FEED_CTES}
+SELECT run_day, station_id, COUNT(*) AS records,
+       arg_max(last_updated, (fetched_at, response_id, position)) AS winning_last_updated
+FROM bulk GROUP BY run_day, station_id HAVING COUNT(*) >= 2
+"""
