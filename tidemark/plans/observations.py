@@ -8,7 +8,7 @@ NULL key column never match and are inserted as they are.
 
 Only the history days that staging touches go through the keyed join; other
 days are read and written without a shuffle. The set of touched days is
-bounded by the calendar, which is what makes broadcasting it safe.
+bounded by the calendar, and its size is checked before it is broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import DateLike, day_range
+from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.upsert import upsert
 from tidemark.session import work_dir
 from tidemark.sources import versioned
@@ -74,8 +75,9 @@ def merge_observations(history: DataFrame, staging: DataFrame) -> DataFrame:
     """History after merging ``staging`` (both with the observation columns)."""
     winners = staged_winners(staging)
     unkeyed = staging.where(~_key_present()).distinct().select(*OBS_COLUMNS)
-    # Distinct days are bounded by the calendar span of the loads.
-    days = F.broadcast(staging.where(_key_present()).select("obs_day").distinct())
+    # Distinct days are bounded by the calendar span of the loads; the bound
+    # is still checked before broadcasting.
+    days = broadcast_if_small(staging.where(_key_present()).select("obs_day").distinct())
     touched = history.join(days, "obs_day", "left_semi")
     untouched = history.join(days, "obs_day", "left_anti")
     merged = upsert(touched.select(*OBS_COLUMNS), winners, OBS_KEYS, OBS_VALUES)
