@@ -187,6 +187,10 @@ def mismatched_station_responses(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _count_if(condition: Column) -> Column:
+    return F.count(F.when(condition, F.lit(1)))
+
+
 def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row of counts per run day present in the feed (0 when none).
 
@@ -203,21 +207,18 @@ def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     bulk = F.col("endpoint") == feedp.BULK_ENDPOINT
     valid = bulk & element & F.col("record_reason").isNull()
 
-    def count_if(condition):
-        return F.count(F.when(condition, F.lit(1)))
-
     parsed_counts = p.groupBy("run_day").agg(
-        count_if(rejected_page & roster).alias("roster_pages_rejected"),
-        count_if(rejected_page & bulk).alias("bulk_pages_rejected"),
+        _count_if(rejected_page & roster).alias("roster_pages_rejected"),
+        _count_if(rejected_page & bulk).alias("bulk_pages_rejected"),
         F.countDistinct(F.when(roster & element, F.col("station_id"))).alias("roster_stations"),
-        count_if(valid).alias("valid_records"),
-        count_if(bulk & element & F.col("record_reason").isNotNull()).alias("rejected_records"),
+        _count_if(valid).alias("valid_records"),
+        _count_if(bulk & element & F.col("record_reason").isNotNull()).alias("rejected_records"),
         F.countDistinct(F.when(valid, F.col("station_id"))).alias("bulk_stations"),
     )
     fetch_counts = inputs.outcomes.groupBy("run_day").agg(
         F.count(F.lit(1)).alias("missing"),
-        count_if(F.col("ok")).alias("recovered"),
-        count_if(~F.col("ok")).alias("failed"),
+        _count_if(F.col("ok")).alias("recovered"),
+        _count_if(~F.col("ok")).alias("failed"),
     )
     off_roster = feedp.off_roster_stations(inputs.roster, inputs.bulk).groupBy("run_day").agg(
         F.count(F.lit(1)).alias("off_roster")
@@ -234,6 +235,21 @@ def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def fetch_attempt_stats(outcomes: DataFrame) -> DataFrame:
+    """Per run day: stations fetched, recovered at once or after retries, failed, attempts used.
+
+    Sizes the retry budget of the per-station endpoint: how many recoveries
+    needed retries, and how many attempts a day's gap filling costs.
+    """
+    return outcomes.groupBy("run_day").agg(
+        F.count(F.lit(1)).alias("fetched"),
+        _count_if(F.col("ok") & (F.col("attempts") == 1)).alias("recovered_first_attempt"),
+        _count_if(F.col("ok") & (F.col("attempts") > 1)).alias("recovered_after_retry"),
+        _count_if(~F.col("ok")).alias("failed"),
+        F.sum("attempts").cast("bigint").alias("attempts_used"),
+    )
+
+
 def station_state_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per station in either state: inserted, updated or unchanged, with both timestamps."""
     o = old.select(
@@ -293,6 +309,11 @@ def mismatched_station_responses_from_tables(spark: SparkSession, root: str) ->
     return mismatched_station_responses(DayInputs(feed, attempts, materialize=True).outcomes)
 
 
+def station_fetch_attempt_stats_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    feed, attempts, _ = _inputs(spark, root)
+    return fetch_attempt_stats(DayInputs(feed, attempts, materialize=True).outcomes)
+
+
 def gap_fill_run_summary_from_tables(spark: SparkSession, root: str) -> DataFrame:
     feed, attempts, _ = _inputs(spark, root)
     return gap_fill_run_summary(feed, attempts)
@@ -484,6 +505,16 @@ LEFT JOIN bulk_counts USING (run_day) LEFT JOIN rejected_counts USING (run_day)
 LEFT JOIN fetch_counts USING (run_day) LEFT JOIN off_counts USING (run_day)
 """
 
+STATION_FETCH_ATTEMPT_STATS_SQL = f"""
+WITH {FETCH_CTES}
+SELECT run_day, COUNT(*) AS fetched,
+       COUNT(*) FILTER (WHERE ok AND attempts = 1) AS recovered_first_attempt,
+       COUNT(*) FILTER (WHERE ok AND attempts > 1) AS recovered_after_retry,
+       COUNT(*) FILTER (WHERE NOT ok) AS failed,
+       SUM(attempts) AS attempts_used
+FROM outcomes GROUP BY run_day
+"""
+
 STATION_STATE_DIFF_SQL = f"""
 WITH {_GAP_FILL_CTES.replace('{fetched}', 'TRUE')}
 SELECT COALESCE(n.station_id, s.station_id) AS station_id,

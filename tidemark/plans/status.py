@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.predicates import DateLike, not_expired
+from tidemark.functions.predicates import DateLike, as_of_midnight, not_expired
 from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.latest import latest_per_key
 from tidemark.sources.tables import read_table
@@ -461,3 +461,38 @@ SELECT o.object_id, o.object_number,
        COALESCE(s.statuses, []) AS statuses, COALESCE(p.plans, []) AS plans
 FROM objects o LEFT JOIN s ON o.object_id = s.object_id LEFT JOIN p ON o.object_id = p.object_id
 """
+
+
+def status_in_force(
+    objects: DataFrame, history: DataFrame, codes: DataFrame, as_of: DateLike = None
+) -> DataFrame:
+    """Decoded status periods in force at ``as_of``: started at or before it, not yet ended.
+
+    A period ``[valid_from, valid_to)`` is in force at the midnight starting
+    ``as_of`` when it started at or before that moment and ends after it (or
+    is open). Overlapping periods all appear; unknown codes and orphans drop.
+    """
+    moment = as_of_midnight(as_of)
+    in_force = history.where(
+        F.col("object_id").isNotNull()
+        & (F.col("valid_from") <= moment)
+        & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    )
+    decoded = _known(in_force, codes)
+    return decoded.join(objects.select("object_id", "object_number"), "object_id").select(
+        "object_number", "status_text", "valid_from", "valid_to"
+    )
+
+
+def status_in_force_from_tables(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
+    objects, history, codes, _ = _status_tables(spark, root)
+    return status_in_force(objects, history, codes, as_of)
+
+
+STATUS_IN_FORCE_SQL = """
+SELECT o.object_number, c.status_text, h.valid_from, h.valid_to
+FROM status_history h
+JOIN objects o ON h.object_id = o.object_id
+JOIN status_codes c ON h.status_code = c.status_code
+WHERE h.valid_from <= DATE '{as_of}' AND (h.valid_to IS NULL OR h.valid_to > DATE '{as_of}')
+"""
