@@ -72,3 +72,22 @@ def test_current_and_previous_one_row_per_object_and_partition_independent(spark
     assert bag(spread) == bag(result)
     latest = status.latest_status(objects, history.repartition(3), codes).collect()
     assert bag(latest) == bag(status.latest_status(objects, history.coalesce(1), codes).collect())
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    from tidemark.plans import quality, station_feed
+
+    root = f"{data_dir}/sf0.001"
+    queries = [
+        lambda: status.inactive_objects_from_tables(spark, root, "2025-01-01"),
+        lambda: quality.overlapping_status_periods_from_tables(spark, root),
+        lambda: station_feed.parse_bulk_records_from_tables(spark, root),
+    ]
+    before = [bag(q().collect()) for q in queries]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [bag(q().collect()) for q in queries]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after

@@ -126,3 +126,13 @@ def test_run_summary_counts(spark, tables):
             sum(1 for o in off if o[0] == day),
         )
         assert tuple(got[day])[1:] == want, day
+
+
+def test_every_roster_station_is_stored_or_reported(spark, tables, tmp_path):
+    root, feed, _, _ = tables
+    day = min(r["run_day"] for r in feed)
+    state = {r.station_id for r in gap_fill.station_gap_fill_run_from_tables(spark, root, day, str(tmp_path)).collect()}
+    outcomes = gap_fill.fetch_missing_stations_from_tables(spark, root).where(f"run_day = '{day}'")
+    reported = {r.station_id for r in outcomes.where("NOT ok OR record_station_id <> station_id").collect()}
+    roster = {s for d, s in bf.parse_roster(feed) if d == day}
+    assert roster <= state | reported

@@ -23,6 +23,12 @@ _OPEN_END = "9999-12-31 23:59:59"
 DEFAULT_BUCKET_SECONDS = 86_400
 
 
+def _wall_clock_seconds(ts):
+    """Seconds since 1970-01-01 00:00 of a wall-clock timestamp, independent of the session zone."""
+    days = F.date_diff(ts.cast("date"), F.lit("1970-01-01").cast("date"))
+    return days.cast("bigint") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def overlapping_periods(
     df: DataFrame,
     key: str,
@@ -37,7 +43,6 @@ def overlapping_periods(
     empty periods (end equal to start) overlap nothing.
     """
     end_or_open = F.coalesce(F.col(end), F.lit(_OPEN_END).cast("timestamp_ntz"))
-    bucket_micros = bucket_seconds * 1_000_000
     rows = (
         df.where(
             F.col(key).isNotNull()
@@ -50,10 +55,7 @@ def overlapping_periods(
             F.col(start).alias("_start"),
             end_or_open.alias("_end"),
         )
-        .withColumn(
-            "_bucket",
-            F.floor(F.unix_micros(F.col("_start").cast("timestamp")) / F.lit(bucket_micros)),
-        )
+        .withColumn("_bucket", F.floor(_wall_clock_seconds(F.col("_start")) / F.lit(bucket_seconds)))
     )
     local = Window.partitionBy("_key", "_bucket").orderBy("_start", "_id")
     rows = rows.withColumn(
