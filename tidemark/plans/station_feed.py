@@ -35,12 +35,6 @@ def final_attempts(feed: DataFrame) -> DataFrame:
     )
 
 
-FEED_PARSE_COLUMNS = [
-    "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status", "page_reason",
-    "position", "station_id", "data", "last_updated", "record_reason", "element",
-]
-
-
 def parse_feed(feed: DataFrame) -> DataFrame:
     """The landed feed parsed once: one row per element of an accepted page, one per rejected page.
 

@@ -33,20 +33,6 @@ NO_RESPONSE = "no_response"
 INVALID_RECORD = "invalid_record"
 HTTP_ERROR = "http_error"
 
-OUTCOME_SCHEMA = T.StructType(
-    [
-        T.StructField("run_day", T.DateType()),
-        T.StructField("station_id", T.LongType()),
-        T.StructField("attempts", T.IntegerType()),
-        T.StructField("ok", T.BooleanType()),
-        T.StructField("record_station_id", T.LongType()),
-        T.StructField("data", T.StringType()),
-        T.StructField("last_updated", T.TimestampNTZType()),
-        T.StructField("error", T.StringType()),
-    ]
-)
-
-
 def fetch_outcomes(
     missing: DataFrame, attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
 ) -> DataFrame:
