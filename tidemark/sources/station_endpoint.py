@@ -21,7 +21,6 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.json_records import parse_element, record_fields, record_from_fields
 from tidemark.sources.tables import SCHEMAS
