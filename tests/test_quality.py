@@ -7,6 +7,7 @@ import random
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import bag
 from tidemark.operators.intervals import overlapping_periods
@@ -109,8 +110,8 @@ def brute_overlaps(rows):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [3600, 86_400, 30 * 86_400])
-def test_overlap_matches_all_pairs_on_random_periods(spark, bucket_seconds):
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_overlap_matches_all_pairs_on_random_periods(spark, partitions):
     rnd = random.Random(7)
     rows = []
     for i in range(400):
@@ -120,10 +121,23 @@ def test_overlap_matches_all_pairs_on_random_periods(spark, bucket_seconds):
             else start + dt.timedelta(hours=rnd.randint(1, 24 * 20))
         rows.append((i, rnd.choice([1, 1, 1, 2, 3, None]), start if rnd.random() > 0.03 else None, end))
     df = spark.createDataFrame(rows, "id bigint, k bigint, s timestamp_ntz, e timestamp_ntz")
-    got = overlapping_periods(df, "k", "s", "e", "id", bucket_seconds).collect()
+    got = overlapping_periods(df, "k", "s", "e", "id", partitions).collect()
     assert bag((r.id, r.k) for r in got) == bag(brute_overlaps(rows))
 
 
+def test_overlap_splits_a_hot_key_with_copies(spark):
+    # One key holds most rows, many of them copies of one period.
+    rows = [(i, 1, D(2024, 1, 1), D(2024, 1, 2)) for i in range(300)]
+    rows += [(300 + i, 1, D(2024, 1, 3) + dt.timedelta(hours=i), D(2024, 1, 3) + dt.timedelta(hours=i, minutes=30))
+             for i in range(200)]
+    rows += [(900, 1, D(2024, 2, 1), None), (901, 1, D(2024, 3, 1), D(2024, 3, 2)), (902, 2, D(2024, 1, 1), None)]
+    df = spark.createDataFrame(rows, "id bigint, k bigint, s timestamp_ntz, e timestamp_ntz")
+    got = overlapping_periods(df, "k", "s", "e", "id", 16)
+    assert bag((r.id, r.k) for r in got.collect()) == bag(brute_overlaps(rows))
+    slices = df.repartitionByRange(16, "k", "s", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in slices) < 200
+
+
 CASES = [
     ("duplicate_keys", quality.duplicate_keys_from_tables, quality.DUPLICATE_KEYS_SQL),
     ("orphan_rows", quality.orphan_rows_from_tables, quality.ORPHAN_ROWS_SQL),
@@ -144,3 +158,15 @@ def test_against_reference_sql(spark, small_dirs, name, query, sql):
         for t in quality.KEYED_TABLES:
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
         assert bag(query(spark, root).collect()) == bag(con.execute(sql).fetchall()), root
+
+
+def test_overlap_without_exchange_reuse(spark):
+    rows = [(i, i % 3, D(2024, 1, 1) + dt.timedelta(hours=i % 50), D(2024, 1, 1) + dt.timedelta(hours=i % 50 + 5))
+            for i in range(200)]
+    df = spark.createDataFrame(rows, "id bigint, k bigint, s timestamp_ntz, e timestamp_ntz")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = overlapping_periods(df, "k", "s", "e", "id", 8).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert bag((r.id, r.k) for r in got) == bag(brute_overlaps(rows))

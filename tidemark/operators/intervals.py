@@ -3,14 +3,17 @@
 A period ``[start, end)`` (open end = unbounded) overlaps another of its key
 exactly when, in (start, row id) order, an earlier period ends after it starts
 or the next period starts before it ends. Both tests are a prefix maximum and
-a suffix minimum, which this operator computes in two levels so that a key
-with a huge history is split over many tasks:
+a suffix minimum, computed in two levels so that no key's history, however
+hot, is sorted in one task:
 
-1. rows are grouped by (key, time bucket of the start) and ranked locally;
-2. per (key, bucket) the largest end and smallest start are rolled up, and a
-   window over the (few) buckets of each key carries them across buckets.
+1. rows are range-partitioned on (key, start, row id); Spark samples the
+   boundaries, so a key holding a large share of the rows (even identical
+   copies, which differ in row id) is spread over many partitions. Each
+   (partition, key) slice is then ranked on its own;
+2. per slice the largest end and the smallest start are rolled up, and a
+   window over the few slices of each key carries them across slices.
 
-No pairs are emitted and no key's full history is sorted in one task.
+No pairs are emitted.
 """
 
 from __future__ import annotations
@@ -18,15 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpoint_dir
+
 # Upper bound standing in for an open end.
 _OPEN_END = "9999-12-31 23:59:59"
-DEFAULT_BUCKET_SECONDS = 86_400
-
-
-def _wall_clock_seconds(ts):
-    """Seconds since 1970-01-01 00:00 of a wall-clock timestamp, independent of the session zone."""
-    days = F.date_diff(ts.cast("date"), F.lit("1970-01-01").cast("date"))
-    return days.cast("bigint") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60 + F.second(ts)
 
 
 def overlapping_periods(
@@ -35,46 +33,55 @@ def overlapping_periods(
     start: str,
     end: str,
     row_id: str,
-    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Rows of ``df`` (``row_id``, ``key``) overlapping another row of the same key.
 
     Rows with a NULL key or start, or ending before they start, are ignored;
-    empty periods (end equal to start) overlap nothing.
+    empty periods (end equal to start) overlap nothing. ``partitions`` sets
+    the number of range partitions (default: the session's shuffle
+    partitions).
     """
     end_or_open = F.coalesce(F.col(end), F.lit(_OPEN_END).cast("timestamp_ntz"))
-    rows = (
-        df.where(
-            F.col(key).isNotNull()
-            & F.col(start).isNotNull()
-            & (F.col(end).isNull() | (F.col(end) > F.col(start)))
-        )
-        .select(
-            F.col(row_id).alias("_id"),
-            F.col(key).alias("_key"),
-            F.col(start).alias("_start"),
-            end_or_open.alias("_end"),
-        )
-        .withColumn("_bucket", F.floor(_wall_clock_seconds(F.col("_start")) / F.lit(bucket_seconds)))
+    rows = df.where(
+        F.col(key).isNotNull()
+        & F.col(start).isNotNull()
+        & (F.col(end).isNull() | (F.col(end) > F.col(start)))
+    ).select(
+        F.col(row_id).alias("_id"),
+        F.col(key).alias("_key"),
+        F.col(start).alias("_start"),
+        end_or_open.alias("_end"),
     )
-    local = Window.partitionBy("_key", "_bucket").orderBy("_start", "_id")
-    rows = rows.withColumn(
+    order = ["_key", "_start", "_id"]
+    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    sliced = ranged.withColumn("_slice", F.spark_partition_id())
+    # Both branches below must see the same range boundaries. Spark plans them
+    # over one reused exchange (one sample); without exchange reuse the slices
+    # are written once instead.
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        checkpoint_dir(spark)
+        sliced = sliced.checkpoint(eager=True)
+
+    local = Window.partitionBy("_slice", "_key").orderBy("_start", "_id")
+    ranked = sliced.withColumn(
         "_prev_end", F.max("_end").over(local.rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn("_next_start", F.lead("_start").over(local))
 
-    across = Window.partitionBy("_key").orderBy("_bucket")
-    buckets = (
-        rows.groupBy("_key", "_bucket")
-        .agg(F.max("_end").alias("_b_end"), F.min("_start").alias("_b_start"))
+    across = Window.partitionBy("_key").orderBy("_slice")
+    slices = (
+        sliced.groupBy("_slice", "_key")
+        .agg(F.max("_end").alias("_s_end"), F.min("_start").alias("_s_start"))
         .withColumn(
-            "_before_end", F.max("_b_end").over(across.rowsBetween(Window.unboundedPreceding, -1))
+            "_before_end", F.max("_s_end").over(across.rowsBetween(Window.unboundedPreceding, -1))
         )
         .withColumn(
-            "_after_start", F.min("_b_start").over(across.rowsBetween(1, Window.unboundedFollowing))
+            "_after_start", F.min("_s_start").over(across.rowsBetween(1, Window.unboundedFollowing))
         )
-        .select("_key", "_bucket", "_before_end", "_after_start")
+        .select("_slice", "_key", "_before_end", "_after_start")
     )
-    joined = rows.join(buckets, ["_key", "_bucket"])
+    joined = ranked.join(slices, ["_slice", "_key"])
     overlaps = (F.greatest("_prev_end", "_before_end") > F.col("_start")) | (
         F.least("_next_start", "_after_start") < F.col("_end")
     )
