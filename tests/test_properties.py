@@ -91,3 +91,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+@FAST
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.one_of(st.none(), st.integers(0, 4)), st.integers(0, 3)), max_size=30))
+def test_latest_per_key_matches_ranking(spark, rows):
+    from tidemark.operators.latest import latest_per_key
+
+    df = spark.createDataFrame(rows, "k bigint, o bigint, v bigint")
+    ties = latest_per_key(df, ["k"], ["o"], keep_ties=True).collect()
+    best = {}
+    for k, o, _ in rows:
+        if o is not None:
+            best[k] = max(best.get(k, o), o)
+    assert bag(ties) == bag([r for r in rows if r[1] is not None and r[1] == best.get(r[0])])
+    one = {r.k: (r.o, r.v) for r in latest_per_key(df, ["k"], ["o"]).collect()}
+    for k in {r[0] for r in rows}:
+        candidates = [(o is not None, o if o is not None else 0, v) for kk, o, v in rows if kk == k]
+        top = max(candidates)
+        assert one[k] == ((top[1] if top[0] else None), top[2])

@@ -1,30 +1,42 @@
-"""Top-1 per group.
+"""Top-1 per group, without funnelling a hot group into one task.
 
-``rank``/``row_number`` filtered to 1 is planned by Spark as a partial
-window-group limit before the shuffle, so each map task forwards only its
-local winners per key and a hot key cannot flood one reducer.
+Both modes start from a partial (map-side) aggregation, so a key holding a
+large share of the rows costs one row per task before the shuffle:
+
+- one row per key: the maximum of a struct led by the ordering columns;
+- all rows tied for first: the per-key maximum of the ordering columns,
+  joined back to the rows. Spark broadcasts the maxima when they are small;
+  otherwise the sort-merge join's hot keys are split by adaptive execution.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[Column],
+    order_by: Sequence[str],
     keep_ties: bool = False,
 ) -> DataFrame:
-    """Rows ranking first within ``keys`` by ``order_by``.
+    """Rows of ``df`` ranking first within ``keys`` by ``order_by``, descending.
 
-    With ``keep_ties`` every row tied for first is kept (``rank``); otherwise
-    exactly one row per key (``row_number``), so ``order_by`` should end in a
-    unique tie-breaker.
+    With ``keep_ties`` every row whose ordering columns equal the key's
+    maximum is kept (rows with a NULL ordering column never tie). Otherwise
+    exactly one row per key is returned; remaining ties are broken by the
+    other columns, highest first, and NULL ordering values rank lowest.
     """
-    window = Window.partitionBy(*keys).orderBy(*order_by)
-    rank = F.rank() if keep_ties else F.row_number()
-    return df.withColumn("_rank", rank.over(window)).where(F.col("_rank") == 1).drop("_rank")
+    keys, order_by = list(keys), list(order_by)
+    if keep_ties:
+        best = F.max(F.struct(*[F.col(c) for c in order_by])).alias("_best")
+        maxima = df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in order_by])
+        return df.join(maxima, keys + order_by).select(*df.columns)
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    best = F.max(F.struct(*[F.col(c) for c in order_by + rest])).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in order_by + rest]).select(
+        *df.columns
+    )

@@ -3,9 +3,9 @@
 Every report is a function of DataFrames so it fits any entity history with
 the same columns; ``*_from_tables`` variants read the raw tables below a root
 folder. ``as_of`` is a date read as the midnight that starts it (today when
-None). Plans for the history side avoid shuffling whole histories by hot
-objects: per-object results come from partial (map-side) aggregation or from a
-partial window-group limit.
+None). Plans for the history side never funnel a hot object into one task:
+per-object results come from partial (map-side) aggregations, joined back to
+the rows where ties must be kept.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def latest_status(objects: DataFrame, history: DataFrame, codes: DataFrame) -> D
     latest = latest_per_key(
         starts.select("object_id", "status_code", "valid_from"),
         ["object_id"],
-        [F.col("valid_from").desc()],
+        ["valid_from"],
         keep_ties=True,
     )
     decoded = _known(latest, codes)
