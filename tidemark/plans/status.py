@@ -241,46 +241,43 @@ def latest_plan_per_object(plans: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- table jobs
 
 
-def _status_tables(spark: SparkSession, root: str):
-    return (
-        read_table(spark, root, "objects"),
-        read_table(spark, root, "status_history"),
-        read_table(spark, root, "status_codes"),
-        read_table(spark, root, "plans"),
-    )
+def _status_tables(spark: SparkSession, root: str, *names: str):
+    """The named status tables (all four by default), in the order asked."""
+    names = names or ("objects", "status_history", "status_codes", "plans")
+    return tuple(read_table(spark, root, n) for n in names)
 
 
 def inactive_objects_from_tables(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
-    objects, history, _, _ = _status_tables(spark, root)
+    objects, history = _status_tables(spark, root, "objects", "status_history")
     return inactive_periods(objects, history, as_of)
 
 
 def latest_status_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    objects, history, codes, _ = _status_tables(spark, root)
+    objects, history, codes = _status_tables(spark, root, "objects", "status_history", "status_codes")
     return latest_status(objects, history, codes)
 
 
 def current_and_previous_status_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    objects, history, codes, _ = _status_tables(spark, root)
+    objects, history, codes = _status_tables(spark, root, "objects", "status_history", "status_codes")
     return current_and_previous_status(objects, history, codes)
 
 
 def current_status_counts_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    objects, history, codes, _ = _status_tables(spark, root)
+    objects, history, codes = _status_tables(spark, root, "objects", "status_history", "status_codes")
     return current_status_counts(objects, history, codes)
 
 
 def objects_without_valid_plan_from_tables(
     spark: SparkSession, root: str, as_of: DateLike = None
 ) -> DataFrame:
-    objects, _, _, plans = _status_tables(spark, root)
+    objects, plans = _status_tables(spark, root, "objects", "plans")
     return objects_without_valid_plan(objects, plans, as_of)
 
 
 def inactive_without_valid_plan_from_tables(
     spark: SparkSession, root: str, as_of: DateLike = None
 ) -> DataFrame:
-    objects, history, _, plans = _status_tables(spark, root)
+    objects, history, plans = _status_tables(spark, root, "objects", "status_history", "plans")
     return inactive_without_valid_plan(objects, history, plans, as_of)
 
 
@@ -296,7 +293,7 @@ def latest_status_start_from_tables(spark: SparkSession, root: str) -> DataFrame
 
 
 def decoded_status_history_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    objects, history, codes, _ = _status_tables(spark, root)
+    objects, history, codes = _status_tables(spark, root, "objects", "status_history", "status_codes")
     return decoded_status_history(history, objects, codes)
 
 
@@ -440,7 +437,7 @@ def objects_with_children(objects: DataFrame, history: DataFrame, plans: DataFra
 
 
 def objects_with_children_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    objects, history, _, plans = _status_tables(spark, root)
+    objects, history, plans = _status_tables(spark, root, "objects", "status_history", "plans")
     return objects_with_children(objects, history, plans)
 
 
@@ -485,7 +482,7 @@ def status_in_force(
 
 
 def status_in_force_from_tables(spark: SparkSession, root: str, as_of: DateLike = None) -> DataFrame:
-    objects, history, codes, _ = _status_tables(spark, root)
+    objects, history, codes = _status_tables(spark, root, "objects", "status_history", "status_codes")
     return status_in_force(objects, history, codes, as_of)
 
 
