@@ -224,3 +224,10 @@ def test_live_gap_fill_records_attempts_before_use(spark, tmp_path):
     assert sorted((r.requested_station_id, r.attempt, r.http_status) for r in attempts.collect()) == [
         (2, 1, 500), (2, 2, 200)
     ]
+
+
+def test_upsert_rejects_null_keys(spark):
+    target = spark.createDataFrame([(1, "a", None)], SCHEMAS["station_state"])
+    batch = spark.createDataFrame([(None, "b", None)], SCHEMAS["station_state"])
+    with pytest.raises(Exception, match="must not be NULL"):
+        upsert(target, batch, ["station_id"], ["data", "last_updated"]).collect()

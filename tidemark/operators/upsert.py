@@ -31,8 +31,14 @@ def upsert(
 
     With ``order``, several updates of one key are resolved to the last;
     without it ``updates`` must hold one row per key. NULL values overwrite,
-    and there is no freshness test. Update keys must not be NULL.
+    and there is no freshness test. A NULL update key fails the job.
     """
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    updates = updates.where(
+        F.when(null_key, F.raise_error(F.lit("upsert keys must not be NULL"))).otherwise(F.lit(True))
+    )
     winners = last_per_key(updates, keys, order, values) if order is not None else updates
     src = winners.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn(
         "_hit", F.lit(True)
