@@ -33,19 +33,24 @@ def upsert(
     without it ``updates`` must hold one row per key. NULL values overwrite,
     and there is no freshness test. A NULL update key fails the job.
     """
-    null_key = F.lit(False)
-    for k in keys:
-        null_key = null_key | F.col(k).isNull()
-    updates = updates.where(
-        F.when(null_key, F.raise_error(F.lit("upsert keys must not be NULL"))).otherwise(F.lit(True))
-    )
     winners = last_per_key(updates, keys, order, values) if order is not None else updates
     src = winners.select(*keys, *[F.col(v).alias(f"_new_{v}") for v in values]).withColumn(
         "_hit", F.lit(True)
     )
     joined = target.select(*keys, *values).join(src, list(keys), "full")
+    # Checked in the output projection, after every filter upstream has run:
+    # a raise inside a filter could be reordered ahead of those filters.
+    checked_keys = [
+        F.when(
+            F.col(k).isNull() & F.col("_hit"),
+            F.raise_error(F.lit("upsert keys must not be NULL")).cast(target.schema[k].dataType),
+        )
+        .otherwise(F.col(k))
+        .alias(k)
+        for k in keys
+    ]
     return joined.select(
-        *keys,
+        *checked_keys,
         *[
             F.when(F.col("_hit"), F.col(f"_new_{v}")).otherwise(F.col(v)).alias(v)
             for v in values
