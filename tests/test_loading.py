@@ -231,3 +231,29 @@ def test_upsert_rejects_null_keys(spark):
     batch = spark.createDataFrame([(None, "b", None)], SCHEMAS["station_state"])
     with pytest.raises(Exception, match="must not be NULL"):
         upsert(target, batch, ["station_id"], ["data", "last_updated"]).collect()
+
+
+def test_reload_of_one_day_updates_keeps_and_leaves_other_days(spark):
+    day, other = dt.date(2024, 4, 1), dt.date(2024, 3, 31)
+    history = spark.createDataFrame(
+        [
+            (1, day, 1.0, 2.0, 0.0, 10, D(2024, 4, 2)),
+            (2, day, 3.0, 4.0, 0.0, 10, D(2024, 4, 2)),
+            (1, other, 5.0, 6.0, 0.0, 10, D(2024, 4, 1)),
+        ],
+        SCHEMAS["obs_history"],
+    )
+    loaded = D(2024, 4, 2, 3)
+    staging = spark.createDataFrame(
+        [
+            (202404020300, loaded, 1, day, 1.5, 2.5, None, 12, D(2024, 4, 2, 1)),  # changed row
+            (202404020300, loaded, 1, other, 9.0, 9.0, 9.0, 9, D(2024, 4, 2, 1)),  # outside the range
+        ],
+        SCHEMAS["obs_staging"],
+    )
+    got = observations.reload_days(history, staging, day, day).collect()
+    assert bag(got) == bag([
+        (1, day, 1.5, 2.5, None, 12, D(2024, 4, 2, 1)),
+        (2, day, 3.0, 4.0, 0.0, 10, D(2024, 4, 2)),
+        (1, other, 5.0, 6.0, 0.0, 10, D(2024, 4, 1)),
+    ])

@@ -194,9 +194,10 @@ def _count_if(condition: Column) -> Column:
 def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row of counts per run day present in the feed (0 when none).
 
-    Page, roster and record counts come from one conditional aggregation over
-    the parsed feed; missing, recovered and failed from the fetch outcomes
-    (one row per missing station); off-roster stations from one anti join.
+    Page and record counts come from one conditional aggregation over the
+    parsed feed; distinct station counts from the (day, station) sets;
+    missing, recovered and failed from the fetch outcomes (one row per
+    missing station); off-roster stations from one anti join.
     """
     inputs = DayInputs(feed, attempts, materialize=True)
     days = feed.select("run_day").distinct()
@@ -210,10 +211,16 @@ def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     parsed_counts = p.groupBy("run_day").agg(
         _count_if(rejected_page & roster).alias("roster_pages_rejected"),
         _count_if(rejected_page & bulk).alias("bulk_pages_rejected"),
-        F.countDistinct(F.when(roster & element, F.col("station_id"))).alias("roster_stations"),
         _count_if(valid).alias("valid_records"),
         _count_if(bulk & element & F.col("record_reason").isNotNull()).alias("rejected_records"),
-        F.countDistinct(F.when(valid, F.col("station_id"))).alias("bulk_stations"),
+    )
+    # Distinct stations from deduplicated (day, station) sets: no row expansion.
+    roster_counts = inputs.roster.groupBy("run_day").agg(F.count(F.lit(1)).alias("roster_stations"))
+    bulk_counts = (
+        inputs.bulk.select("run_day", "station_id")
+        .distinct()
+        .groupBy("run_day")
+        .agg(F.count(F.lit(1)).alias("bulk_stations"))
     )
     fetch_counts = inputs.outcomes.groupBy("run_day").agg(
         F.count(F.lit(1)).alias("missing"),
@@ -224,7 +231,7 @@ def gap_fill_run_summary(feed: DataFrame, attempts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("off_roster")
     )
     out = days
-    for part in (parsed_counts, fetch_counts, off_roster):
+    for part in (parsed_counts, roster_counts, bulk_counts, fetch_counts, off_roster):
         out = out.join(part, "run_day", "left")
     columns = [
         "roster_pages_rejected", "bulk_pages_rejected", "roster_stations", "valid_records",
