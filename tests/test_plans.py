@@ -12,7 +12,7 @@ def plan(df) -> str:
 def test_latest_status_has_no_ranking_window(spark, data_dir):
     text = plan(status.latest_status_from_tables(spark, f"{data_dir}/sf0.001"))
     assert "Window" not in text
-    assert "partial_max" in text
+    assert "HashAggregate(keys=[object_id" in text and "partial_max(valid_from" in text
 
 
 def test_status_rollup_aggregates_map_side(spark, data_dir):

@@ -32,8 +32,12 @@ def latest_per_key(
     """
     keys, order_by = list(keys), list(order_by)
     if keep_ties:
-        best = F.max(F.struct(*[F.col(c) for c in order_by])).alias("_best")
-        maxima = df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in order_by])
+        if len(order_by) == 1:
+            # A single fixed-width column keeps the aggregation hash-based.
+            maxima = df.groupBy(*keys).agg(F.max(order_by[0]).alias(order_by[0]))
+        else:
+            best = F.max(F.struct(*[F.col(c) for c in order_by])).alias("_best")
+            maxima = df.groupBy(*keys).agg(best).select(*keys, *[f"_best.{c}" for c in order_by])
         return df.join(maxima, keys + order_by).select(*df.columns)
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     best = F.max(F.struct(*[F.col(c) for c in order_by + rest])).alias("_best")
