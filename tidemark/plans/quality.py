@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.intervals import overlapping_periods
+from tidemark.session import checkpoint_dir
 from tidemark.sources import versioned
 from tidemark.sources.tables import DECLARED_KEYS, REQUIRED_COLUMNS, SCHEMAS, read_table
 
@@ -153,7 +154,9 @@ def integrity_summary(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def clean_status_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+def clean_status_tables(
+    tables: dict[str, DataFrame], materialize: bool = False
+) -> tuple[dict[str, DataFrame], DataFrame]:
     """Split the status tables into clean rows and quarantined rows.
 
     Objects keep rows whose id and number each occur once; codes keep rows
@@ -162,6 +165,9 @@ def clean_status_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFra
     a unique id). Unknown codes, overlaps and inverted or future periods stay,
     as no declared constraint forbids them. The quarantine holds
     ``table_name``, ``reason`` and the row as JSON.
+
+    With ``materialize`` the flagged objects, which four outputs read, are
+    checkpointed once instead of being recomputed for each.
     """
 
     def flag_unique(df: DataFrame, cols: tuple[str, ...], reason: str) -> DataFrame:
@@ -189,6 +195,9 @@ def clean_status_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFra
     objects = flag_unique(start(tables["objects"]), ("object_id",), "object_id")
     objects = flag_unique(objects, ("object_number",), "object_number")
     objects = required(objects, ("object_number",))
+    if materialize:
+        checkpoint_dir(objects.sparkSession)
+        objects = objects.checkpoint(eager=True)
     codes = flag_unique(start(tables["status_codes"]), ("status_code",), "status_code")
     codes = required(codes, ("status_text",))
 
@@ -232,7 +241,7 @@ def load_status_tables(spark: SparkSession, tables: dict[str, DataFrame], out_ro
     Each table is written as a new committed version; returns the clean
     status history as published.
     """
-    clean, quarantine = clean_status_tables(tables)
+    clean, quarantine = clean_status_tables(tables, materialize=True)
     versioned.publish(quarantine, f"{out_root}/quarantine")
     paths = {name: versioned.publish(df, f"{out_root}/{name}") for name, df in clean.items()}
     return spark.read.schema(SCHEMAS["status_history"]).parquet(paths["status_history"])
