@@ -35,8 +35,13 @@ def _key_present():
 
 
 def _distinct_keyed(staging: DataFrame) -> DataFrame:
-    """Distinct staged rows with a full key, clustered by key (one shuffle for all steps)."""
-    return staging.where(_key_present()).repartition(*OBS_KEYS).distinct()
+    """Distinct staged rows with a full key.
+
+    Copies are dropped map-side before any shuffle, so a pile of re-landed
+    copies of one key costs one row per task; the groupings that follow are
+    partially aggregated as well.
+    """
+    return staging.where(_key_present()).distinct()
 
 
 def merge_source_conflicts(staging: DataFrame) -> DataFrame:
