@@ -39,7 +39,10 @@ def test_feed_stream_applies_each_day_once(spark, data_dir, tmp_path):
     feed = read_table(spark, root, "feed_responses")
     attempts, state = read_table(spark, root, "station_responses"), read_table(spark, root, "station_state")
     days = sorted(r.run_day for r in feed.select("run_day").distinct().collect())[:6]
-    for day in days[:3]:
+    # The first day lands in two pieces (roster, then bulk pages) in separate micro-batches.
+    land(feed, landing, "feed_responses", (F.col("run_day") == F.lit(days[0])) & (F.col("endpoint") == "station_ids"))
+    land(feed, landing, "feed_responses", (F.col("run_day") == F.lit(days[0])) & (F.col("endpoint") != "station_ids"))
+    for day in days[1:3]:
         land(feed, landing, "feed_responses", F.col("run_day") == F.lit(day))
     feed_stream.station_feed_stream(spark, landing, attempts, state, f"{work}/out", f"{work}/cp")
     for day in days[3:]:

@@ -1,10 +1,14 @@
 """The gap-filling load as an incremental stream over the landed feed.
 
-Each landed run day is one unit. A micro-batch applies the run days it holds
-that the state has not absorbed yet, in ascending order, through the same
-composed update as the batch load, then publishes the new station state with
-the run days recorded. Rejected pages and records of those days are written
-to a quarantine. Landing files are expected to carry whole run days.
+Each landed run day is one unit, applied once all its pages have landed: the
+newest run day seen is held back in a landing buffer (a versioned table) and
+applied when a later run day lands, or when a drain of everything available
+ends. A day's pages may therefore arrive over several files and micro-batches.
+
+Applying run days goes through the same composed update as the batch load,
+publishes the new station state with the run days recorded, and quarantines
+the rejected pages and records of those days. Rows of recorded run days are
+skipped, so restarts and replays apply each day exactly once.
 """
 
 from __future__ import annotations
@@ -13,26 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import gap_fill
-from tidemark.session import work_dir
+from tidemark.session import checkpoint_dir, work_dir
 from tidemark.sources import versioned
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming.incremental import applied_units, as_unit, drain, landing_stream, new_units
 
+FEED_SCHEMA = SCHEMAS["feed_responses"]
 
-def apply_feed_batch(
+
+def _unapplied(rows: DataFrame, done: DataFrame) -> DataFrame:
+    return rows.join(
+        new_units(rows.select(as_unit("run_day")), done),
+        F.col("run_day").cast("string") == F.col("unit"),
+        "left_semi",
+    )
+
+
+def apply_run_days(
     spark: SparkSession,
-    batch: DataFrame,
+    feed: DataFrame,
     attempts: DataFrame,
     initial_state: DataFrame,
     out_root: str,
 ) -> None:
+    """Apply every run day in ``feed`` not yet recorded, and record them."""
     state_root = f"{out_root}/station_state"
     version, done = applied_units(spark, state_root)
-    todo = new_units(batch.select(as_unit("run_day")), done).cache()
+    todo = feed.select(as_unit("run_day")).distinct().join(done, "unit", "left_anti").cache()
     if todo.limit(1).count() == 0:
         todo.unpersist()
         return
-    feed = batch.join(todo, F.col("run_day").cast("string") == F.col("unit"), "left_semi")
     state = (
         initial_state
         if version is None
@@ -48,6 +62,39 @@ def apply_feed_batch(
     todo.unpersist()
 
 
+def _buffered(spark: SparkSession, out_root: str) -> DataFrame:
+    held = versioned.read_latest(spark, f"{out_root}/landing_buffer", FEED_SCHEMA)
+    return held if held is not None else spark.createDataFrame([], FEED_SCHEMA)
+
+
+def apply_feed_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    attempts: DataFrame,
+    initial_state: DataFrame,
+    out_root: str,
+) -> None:
+    """Buffer a micro-batch; apply the run days older than the newest one landed."""
+    _, done = applied_units(spark, f"{out_root}/station_state")
+    landed = _unapplied(_buffered(spark, out_root).unionByName(batch.select(*FEED_SCHEMA.fieldNames())), done)
+    checkpoint_dir(spark)
+    landed = landed.checkpoint(eager=True)
+    newest = landed.agg(F.max("run_day")).first()[0]
+    if newest is None:
+        return
+    apply_run_days(
+        spark, landed.where(F.col("run_day") < F.lit(newest)), attempts, initial_state, out_root
+    )
+    versioned.publish(landed.where(F.col("run_day") == F.lit(newest)), f"{out_root}/landing_buffer")
+
+
+def flush(spark: SparkSession, attempts: DataFrame, initial_state: DataFrame, out_root: str) -> None:
+    """Apply the held-back run day(s): everything available has landed."""
+    _, done = applied_units(spark, f"{out_root}/station_state")
+    held = _unapplied(_buffered(spark, out_root), done)
+    apply_run_days(spark, held, attempts, initial_state, out_root)
+
+
 def station_feed_stream(
     spark: SparkSession,
     root: str,
@@ -63,6 +110,7 @@ def station_feed_stream(
         lambda batch, _: apply_feed_batch(spark, batch, attempts, initial_state, out_root),
         checkpoint,
     )
+    flush(spark, attempts, initial_state, out_root)
     state = versioned.read_latest(spark, f"{out_root}/station_state", SCHEMAS["station_state"])
     return state if state is not None else initial_state
 
