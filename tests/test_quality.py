@@ -96,6 +96,12 @@ def test_clean_tables_quarantine_every_broken_row(spark, planted, tmp_path):
     assert reasons[("status_history", "duplicate_status_id")] == 2
     published = quality.load_status_tables(spark, planted, str(tmp_path))
     assert sorted(r.status_id for r in published.collect()) == [10, 11, 12]
+    from tidemark.sources import versioned
+
+    objects = versioned.read_set_table(spark, str(tmp_path), "objects", SCHEMAS["objects"])
+    assert [r.object_id for r in objects.collect()] == [1]
+    held = spark.read.parquet(versioned.latest_version(spark, str(tmp_path)) + "/quarantine")
+    assert held.count() == quarantine.count()
 
 
 def brute_overlaps(rows):

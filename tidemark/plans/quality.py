@@ -236,15 +236,15 @@ def clean_status_tables(
 
 
 def load_status_tables(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Publish clean status tables and their quarantine below ``out_root``.
+    """Publish the clean status tables and their quarantine below ``out_root``.
 
-    Each table is written as a new committed version; returns the clean
-    status history as published.
+    The four clean tables and the quarantine form one version of the table
+    set, committed together, so readers never see clean tables from
+    different loads. Returns the clean status history as published.
     """
     clean, quarantine = clean_status_tables(tables, materialize=True)
-    versioned.publish(quarantine, f"{out_root}/quarantine")
-    paths = {name: versioned.publish(df, f"{out_root}/{name}") for name, df in clean.items()}
-    return spark.read.schema(SCHEMAS["status_history"]).parquet(paths["status_history"])
+    versioned.publish_set(spark, {**clean, "quarantine": quarantine}, out_root)
+    return versioned.read_set_table(spark, out_root, "status_history", SCHEMAS["status_history"])
 
 
 # ---------------------------------------------------------------- table jobs

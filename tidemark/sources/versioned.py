@@ -8,6 +8,10 @@ or the new table, never a half-written one. An optional ``units`` sub-folder,
 written before the data, records which input units (run days, load batches)
 the version has absorbed, so incremental jobs can skip replays.
 
+A table set (several tables loaded together) is one version holding a folder
+per table, with a small manifest as its ``data``, written last: the set
+becomes visible all at once.
+
 Folder names sort by creation time (``v<epoch millis>-<random>``). Listing
 goes through the Hadoop file-system API, so the same code works on local
 disks and on the shared cluster file systems.
@@ -85,3 +89,26 @@ def read_units(spark: SparkSession, version: str | None, schema: T.StructType) -
     if version is not None and _exists(spark, f"{version}/units/_SUCCESS"):
         return spark.read.schema(schema).parquet(f"{version}/units")
     return spark.createDataFrame([], schema)
+
+
+def publish_set(spark: SparkSession, tables: dict[str, DataFrame], set_root: str) -> str:
+    """Publish several tables as one version: all become visible together or none does.
+
+    Each table is written to ``<version>/<name>``; a one-row manifest naming
+    them is written last as the version's ``data``, so the version counts as
+    committed only once every table is complete. Returns the version folder.
+    """
+    version = new_version_path(set_root)
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{version}/{name}")
+    manifest = spark.createDataFrame([(",".join(tables),)], "tables string")
+    manifest.coalesce(1).write.mode("errorifexists").parquet(f"{version}/data")
+    return version
+
+
+def read_set_table(spark: SparkSession, set_root: str, name: str, schema: T.StructType) -> DataFrame | None:
+    """Table ``name`` of the newest committed table set, or None when there is none."""
+    version = latest_version(spark, set_root)
+    if version is None:
+        return None
+    return spark.read.schema(schema).parquet(f"{version}/{name}")
