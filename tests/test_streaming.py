@@ -74,3 +74,16 @@ def test_staging_stream_equals_batch_merge(spark, data_dir, tmp_path):
     assert bag(got.collect()) == bag(want.collect())
     replayed = staging_stream.obs_staging_stream_merge(spark, landing, history, f"{work}/out", f"{work}/cp2")
     assert bag(replayed.collect()) == bag(want.collect())
+
+
+def test_staging_stream_is_independent_of_landing_order(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    staging, history = read_table(spark, root, "obs_staging"), read_table(spark, root, "obs_history")
+    loads = sorted(r.batch_id for r in staging.select("batch_id").distinct().collect())
+    # Newest loads land first, the oldest last.
+    for batch_id in reversed(loads):
+        land(staging, landing, "obs_staging", F.col("batch_id") == batch_id)
+    got = staging_stream.obs_staging_stream_merge(spark, landing, history, f"{work}/out", f"{work}/cp")
+    want = observations.merge_observations(history, staging)
+    assert bag(got.collect()) == bag(want.collect())

@@ -60,8 +60,11 @@ def merge_source_conflicts(staging: DataFrame) -> DataFrame:
     )
 
 
-def staged_winners(staging: DataFrame) -> DataFrame:
-    """One row per staged key: the latest load's row. Fails on a conflict."""
+def staged_winners(staging: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+    """One row per staged key: the latest load's row. Fails on a conflict.
+
+    With ``keep_loaded_at`` the winning ``loaded_at`` is kept as a column.
+    """
     per_load = _distinct_keyed(staging).groupBy(*OBS_KEYS, "loaded_at").agg(
         F.count(F.lit(1)).alias("n"),
         F.first(F.struct(*OBS_VALUES)).alias("row"),
@@ -73,22 +76,34 @@ def staged_winners(staging: DataFrame) -> DataFrame:
             F.raise_error(F.lit("staged observations hold two different rows for one key and load")),
         ).otherwise(F.lit(True))
     )
-    return checked.select(*OBS_KEYS, *[F.col(f"w.row.{c}").alias(c) for c in OBS_VALUES])
+    extra = [F.col("w.loaded_at").alias("loaded_at")] if keep_loaded_at else []
+    return checked.select(*OBS_KEYS, *[F.col(f"w.row.{c}").alias(c) for c in OBS_VALUES], *extra)
 
 
-def merge_observations(history: DataFrame, staging: DataFrame) -> DataFrame:
-    """History after merging ``staging`` (both with the observation columns)."""
-    winners = staged_winners(staging)
-    unkeyed = staging.where(~_key_present()).distinct().select(*OBS_COLUMNS)
+def unkeyed_rows(staging: DataFrame) -> DataFrame:
+    """Distinct staged rows with a NULL key column, as history rows (always inserted)."""
+    return staging.where(~_key_present()).distinct().select(*OBS_COLUMNS)
+
+
+def merge_staged(history: DataFrame, winners: DataFrame, unkeyed: DataFrame, staging: DataFrame) -> DataFrame:
+    """History after applying one winner row per key and inserting ``unkeyed`` rows.
+
+    Only the days present in ``staging`` go through the keyed join.
+    """
     # Distinct days are bounded by the calendar span of the loads; the bound
     # is still checked before broadcasting.
     days = broadcast_if_small(staging.where(_key_present()).select("obs_day").distinct())
     touched = history.join(days, "obs_day", "left_semi")
     untouched = history.join(days, "obs_day", "left_anti")
-    merged = upsert(touched.select(*OBS_COLUMNS), winners, OBS_KEYS, OBS_VALUES)
+    merged = upsert(touched.select(*OBS_COLUMNS), winners.select(*OBS_COLUMNS), OBS_KEYS, OBS_VALUES)
     return merged.unionByName(untouched.select(*OBS_COLUMNS)).unionByName(unkeyed)
 
 
+def merge_observations(history: DataFrame, staging: DataFrame) -> DataFrame:
+    """History after merging ``staging`` (both with the observation columns)."""
+    return merge_staged(history, staged_winners(staging), unkeyed_rows(staging), staging)
+
+
 def reload_days(history: DataFrame, staging: DataFrame, start_day: DateLike, end_day: DateLike) -> DataFrame:
     """History after merging only staged rows with ``obs_day`` in the inclusive range."""
     return merge_observations(history, staging.where(day_range(F.col("obs_day"), start_day, end_day)))

@@ -44,12 +44,22 @@ def new_version_path(table_root: str) -> str:
 
 
 def publish(
-    df: DataFrame, table_root: str, units: DataFrame | None = None, partition_by: list[str] | None = None
+    df: DataFrame,
+    table_root: str,
+    units: DataFrame | None = None,
+    partition_by: list[str] | None = None,
+    extras: dict[str, DataFrame] | None = None,
 ) -> str:
-    """Write ``df`` as a new committed version of the table; returns the data path."""
+    """Write ``df`` as a new committed version of the table; returns the data path.
+
+    ``units`` and any ``extras`` (side tables kept with the version) are
+    written first; the data is written last and commits the version.
+    """
     version = new_version_path(table_root)
     if units is not None:
         units.coalesce(1).write.mode("errorifexists").parquet(f"{version}/units")
+    for name, extra in (extras or {}).items():
+        extra.write.mode("errorifexists").parquet(f"{version}/{name}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -84,6 +94,15 @@ def read_latest(spark: SparkSession, table_root: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(f"{version}/data")
 
 
+def read_extra(
+    spark: SparkSession, version: str | None, name: str, schema: T.StructType
+) -> DataFrame:
+    """Side table ``name`` kept with a version (empty when absent)."""
+    if version is not None and _exists(spark, f"{version}/{name}/_SUCCESS"):
+        return spark.read.schema(schema).parquet(f"{version}/{name}")
+    return spark.createDataFrame([], schema)
+
+
 def read_units(spark: SparkSession, version: str | None, schema: T.StructType) -> DataFrame:
     """Units absorbed by a version (empty when none were recorded)."""
     if version is not None and _exists(spark, f"{version}/units/_SUCCESS"):
