@@ -136,3 +136,18 @@ def test_every_roster_station_is_stored_or_reported(spark, tables, tmp_path):
     reported = {r.station_id for r in outcomes.where("NOT ok OR record_station_id <> station_id").collect()}
     roster = {s for d, s in bf.parse_roster(feed) if d == day}
     assert roster <= state | reported
+
+
+def test_quarantine_holds_every_reject(spark, tables, tmp_path):
+    from tidemark.sources import versioned
+
+    root, feed, responses, _ = tables
+    day = min(r["run_day"] for r in feed)
+    gap_fill.station_gap_fill_run_from_tables(spark, root, day, str(tmp_path))
+    held = spark.read.parquet(versioned.latest_version(spark, str(tmp_path / "quarantine")) + "/data")
+    kinds = {r.kind: r["count"] for r in held.groupBy("kind").count().collect()}
+    day_feed = [r for r in feed if r["run_day"] == day]
+    assert kinds.get("rejected_page", 0) == len(bf.rejected_pages(day_feed))
+    assert kinds.get("rejected_record", 0) == len(bf.rejected_records(day_feed))
+    failed = [o for o in bf.fetch_outcomes(day_feed, [r for r in responses if r["run_day"] == day]) if not o[3]]
+    assert kinds.get("failed_fetch", 0) == len(failed)

@@ -105,6 +105,48 @@ class DayInputs:
     def updates(self) -> DataFrame:
         return bulk_updates(self.bulk).unionByName(fetched_updates(self.outcomes))
 
+    def quarantine(self) -> DataFrame:
+        """Rejected pages, rejected records and failed fetches as one table (one write)."""
+        return quarantine_rows(self.rejected_pages(), self.rejected_records(), self.outcomes)
+
+
+def quarantine_rows(
+    rejected_pages: DataFrame, rejected_records: DataFrame, outcomes: DataFrame | None = None
+) -> DataFrame:
+    """What a load set aside, one row each, with ``kind`` naming the cause.
+
+    Columns: kind (``rejected_page``, ``rejected_record``, ``failed_fetch``),
+    run_day, endpoint, page, response_id, position, station_id, attempts,
+    reason (page reason, record reason or fetch error) and element (the
+    rejected record's JSON text).
+    """
+    none = {
+        "endpoint": F.lit(None).cast("string"), "page": F.lit(None).cast("int"),
+        "response_id": F.lit(None).cast("bigint"), "position": F.lit(None).cast("int"),
+        "station_id": F.lit(None).cast("bigint"), "attempts": F.lit(None).cast("int"),
+        "element": F.lit(None).cast("string"),
+    }
+    columns = ["kind", "run_day", "endpoint", "page", "response_id", "position", "station_id",
+               "attempts", "reason", "element"]
+
+    def shaped(df: DataFrame, kind: str, present: list[str]) -> DataFrame:
+        return df.select(
+            *[F.lit(kind).alias(c) if c == "kind" else (F.col(c) if c in present or c in ("run_day", "reason")
+              else none[c].alias(c)) for c in columns]
+        )
+
+    parts = [
+        shaped(rejected_pages, "rejected_page", ["endpoint", "page", "response_id"]),
+        shaped(rejected_records, "rejected_record", ["response_id", "position", "element"]),
+    ]
+    if outcomes is not None:
+        failed = outcomes.where(~F.col("ok")).withColumnRenamed("error", "reason")
+        parts.append(shaped(failed, "failed_fetch", ["station_id", "attempts"]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
 
 def first_run_day(feed: DataFrame) -> _dt.date | None:
     """The earliest run day in the feed (one scalar, computed by Spark)."""
@@ -122,16 +164,14 @@ def station_gap_fill_run(
 ) -> DataFrame:
     """Run the load for ``run_days`` and publish the new station state under ``out_root``.
 
-    Writes, each as a committed version: ``quarantine/pages`` and
-    ``quarantine/records`` (rejected pages and records), ``failed_fetches``
-    (keys that still failed), and ``station_state``. The fetch outcomes are
-    checkpointed first, as both the upsert and the failure report use them.
+    Writes, each as a committed version: ``quarantine`` (rejected pages,
+    rejected records and keys that still failed, see ``quarantine_rows``) and
+    ``station_state``. The parsed feed and the fetch outcomes are
+    checkpointed first, as the upsert and the quarantine both read them.
     Returns the published state.
     """
     inputs = DayInputs(feed, attempts, run_days, max_attempts, materialize=True)
-    versioned.publish(inputs.rejected_pages(), f"{out_root}/quarantine/pages")
-    versioned.publish(inputs.rejected_records(), f"{out_root}/quarantine/records")
-    versioned.publish(failed_station_fetches(inputs.outcomes), f"{out_root}/failed_fetches")
+    versioned.publish(inputs.quarantine(), f"{out_root}/quarantine")
     path = versioned.publish(apply_updates(state, inputs.updates()), f"{out_root}/station_state")
     return spark.read.schema(SCHEMAS["station_state"]).parquet(path)
 
@@ -344,8 +384,10 @@ def upsert_bulk_records_from_tables(
     target = out_root or work_dir(spark, "bulk_upsert")
     checkpoint_dir(spark)
     parsed = feedp.parse_feed(day_feed).checkpoint(eager=True)
-    versioned.publish(feedp.rejected_pages(None, parsed), f"{target}/quarantine/pages")
-    versioned.publish(feedp.rejected_records(None, parsed), f"{target}/quarantine/records")
+    versioned.publish(
+        quarantine_rows(feedp.rejected_pages(None, parsed), feedp.rejected_records(None, parsed)),
+        f"{target}/quarantine",
+    )
     new_state = upsert_bulk_records(state, feedp.parse_bulk_records(None, parsed))
     path = versioned.publish(new_state, f"{target}/station_state")
     return spark.read.schema(SCHEMAS["station_state"]).parquet(path)

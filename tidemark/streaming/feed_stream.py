@@ -13,11 +13,12 @@ skipped, so restarts and replays apply each day exactly once.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans import gap_fill
-from tidemark.session import checkpoint_dir, work_dir
+from tidemark.session import work_dir
 from tidemark.sources import versioned
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming.incremental import applied_units, as_unit, drain, landing_stream, new_units
@@ -43,9 +44,8 @@ def apply_run_days(
     """Apply every run day in ``feed`` not yet recorded, and record them."""
     state_root = f"{out_root}/station_state"
     version, done = applied_units(spark, state_root)
-    todo = feed.select(as_unit("run_day")).distinct().join(done, "unit", "left_anti").cache()
+    todo = feed.select(as_unit("run_day")).distinct().join(done, "unit", "left_anti")
     if todo.limit(1).count() == 0:
-        todo.unpersist()
         return
     state = (
         initial_state
@@ -53,13 +53,10 @@ def apply_run_days(
         else spark.read.schema(SCHEMAS["station_state"]).parquet(f"{version}/data")
     )
     inputs = gap_fill.DayInputs(feed, attempts, materialize=True)
-    versioned.publish(inputs.rejected_pages(), f"{out_root}/quarantine/pages")
-    versioned.publish(inputs.rejected_records(), f"{out_root}/quarantine/records")
-    versioned.publish(gap_fill.failed_station_fetches(inputs.outcomes), f"{out_root}/failed_fetches")
+    versioned.publish(inputs.quarantine(), f"{out_root}/quarantine")
     versioned.publish(
         gap_fill.apply_updates(state, inputs.updates()), state_root, units=done.unionByName(todo)
     )
-    todo.unpersist()
 
 
 def _buffered(spark: SparkSession, out_root: str) -> DataFrame:
@@ -77,15 +74,19 @@ def apply_feed_batch(
     """Buffer a micro-batch; apply the run days older than the newest one landed."""
     _, done = applied_units(spark, f"{out_root}/station_state")
     landed = _unapplied(_buffered(spark, out_root).unionByName(batch.select(*FEED_SCHEMA.fieldNames())), done)
-    checkpoint_dir(spark)
-    landed = landed.checkpoint(eager=True)
-    newest = landed.agg(F.max("run_day")).first()[0]
-    if newest is None:
-        return
-    apply_run_days(
-        spark, landed.where(F.col("run_day") < F.lit(newest)), attempts, initial_state, out_root
-    )
-    versioned.publish(landed.where(F.col("run_day") == F.lit(newest)), f"{out_root}/landing_buffer")
+    # Read three times below; bounded by one micro-batch plus the held-back day,
+    # and recomputable from the landed files and the buffer if a block is lost.
+    landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        newest = landed.agg(F.max("run_day")).first()[0]
+        if newest is None:
+            return
+        apply_run_days(
+            spark, landed.where(F.col("run_day") < F.lit(newest)), attempts, initial_state, out_root
+        )
+        versioned.publish(landed.where(F.col("run_day") == F.lit(newest)), f"{out_root}/landing_buffer")
+    finally:
+        landed.unpersist()
 
 
 def flush(spark: SparkSession, attempts: DataFrame, initial_state: DataFrame, out_root: str) -> None:
