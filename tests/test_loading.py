@@ -257,3 +257,14 @@ def test_reload_of_one_day_updates_keeps_and_leaves_other_days(spark):
         (2, day, 3.0, 4.0, 0.0, 10, D(2024, 4, 2)),
         (1, other, 5.0, 6.0, 0.0, 10, D(2024, 4, 1)),
     ])
+
+
+def test_table_set_is_all_or_nothing(spark, tmp_path):
+    root = str(tmp_path / "set")
+    good = spark.createDataFrame([(1, 101)], SCHEMAS["objects"])
+    versioned.publish_set(spark, {"objects": good, "plans": spark.createDataFrame([], SCHEMAS["plans"])}, root)
+    failing = good.select(F.raise_error(F.lit("write fails")).cast("bigint").alias("object_id"), "object_number")
+    with pytest.raises(Exception):
+        versioned.publish_set(spark, {"plans": spark.createDataFrame([], SCHEMAS["plans"]), "objects": failing}, root)
+    assert len(versioned.committed_versions(spark, root)) == 1
+    assert bag(versioned.read_set_table(spark, root, "objects", SCHEMAS["objects"]).collect()) == bag([(1, 101)])
