@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components, stored
@@ -46,7 +46,11 @@ RECORDS = Parcels(
     # a text itself
     text_row="<i8", doc_id="<i8", known="u1", size="<i8", signature="<i8",
 )
-SETS = "row_id long, doc_id long, size long, signature long, prefix array<long>, tokens array<long>"
+# Of a set's shared shingles, ``parity`` holds for each of 256 buckets whether their number is odd.
+PARITY_WORDS = 4
+SETS = (
+    "row_id long, doc_id long, size long, signature long, prefix array<long>, tokens array<long>, parity array<long>"
+)
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +160,15 @@ def shared_shingles(docs: DataFrame, words: int, percent: int) -> DataFrame:
             return pa.ListArray.from_arrays(ends, pa.array(token[ranges(starts, lengths)]))
 
         ids = pa.array(r["doc_id"][by_row], mask=r["known"][by_row] == 0)
-        columns = [text_row, ids, size, r["signature"][by_row], lists(prefix), lists(whole)]
-        names = ["row_id", "doc_id", "size", "signature", "prefix", "tokens"]
+        taken = ranges(starts, whole)
+        spread = mix(token[taken].view(np.uint64))
+        parity = np.zeros(len(text_row) * PARITY_WORDS, np.uint64)
+        word = np.repeat(np.arange(len(text_row)), whole) * PARITY_WORDS + (spread >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+        np.bitwise_xor.at(parity, word.astype(np.int64), np.uint64(1) << (spread & np.uint64(63)))
+        words_at = pa.array(np.arange(0, len(parity) + 1, PARITY_WORDS, dtype=np.int32))
+        parities = pa.ListArray.from_arrays(words_at, pa.array(parity.view(np.int64)))
+        columns = [text_row, ids, size, r["signature"][by_row], lists(prefix), lists(whole), parities]
+        names = ["row_id", "doc_id", "size", "signature", "prefix", "tokens", "parity"]
         return pa.Table.from_arrays([pa.array(c) for c in columns], names=names)
 
     seen = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, RECORDS.schema)
@@ -178,9 +189,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _close_in_size(percent: int):
-    a, b = F.col("size_a"), F.col("size_b")
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _may_be_similar(percent: int) -> Column:
+    """False only if the two sets surely differ in too many shingles.
+
+    Each bucket of different parity stands for a shingle that only one of them has, and
+    so does each shingle of a single document.
+    """
+    odd = sum((F.bit_count(F.get("parity_a", F.lit(i)).bitwiseXOR(F.get("parity_b", F.lit(i)))) for i in range(PARITY_WORDS)), F.lit(0))
+    differing = odd + F.col("own_a") + F.col("own_b")
+    return (100 + percent) * differing <= (100 - percent) * (F.col("size_a") + F.col("size_b"))
 
 
 def near_duplicates(
@@ -202,7 +219,11 @@ def near_duplicates(
     distinct = stored(spark, able.join(same.select(F.col("a").alias("row_id")), "row_id"), "shingles")
     grouped = distinct.groupBy("size", "prefix").agg(F.min("row_id").alias("group"))
     members = stored(
-        spark, distinct.join(grouped, ["size", "prefix"]).select("group", "row_id", "size"), "shingles"
+        spark,
+        distinct.join(grouped, ["size", "prefix"]).select(
+            "group", "row_id", "size", (F.col("size") - F.size("tokens")).alias("own"), "parity"
+        ),
+        "shingles",
     )
     postings = stored(
         spark, grouped.select("group", "size", F.explode("prefix").alias("token")), "shingles"
@@ -233,16 +254,15 @@ def near_duplicates(
         "shingles",
     )
     main = placed.groupBy("token").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
-    open_ = placed.join(main, "token").select("token", "row_id", "size", "component", "main")
-    apart = open_.where("component <> main").select(
-        "token", F.col("row_id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a")
-    )
-    others = open_.select(
-        "token", F.col("row_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("component_b")
-    )
+    open_ = placed.join(main, "token")
+
+    def side(name: str) -> list[Column]:
+        return [F.col("row_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("size", "own", "parity", "component"))]
+
+    apart = open_.where("component <> main").select("token", *side("a"))
     rest = (
-        apart.join(others, "token")
-        .where((F.col("component_a") != F.col("component_b")) & _close_in_size(percent))
+        apart.join(open_.select("token", *side("b")), "token")
+        .where((F.col("component_a") != F.col("component_b")) & _may_be_similar(percent))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .join(met, ["a", "b"], "left_anti")
