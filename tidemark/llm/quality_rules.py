@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.session import work_dir
+from tidemark.llm.components import stored
 from tidemark.sources.tables import table_path
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -39,7 +39,8 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the column ``quality``: a struct of counts over the whole text.
 
     A null or empty text has all counts 0. Other columns stay as they are,
-    whatever their names. Three-word windows are compared by a 64-bit hash.
+    whatever their names. Three-word windows are compared by a 64-bit hash. Store the
+    result before filtering by it: a filter on the counts would compute them again.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     words = F.array_remove(F.split(body, SPACE), "")
@@ -202,9 +203,7 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict of every document below ``root``."""
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text", "lang")
-    path = work_dir(spark, "quality")
-    measure(docs).drop("text").write.parquet(path)
-    measured = spark.read.parquet(path)
+    measured = stored(spark, measure(docs).drop("text"), "quality")
     cutoffs = calibrate(measured, spark.read.parquet(table_path(root, "labels")))
     return judge(measured, cutoffs).select(
         "doc_id",
@@ -216,6 +215,6 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that pass, with their own columns; labels below ``root`` set the cutoffs."""
-    measured = measure(docs)
+    measured = stored(spark, measure(docs), "quality")
     cutoffs = calibrate(measured.select("doc_id", "lang", "quality"), spark.read.parquet(table_path(root, "labels")))
     return judge(measured, cutoffs).where("kept").select(docs.columns)
