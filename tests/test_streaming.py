@@ -87,3 +87,43 @@ def test_staging_stream_is_independent_of_landing_order(spark, data_dir, tmp_pat
     got = staging_stream.obs_staging_stream_merge(spark, landing, history, f"{work}/out", f"{work}/cp")
     want = observations.merge_observations(history, staging)
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_a_load_may_be_spread_over_files_and_runs(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    staging, history = read_table(spark, root, "obs_staging"), read_table(spark, root, "obs_history")
+    piece = F.pmod(F.xxhash64(*staging.columns), F.lit(3))
+    for i in (2, 0, 1):
+        land(staging, landing, "obs_staging", piece == i)
+        got = staging_stream.obs_staging_stream_merge(spark, landing, history, f"{work}/out", f"{work}/cp")
+    assert bag(got.collect()) == bag(observations.merge_observations(history, staging).collect())
+
+
+def test_late_pages_of_a_day_count(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.01"
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    feed = read_table(spark, root, "feed_responses")
+    attempts, state = read_table(spark, root, "station_responses"), read_table(spark, root, "station_state")
+    days = sorted(r.run_day for r in feed.select("run_day").distinct().collect())[:4]
+    some = F.col("run_day").isin(days)
+    for i in (1, 0):
+        land(feed, landing, "feed_responses", some & (F.pmod(F.xxhash64("response_id"), F.lit(2)) == i))
+        got = feed_stream.station_feed_stream(spark, landing, attempts, state, f"{work}/out", f"{work}/cp")
+    want = bf.gap_fill(
+        bf.rows(f"{root}/feed_responses.parquet"), bf.rows(f"{root}/station_responses.parquet"),
+        bf.rows(f"{root}/station_state.parquet"), days,
+    )
+    assert bag(got.collect(), [1]) == bag([(k, d, t) for k, (d, t) in want.items()], [1])
+
+
+def test_status_stream_with_a_new_checkpoint_takes_new_rows(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    history = read_table(spark, root, "status_history")
+    objects, codes = read_table(spark, root, "objects"), read_table(spark, root, "status_codes")
+    even = F.coalesce(F.col("status_id") % 2 == 0, F.lit(False))
+    for name, rows in (("first", even), ("second", ~even)):
+        land(history, landing, "status_history", rows)
+        got = status_stream.current_status_stream(spark, landing, objects, codes, f"{work}/state", f"{work}/{name}")
+    assert bag(got.collect()) == bag(status.current_and_previous_status(objects, history, codes).collect())

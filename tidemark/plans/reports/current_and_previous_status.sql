@@ -1,23 +1,10 @@
--- Every object with its current (latest open) and previous (latest closed) status text.
-WITH decoded AS (
-    SELECT h.*, c.status_text
-    FROM status_history h
-    JOIN status_codes c ON h.status_code = c.status_code
-), previous AS (
-    SELECT object_id, status_text,
-           ROW_NUMBER() OVER (PARTITION BY object_id ORDER BY valid_to DESC, status_id DESC) AS rn
-    FROM decoded
-    WHERE valid_to IS NOT NULL
-), current AS (
-    SELECT object_id, status_text,
-           ROW_NUMBER() OVER (PARTITION BY object_id
-                              ORDER BY valid_from DESC NULLS LAST, status_id DESC) AS rn
-    FROM decoded
-    WHERE valid_to IS NULL
-)
-SELECT o.object_number,
-       cur.status_text AS current_status,
-       prev.status_text AS previous_status
-FROM objects o
-LEFT JOIN (SELECT * FROM previous WHERE rn = 1) prev ON o.object_id = prev.object_id
-LEFT JOIN (SELECT * FROM current WHERE rn = 1) cur ON o.object_id = cur.object_id
+-- Every object's latest open and latest closed status, picked as maxima in one pass over the history.
+SELECT object_number, picked.open.status_text AS current_status, picked.closed.status_text AS previous_status
+FROM objects
+LEFT JOIN (
+    SELECT object_id,
+           max(struct(valid_from, status_id, status_text)) FILTER (WHERE valid_to IS NULL) AS open,
+           max(struct(valid_to, status_id, status_text)) FILTER (WHERE valid_to IS NOT NULL) AS closed
+    FROM status_history JOIN status_codes USING (status_code)
+    GROUP BY object_id
+) AS picked USING (object_id)

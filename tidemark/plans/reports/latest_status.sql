@@ -1,11 +1,8 @@
--- Each object's rows starting at its latest start, with the status text; ties kept.
-WITH latest AS (
-    SELECT object_id, MAX(valid_from) AS max_from
-    FROM status_history
-    GROUP BY object_id
-)
-SELECT o.object_number, c.status_text, h.valid_from
-FROM status_history h
-JOIN objects o ON h.object_id = o.object_id
-JOIN status_codes c ON h.status_code = c.status_code
-JOIN latest l ON h.object_id = l.object_id AND h.valid_from = l.max_from
+-- Each object's status rows that start at its latest start; rows tied on it all appear.
+SELECT object_number, status_text, valid_from
+FROM status_history
+LEFT SEMI JOIN (
+    SELECT object_id, max(valid_from) AS valid_from FROM status_history GROUP BY object_id
+) AS newest USING (object_id, valid_from)
+JOIN objects USING (object_id)
+JOIN status_codes USING (status_code)

@@ -83,9 +83,3 @@ SELECT CAST(o.object_number AS VARCHAR) AS object_number,
 FROM status_history h JOIN objects o ON h.object_id = o.object_id
 WHERE h.status_code = 2 AND (h.valid_to IS NULL OR h.valid_to >= DATE '{as_of}')
 """
-
-LATEST_STATUS_FORMATTED_SQL = f"""
-SELECT CAST(object_number AS VARCHAR) AS object_number, status_text,
-       STRFTIME(valid_from, '%Y-%m-%d') AS valid_from
-FROM ({status.LATEST_STATUS_SQL}) t
-"""

@@ -311,50 +311,6 @@ FROM status_history h JOIN objects o ON h.object_id = o.object_id
 WHERE h.status_code = 2 AND (h.valid_to IS NULL OR h.valid_to >= DATE '{as_of}')
 """
 
-LATEST_STATUS_SQL = """
-WITH latest AS (
-    SELECT object_id, MAX(valid_from) AS max_from FROM status_history GROUP BY object_id
-)
-SELECT o.object_number, c.status_text, h.valid_from
-FROM status_history h
-JOIN objects o ON h.object_id = o.object_id
-JOIN status_codes c ON h.status_code = c.status_code
-JOIN latest l ON h.object_id = l.object_id AND h.valid_from = l.max_from
-"""
-
-CURRENT_AND_PREVIOUS_STATUS_SQL = """
-WITH decoded AS (
-    SELECT h.*, c.status_text FROM status_history h JOIN status_codes c USING (status_code)
-), prev AS (
-    SELECT object_id, status_text,
-           ROW_NUMBER() OVER (PARTITION BY object_id ORDER BY valid_to DESC, status_id DESC) AS rn
-    FROM decoded WHERE valid_to IS NOT NULL
-), cur AS (
-    SELECT object_id, status_text,
-           ROW_NUMBER() OVER (PARTITION BY object_id
-                              ORDER BY valid_from DESC NULLS LAST, status_id DESC) AS rn
-    FROM decoded WHERE valid_to IS NULL
-)
-SELECT o.object_number, cur.status_text AS current_status, prev.status_text AS previous_status
-FROM objects o
-LEFT JOIN (SELECT * FROM prev WHERE rn = 1) prev ON o.object_id = prev.object_id
-LEFT JOIN (SELECT * FROM cur WHERE rn = 1) cur ON o.object_id = cur.object_id
-"""
-
-CURRENT_STATUS_COUNTS_SQL = f"""
-SELECT current_status, COUNT(*) AS objects
-FROM ({CURRENT_AND_PREVIOUS_STATUS_SQL}) t
-GROUP BY current_status
-"""
-
-OBJECTS_WITHOUT_VALID_PLAN_SQL = """
-SELECT o.object_number
-FROM objects o
-LEFT JOIN plans p ON o.object_id = p.object_id
-     AND (p.valid_to IS NULL OR p.valid_to >= DATE '{as_of}')
-WHERE p.plan_id IS NULL
-"""
-
 INACTIVE_WITHOUT_VALID_PLAN_SQL = """
 SELECT o.object_id, o.object_number, COUNT(*) AS inactive_periods
 FROM objects o JOIN status_history h ON h.object_id = o.object_id
@@ -364,35 +320,6 @@ WHERE h.status_code = 2 AND (h.valid_to IS NULL OR h.valid_to >= DATE '{as_of}')
 GROUP BY o.object_id, o.object_number
 """
 
-OBJECT_STATUS_OVERVIEW_SQL = """
-WITH decoded AS (
-    SELECT h.*, c.status_text FROM status_history h JOIN status_codes c USING (status_code)
-), prev AS (
-    SELECT object_id, status_text,
-           ROW_NUMBER() OVER (PARTITION BY object_id ORDER BY valid_to DESC, status_id DESC) AS rn
-    FROM decoded WHERE valid_to IS NOT NULL
-), cur AS (
-    SELECT object_id, status_text,
-           ROW_NUMBER() OVER (PARTITION BY object_id
-                              ORDER BY valid_from DESC NULLS LAST, status_id DESC) AS rn
-    FROM decoded WHERE valid_to IS NULL
-), sizes AS (
-    SELECT object_id, COUNT(*) AS status_rows,
-           BOOL_OR(status_code = 2 AND (valid_to IS NULL OR valid_to >= DATE '{as_of}')) AS inactive_now
-    FROM status_history GROUP BY object_id
-)
-SELECT o.object_id, o.object_number,
-       cur.status_text AS current_status, prev.status_text AS previous_status,
-       COALESCE(s.status_rows, 0) AS status_rows,
-       COALESCE(s.inactive_now, FALSE) AS inactive_now,
-       EXISTS (SELECT 1 FROM plans p WHERE p.object_id = o.object_id
-               AND (p.valid_to IS NULL OR p.valid_to >= DATE '{as_of}')) AS has_valid_plan
-FROM objects o
-LEFT JOIN (SELECT * FROM prev WHERE rn = 1) prev ON o.object_id = prev.object_id
-LEFT JOIN (SELECT * FROM cur WHERE rn = 1) cur ON o.object_id = cur.object_id
-LEFT JOIN sizes s ON o.object_id = s.object_id
-"""
-
 LATEST_STATUS_START_SQL = """
 SELECT object_id, MAX(valid_from) AS max_from
 FROM status_history WHERE object_id IS NOT NULL GROUP BY object_id

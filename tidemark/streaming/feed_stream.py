@@ -1,99 +1,21 @@
 """The gap-filling load as an incremental stream over the landed feed.
 
-Each landed run day is one unit, applied once all its pages have landed: the
-newest run day seen is held back in a landing buffer (a versioned table) and
-applied when a later run day lands, or when a drain of everything available
-ends. A day's pages may therefore arrive over several files and micro-batches.
-
-Applying run days goes through the same composed update as the batch load,
-publishes the new station state with the run days recorded, and quarantines
-the rejected pages and records of those days. Rows of recorded run days are
-skipped, so restarts and replays apply each day exactly once.
+Landed pages are appended to a log. Once everything available has been taken, the
+updates of all run days in the log are applied to the initial station state in date
+order, as the batch load does it, and the rejected pages and records of all days are
+published beside it. The pages of a day may land over any files and runs: a late page
+counts as if it had been there from the start, and one taken twice counts once.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.plans import gap_fill
 from tidemark.session import work_dir
 from tidemark.sources import versioned
 from tidemark.sources.tables import SCHEMAS, read_table
-from tidemark.streaming.incremental import applied_units, as_unit, drain, landing_stream, new_units
-
-FEED_SCHEMA = SCHEMAS["feed_responses"]
-
-
-def _unapplied(rows: DataFrame, done: DataFrame) -> DataFrame:
-    return rows.join(
-        new_units(rows.select(as_unit("run_day")), done),
-        F.col("run_day").cast("string") == F.col("unit"),
-        "left_semi",
-    )
-
-
-def apply_run_days(
-    spark: SparkSession,
-    feed: DataFrame,
-    attempts: DataFrame,
-    initial_state: DataFrame,
-    out_root: str,
-) -> None:
-    """Apply every run day in ``feed`` not yet recorded, and record them."""
-    state_root = f"{out_root}/station_state"
-    version, done = applied_units(spark, state_root)
-    todo = feed.select(as_unit("run_day")).distinct().join(done, "unit", "left_anti")
-    if todo.limit(1).count() == 0:
-        return
-    state = (
-        initial_state
-        if version is None
-        else spark.read.schema(SCHEMAS["station_state"]).parquet(f"{version}/data")
-    )
-    inputs = gap_fill.DayInputs(feed, attempts, materialize=True)
-    versioned.publish(inputs.quarantine(), f"{out_root}/quarantine")
-    versioned.publish(
-        gap_fill.apply_updates(state, inputs.updates()), state_root, units=done.unionByName(todo)
-    )
-
-
-def _buffered(spark: SparkSession, out_root: str) -> DataFrame:
-    held = versioned.read_latest(spark, f"{out_root}/landing_buffer", FEED_SCHEMA)
-    return held if held is not None else spark.createDataFrame([], FEED_SCHEMA)
-
-
-def apply_feed_batch(
-    spark: SparkSession,
-    batch: DataFrame,
-    attempts: DataFrame,
-    initial_state: DataFrame,
-    out_root: str,
-) -> None:
-    """Buffer a micro-batch; apply the run days older than the newest one landed."""
-    _, done = applied_units(spark, f"{out_root}/station_state")
-    landed = _unapplied(_buffered(spark, out_root).unionByName(batch.select(*FEED_SCHEMA.fieldNames())), done)
-    # Read three times below; bounded by one micro-batch plus the held-back day,
-    # and recomputable from the landed files and the buffer if a block is lost.
-    landed = landed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        newest = landed.agg(F.max("run_day")).first()[0]
-        if newest is None:
-            return
-        apply_run_days(
-            spark, landed.where(F.col("run_day") < F.lit(newest)), attempts, initial_state, out_root
-        )
-        versioned.publish(landed.where(F.col("run_day") == F.lit(newest)), f"{out_root}/landing_buffer")
-    finally:
-        landed.unpersist()
-
-
-def flush(spark: SparkSession, attempts: DataFrame, initial_state: DataFrame, out_root: str) -> None:
-    """Apply the held-back run day(s): everything available has landed."""
-    _, done = applied_units(spark, f"{out_root}/station_state")
-    held = _unapplied(_buffered(spark, out_root), done)
-    apply_run_days(spark, held, attempts, initial_state, out_root)
+from tidemark.streaming.incremental import landed_rows
 
 
 def station_feed_stream(
@@ -105,15 +27,11 @@ def station_feed_stream(
     checkpoint: str,
 ) -> DataFrame:
     """Drain the ``feed_responses`` landing stream below ``root``; return the station state."""
-    stream = landing_stream(spark, root, "feed_responses")
-    drain(
-        stream,
-        lambda batch, _: apply_feed_batch(spark, batch, attempts, initial_state, out_root),
-        checkpoint,
-    )
-    flush(spark, attempts, initial_state, out_root)
-    state = versioned.read_latest(spark, f"{out_root}/station_state", SCHEMAS["station_state"])
-    return state if state is not None else initial_state
+    feed = landed_rows(spark, root, "feed_responses", f"{out_root}/landed_feed", checkpoint).distinct()
+    inputs = gap_fill.DayInputs(feed, attempts, materialize=True)
+    versioned.publish(inputs.quarantine(), f"{out_root}/quarantine")
+    path = versioned.publish(gap_fill.apply_updates(initial_state, inputs.updates()), f"{out_root}/station_state")
+    return spark.read.schema(SCHEMAS["station_state"]).parquet(path)
 
 
 def station_feed_stream_from_tables(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

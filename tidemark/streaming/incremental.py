@@ -1,20 +1,15 @@
-"""Helpers shared by the streaming jobs: landing sources, drain runs and unit logs."""
+"""Helpers shared by the streaming jobs: landing sources, drain runs and logs of landed rows."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.sources import versioned
 from tidemark.sources.tables import SCHEMAS, table_path
 
-UNIT_SCHEMA = T.StructType([T.StructField("unit", T.StringType())])
-
-
-def landing_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, root: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """A file stream over table ``name`` below ``root`` (a single file or a folder of files)."""
     path = table_path(root, name)
     fs, hpath = versioned._fs(spark, path)
@@ -35,16 +30,11 @@ def drain(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoi
     query.awaitTermination()
 
 
-def applied_units(spark: SparkSession, state_root: str) -> tuple[str | None, DataFrame]:
-    """The latest committed state version and the units it has absorbed."""
-    version = versioned.latest_version(spark, state_root)
-    return version, versioned.read_units(spark, version, UNIT_SCHEMA)
-
-
-def new_units(candidates: DataFrame, done: DataFrame) -> DataFrame:
-    """Units of ``candidates`` (column ``unit``) not yet absorbed."""
-    return candidates.select("unit").distinct().join(done, "unit", "left_anti")
-
+def landed_rows(spark: SparkSession, root: str, name: str, log: str, checkpoint: str) -> DataFrame:
+    """Append what has newly landed in table ``name`` to the log; return all rows of the log.
 
-def as_unit(column: str) -> F.Column:
-    return F.col(column).cast("string").alias("unit")
+    A restart may append a batch again, so readers treat equal rows as one.
+    """
+    spark.createDataFrame([], SCHEMAS[name]).write.mode("append").parquet(log)
+    drain(landing_stream(spark, root, name), lambda batch, _: batch.write.mode("append").parquet(log), checkpoint)
+    return spark.read.schema(SCHEMAS[name]).parquet(log)

@@ -1,87 +1,30 @@
 """Merging staged observation loads into the history as they land.
 
-Each staging ``batch_id`` is one unit. A micro-batch merges the loads it holds
-that the history has not absorbed yet and publishes the new history version
-with those batch ids recorded. Each version also keeps, per key, the
-``loaded_at`` of the staged row it applied, so a load that lands late with an
-older ``loaded_at`` loses to what is already applied: the result is that of
-applying the loads in ascending ``loaded_at``, whatever their landing order.
-Two different rows of one key at the same ``loaded_at`` fail the job, as in
-the batch merge.
+Landed rows are appended to a log; once everything available has been taken, the
+log is merged into the initial history, as the batch merge does it. A load may
+therefore be spread over any files, in any order, and files taken twice change
+nothing: equal rows count once. Two different rows of one key in its latest load
+fail the job, unless a later load has replaced them by then.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.plans.observations import OBS_COLUMNS, OBS_KEYS, merge_staged, staged_winners, unkeyed_rows
+from tidemark.plans.observations import merge_observations
 from tidemark.session import work_dir
 from tidemark.sources import versioned
 from tidemark.sources.tables import SCHEMAS, read_table
-from tidemark.streaming.incremental import applied_units, as_unit, drain, landing_stream, new_units
-
-APPLIED_SCHEMA = T.StructType(
-    [
-        T.StructField("station_id", T.LongType()),
-        T.StructField("obs_day", T.DateType()),
-        T.StructField("loaded_at", T.TimestampNTZType()),
-    ]
-)
-
-
-def apply_staging_batch(
-    spark: SparkSession, batch: DataFrame, initial_history: DataFrame, history_root: str
-) -> None:
-    version, done = applied_units(spark, history_root)
-    todo = new_units(batch.select(as_unit("batch_id")), done).cache()
-    if todo.limit(1).count() == 0:
-        todo.unpersist()
-        return
-    loads = batch.join(todo, F.col("batch_id").cast("string") == F.col("unit"), "left_semi")
-    history = (
-        initial_history
-        if version is None
-        else spark.read.schema(SCHEMAS["obs_history"]).parquet(f"{version}/data")
-    )
-    applied = versioned.read_extra(spark, version, "applied", APPLIED_SCHEMA)
-    winners = staged_winners(loads, keep_loaded_at=True).join(
-        applied.withColumnRenamed("loaded_at", "_applied_at"), OBS_KEYS, "left"
-    )
-    newer = F.col("_applied_at").isNull() | (F.col("loaded_at") > F.col("_applied_at"))
-    fresh = winners.withColumn(
-        "_newer",
-        F.when(
-            F.col("loaded_at") == F.col("_applied_at"),
-            F.raise_error(F.lit("staged observations hold two different rows for one key and load")),
-        ).otherwise(newer),
-    ).where(F.col("_newer"))
-    merged = merge_staged(history.select(*OBS_COLUMNS), fresh, unkeyed_rows(loads), loads)
-    applied_now = (
-        applied.unionByName(fresh.select(*OBS_KEYS, "loaded_at"))
-        .groupBy(*OBS_KEYS)
-        .agg(F.max("loaded_at").alias("loaded_at"))
-    )
-    versioned.publish(
-        merged, history_root, units=done.unionByName(todo), extras={"applied": applied_now}
-    )
-    todo.unpersist()
+from tidemark.streaming.incremental import landed_rows
 
 
 def obs_staging_stream_merge(
     spark: SparkSession, root: str, initial_history: DataFrame, out_root: str, checkpoint: str
 ) -> DataFrame:
     """Drain the ``obs_staging`` landing stream below ``root``; return the merged history."""
-    history_root = f"{out_root}/obs_history"
-    stream = landing_stream(spark, root, "obs_staging")
-    drain(
-        stream,
-        lambda batch, _: apply_staging_batch(spark, batch, initial_history, history_root),
-        checkpoint,
-    )
-    merged = versioned.read_latest(spark, history_root, SCHEMAS["obs_history"])
-    return merged if merged is not None else initial_history
+    staging = landed_rows(spark, root, "obs_staging", f"{out_root}/landed_staging", checkpoint)
+    path = versioned.publish(merge_observations(initial_history, staging), f"{out_root}/obs_history")
+    return spark.read.schema(SCHEMAS["obs_history"]).parquet(path)
 
 
 def obs_staging_stream_merge_from_tables(

@@ -16,7 +16,7 @@ from tidemark.plans.status import status_rollup_structs
 from tidemark.session import work_dir
 from tidemark.sources import versioned
 from tidemark.sources.tables import read_table
-from tidemark.streaming.incremental import applied_units, drain, landing_stream
+from tidemark.streaming.incremental import drain, landing_stream
 
 ROLLUP_COLUMNS = ["object_id", "current", "previous"]
 
@@ -27,18 +27,12 @@ def _merge_rollups(parts: DataFrame) -> DataFrame:
     )
 
 
-def apply_status_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, codes: DataFrame, state_root: str
-) -> None:
-    version, done = applied_units(spark, state_root)
-    unit = str(batch_id)
-    if done.where(F.col("unit") == unit).limit(1).count() > 0:
-        return
+def apply_status_batch(spark: SparkSession, batch: DataFrame, codes: DataFrame, state_root: str) -> None:
     rollup = status_rollup_structs(batch, codes).select(*ROLLUP_COLUMNS)
+    version = versioned.latest_version(spark, state_root)
     if version is not None:
         rollup = rollup.unionByName(spark.read.parquet(f"{version}/data"))
-    units = done.unionByName(spark.createDataFrame([(unit,)], done.schema))
-    versioned.publish(_merge_rollups(rollup), state_root, units=units)
+    versioned.publish(_merge_rollups(rollup), state_root)
 
 
 def current_status_stream(
@@ -53,7 +47,7 @@ def current_status_stream(
     stream = landing_stream(spark, root, "status_history")
     drain(
         stream,
-        lambda batch, batch_id: apply_status_batch(spark, batch, batch_id, codes, state_root),
+        lambda batch, _: apply_status_batch(spark, batch, codes, state_root),
         checkpoint,
     )
     return current_statuses(spark, objects, state_root)
