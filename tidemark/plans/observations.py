@@ -188,5 +188,3 @@ MERGE_OBSERVATIONS_SQL = _MERGE_SQL.format(filter="TRUE")
 RELOAD_OBSERVATION_DAYS_SQL = _MERGE_SQL.format(
     filter="obs_day BETWEEN DATE '{start_day}' AND DATE '{end_day}'"
 )
-
-LOAD_PREVIOUS_DAY_SQL = _MERGE_SQL.format(filter="obs_day = CURRENT_DATE - INTERVAL 1 DAY")

@@ -4,9 +4,7 @@ A table is a folder of versions. Each publish writes a new version folder
 (never the folder being read), whose ``data`` sub-folder is committed by
 Spark's output committer with a ``_SUCCESS`` marker at job commit. Readers
 take the newest version whose data is committed, so they see either the old
-or the new table, never a half-written one. An optional ``units`` sub-folder,
-written before the data, records which input units (run days, load batches)
-the version has absorbed, so incremental jobs can skip replays.
+or the new table, never a half-written one.
 
 A table set (several tables loaded together) is one version holding a folder
 per table, with a small manifest as its ``data``, written last: the set
@@ -46,20 +44,10 @@ def new_version_path(table_root: str) -> str:
 def publish(
     df: DataFrame,
     table_root: str,
-    units: DataFrame | None = None,
     partition_by: list[str] | None = None,
-    extras: dict[str, DataFrame] | None = None,
 ) -> str:
-    """Write ``df`` as a new committed version of the table; returns the data path.
-
-    ``units`` and any ``extras`` (side tables kept with the version) are
-    written first; the data is written last and commits the version.
-    """
+    """Write ``df`` as a new committed version of the table; returns the data path."""
     version = new_version_path(table_root)
-    if units is not None:
-        units.coalesce(1).write.mode("errorifexists").parquet(f"{version}/units")
-    for name, extra in (extras or {}).items():
-        extra.write.mode("errorifexists").parquet(f"{version}/{name}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -94,22 +82,6 @@ def read_latest(spark: SparkSession, table_root: str, schema: T.StructType) -> D
     return spark.read.schema(schema).parquet(f"{version}/data")
 
 
-def read_extra(
-    spark: SparkSession, version: str | None, name: str, schema: T.StructType
-) -> DataFrame:
-    """Side table ``name`` kept with a version (empty when absent)."""
-    if version is not None and _exists(spark, f"{version}/{name}/_SUCCESS"):
-        return spark.read.schema(schema).parquet(f"{version}/{name}")
-    return spark.createDataFrame([], schema)
-
-
-def read_units(spark: SparkSession, version: str | None, schema: T.StructType) -> DataFrame:
-    """Units absorbed by a version (empty when none were recorded)."""
-    if version is not None and _exists(spark, f"{version}/units/_SUCCESS"):
-        return spark.read.schema(schema).parquet(f"{version}/units")
-    return spark.createDataFrame([], schema)
-
-
 def publish_set(spark: SparkSession, tables: dict[str, DataFrame], set_root: str) -> str:
     """Publish several tables as one version: all become visible together or none does.
 
