@@ -1,9 +1,6 @@
 """Incremental pipelines on Structured Streaming.
 
-Each job reads a landing folder as a file stream and applies every
-micro-batch with ``foreachBatch``. Progress lives in two places: the stream's
-checkpoint (which files were taken) and a versioned state table whose
-versions record the units (stream batches, run days, load batches) they
-absorbed. A restarted or replayed batch finds its units recorded and skips
-them, so every unit takes effect exactly once.
+Each job reads a landing folder as a file stream. The stream's checkpoint says
+which files were taken; a log of landed rows, or a state of maxima, makes taking
+one twice harmless.
 """
