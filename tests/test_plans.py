@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from tidemark.plans import quality, station_feed, status
+from tidemark.operators.slices import range_slices
+from tidemark.plans import station_feed, status
 
 
 def plan(df) -> str:
@@ -27,9 +28,10 @@ def test_valid_plans_are_deduplicated_before_the_anti_join(spark, data_dir):
     assert text.count("HashAggregate(keys=[object_id") >= 2  # partial and final
 
 
-def test_overlaps_use_range_partitions(spark, data_dir):
-    text = plan(quality.overlapping_status_periods_from_tables(spark, f"{data_dir}/sf0.001"))
-    assert "rangepartitioning" in text
+def test_a_hot_key_is_spread_over_slices(spark):
+    rows = spark.range(2000).selectExpr("if(id % 2 = 0, 0, id) as k", "id")
+    sliced = range_slices(rows, ["k", "id"], 8)
+    assert sliced.where("k = 0").select("_slice").distinct().count() >= 3
 
 
 def test_each_page_body_is_parsed_once(spark, data_dir):

@@ -14,11 +14,15 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tidemark.plans import gap_fill, observations, publishing, quality, saved_reports, station_feed, status
+from tidemark.plans import gap_fill, observations, publishing, quality, saved_reports, station_feed, status, timelines, weather
 from tidemark.session import create_session
 from tidemark.streaming import feed_stream, staging_stream, status_stream
 
 
+# Loads that overwrite the station state: a forgotten day must not fall back to some default.
+NEED_RUN_DAY = {"station_gap_fill_run", "upsert_bulk_records", "station_state_diff", "last_updated_regressions"}
+
+
 def _jobs(args: argparse.Namespace) -> dict:
     as_of, run_day = args.as_of, args.run_day
     return {
@@ -74,6 +78,13 @@ def _jobs(args: argparse.Namespace) -> dict:
         "obs_staging_stream_merge": lambda s, r: staging_stream.obs_staging_stream_merge_from_tables(
             s, r, args.out_root
         ),
+        "status_timeline": timelines.status_timeline_from_tables,
+        "open_periods_at_day_end": timelines.open_periods_at_day_end_from_tables,
+        "plan_coverage_gaps": timelines.plan_coverage_gaps_from_tables,
+        "object_history_pages": timelines.object_history_pages_from_tables,
+        "monthly_station_weather": weather.monthly_station_weather_from_tables,
+        "observation_gaps": weather.observation_gaps_from_tables,
+        "station_readings": weather.station_readings_from_tables,
     }
 
 
@@ -102,6 +113,8 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB and ROOT are required")
     if not args.report and args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see --list")
+    if not args.report and args.job in NEED_RUN_DAY and not args.run_day:
+        parser.error(f"{args.job} needs --run-day")
 
     spark = create_session(args.master)
     if args.report:

@@ -11,12 +11,15 @@ and time. Other fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Text form of a record's last_updated: date, 'T' or space, time to the second.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# A JSON string, a number, or what lies between them.
+_TOKEN = r'"(?:[^"\\]|\\.)*+"|-?\d[\d.eE+-]*|[^"\d-]+'
+
 # Variant type names of JSON integers.
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -28,6 +31,14 @@ MISSING_LAST_UPDATED = "missing_last_updated"
 BAD_LAST_UPDATED = "bad_last_updated"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that repeat a key parse, the last value counting, as JSON readers commonly do.
+
+    Spark reads this setting when a query runs, so it is made on the caller's session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def array_elements(body: Column) -> Column:
     """The elements of a JSON array text as ``array<variant>``; NULL if not an array."""
     return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
@@ -98,5 +109,14 @@ def record_from_fields(fields: Column) -> Column:
 
 
 def canonical_json(text: Column) -> Column:
-    """JSON text in a canonical form (sorted keys, normalised numbers) for comparison."""
-    return F.to_json(F.try_parse_json(text))
+    """JSON text in a canonical form (sorted keys, one spelling per number) for comparison.
+
+    Whole numbers of more than 15 digits keep theirs, since a double can't tell them
+    apart. Text that isn't JSON stands for itself.
+    """
+
+    def spelled(token: Column) -> Column:
+        return F.when(token.rlike(r"^-?\d") & ~token.rlike(r"^-?\d{16,}$"), (token.try_cast("double") + 0.0).cast("string")).otherwise(token)
+
+    tokens = F.regexp_extract_all(F.to_json(F.try_parse_json(text)), F.lit(_TOKEN), F.lit(0))
+    return F.coalesce(F.array_join(F.transform(tokens, spelled), ""), text)

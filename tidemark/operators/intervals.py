@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_dir
+from tidemark.operators.slices import range_slices
 
 # Upper bound standing in for an open end.
 _OPEN_END = "9999-12-31 23:59:59"
@@ -53,16 +53,7 @@ def overlapping_periods(
         F.col(start).alias("_start"),
         end_or_open.alias("_end"),
     )
-    order = ["_key", "_start", "_id"]
-    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
-    # Both branches below must see the same range boundaries. Spark plans them
-    # over one reused exchange (one sample); without exchange reuse the slices
-    # are written once instead.
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        checkpoint_dir(spark)
-        sliced = sliced.checkpoint(eager=True)
+    sliced = range_slices(rows, ["_key", "_start", "_id"], partitions)
 
     local = Window.partitionBy("_slice", "_key").orderBy("_start", "_id")
     ranked = sliced.withColumn(

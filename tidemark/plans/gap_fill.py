@@ -14,12 +14,11 @@ state, however many stations or days it covers.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_records import canonical_json
+from tidemark.functions.predicates import DateLike
 from tidemark.operators.upsert import upsert
 from tidemark.plans import station_feed as feedp
 from tidemark.session import checkpoint_dir, work_dir
@@ -148,11 +147,6 @@ def quarantine_rows(
     return out
 
 
-def first_run_day(feed: DataFrame) -> _dt.date | None:
-    """The earliest run day in the feed (one scalar, computed by Spark)."""
-    return feed.agg(F.min("run_day")).first()[0]
-
-
 def station_gap_fill_run(
     spark: SparkSession,
     feed: DataFrame,
@@ -337,10 +331,6 @@ def _inputs(spark: SparkSession, root: str):
     )
 
 
-def _day(feed: DataFrame, run_day) -> list:
-    return [run_day if run_day is not None else first_run_day(feed)]
-
-
 def fetch_missing_stations_from_tables(spark: SparkSession, root: str) -> DataFrame:
     feed, attempts, _ = _inputs(spark, root)
     return DayInputs(feed, attempts, materialize=True).outcomes
@@ -367,20 +357,20 @@ def gap_fill_run_summary_from_tables(spark: SparkSession, root: str) -> DataFram
 
 
 def station_gap_fill_run_from_tables(
-    spark: SparkSession, root: str, run_day=None, out_root: str | None = None
+    spark: SparkSession, root: str, run_day: DateLike, out_root: str | None = None
 ) -> DataFrame:
-    """The load of ``run_day`` (default: the first run day) on the stored state."""
+    """The load of ``run_day`` on the stored state."""
     feed, attempts, state = _inputs(spark, root)
     target = out_root or work_dir(spark, "gap_fill")
-    return station_gap_fill_run(spark, feed, attempts, state, _day(feed, run_day), target)
+    return station_gap_fill_run(spark, feed, attempts, state, [run_day], target)
 
 
 def upsert_bulk_records_from_tables(
-    spark: SparkSession, root: str, run_day=None, out_root: str | None = None
+    spark: SparkSession, root: str, run_day: DateLike, out_root: str | None = None
 ) -> DataFrame:
     """Upsert one run day's bulk records and publish the state as a new version."""
     feed, _, state = _inputs(spark, root)
-    day_feed = feed.where(F.col("run_day") == F.lit(str(_day(feed, run_day)[0])).cast("date"))
+    day_feed = feed.where(F.col("run_day") == F.lit(str(run_day)).cast("date"))
     target = out_root or work_dir(spark, "bulk_upsert")
     checkpoint_dir(spark)
     parsed = feedp.parse_feed(day_feed).checkpoint(eager=True)
@@ -393,13 +383,13 @@ def upsert_bulk_records_from_tables(
     return spark.read.schema(SCHEMAS["station_state"]).parquet(path)
 
 
-def station_state_diff_from_tables(spark: SparkSession, root: str, run_day=None) -> DataFrame:
+def station_state_diff_from_tables(spark: SparkSession, root: str, run_day: DateLike) -> DataFrame:
     feed, attempts, state = _inputs(spark, root)
     new = station_gap_fill_run_from_tables(spark, root, run_day)
     return station_state_diff(state, new)
 
 
-def last_updated_regressions_from_tables(spark: SparkSession, root: str, run_day=None) -> DataFrame:
+def last_updated_regressions_from_tables(spark: SparkSession, root: str, run_day: DateLike) -> DataFrame:
     feed, attempts, state = _inputs(spark, root)
     new = station_gap_fill_run_from_tables(spark, root, run_day)
     return last_updated_regressions(state, new)
@@ -407,7 +397,7 @@ def last_updated_regressions_from_tables(spark: SparkSession, root: str, run_day
 
 # ------------------------------------------------ reference SQL (DuckDB dialect)
 # Over views feed_responses, station_responses and station_state. The single-day
-# statements use the first run day in the feed, as the table jobs do.
+# statements use the first run day in the feed.
 
 _TIMESTAMP_TEXT_SQL = "'[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}'"
 

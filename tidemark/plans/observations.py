@@ -7,8 +7,8 @@ rows of one key at that same ``loaded_at`` fail the job. Staged rows with a
 NULL key column never match and are inserted as they are.
 
 Only the history days that staging touches go through the keyed join; other
-days are read and written without a shuffle. The set of touched days is
-bounded by the calendar, and its size is checked before it is broadcast.
+days are read and written as they are. The set of touched days is bounded by
+the calendar, so adaptive execution broadcasts it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import DateLike, day_range
-from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.upsert import upsert
 from tidemark.session import work_dir
 from tidemark.sources import versioned
@@ -90,9 +89,7 @@ def merge_staged(history: DataFrame, winners: DataFrame, unkeyed: DataFrame, sta
 
     Only the days present in ``staging`` go through the keyed join.
     """
-    # Distinct days are bounded by the calendar span of the loads; the bound
-    # is still checked before broadcasting.
-    days = broadcast_if_small(staging.where(_key_present()).select("obs_day").distinct())
+    days = staging.where(_key_present()).select("obs_day").distinct()
     touched = history.join(days, "obs_day", "left_semi")
     untouched = history.join(days, "obs_day", "left_anti")
     merged = upsert(touched.select(*OBS_COLUMNS), winners.select(*OBS_COLUMNS), OBS_KEYS, OBS_VALUES)

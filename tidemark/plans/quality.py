@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.intervals import overlapping_periods
 from tidemark.session import checkpoint_dir
 from tidemark.sources import versioned
@@ -86,7 +85,7 @@ def invalid_rows(tables: dict[str, DataFrame]) -> DataFrame:
 
 def unknown_status_codes(history: DataFrame, codes: DataFrame) -> DataFrame:
     """History codes missing from the code table, with row and object counts."""
-    known = broadcast_if_small(codes.select("status_code").distinct())
+    known = codes.select("status_code").distinct()
     return (
         history.where(F.col("status_code").isNotNull())
         .join(known, "status_code", "left_anti")

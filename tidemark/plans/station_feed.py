@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_records import (
+    accept_repeated_keys,
     array_elements,
     integer_station_id,
     record_fields,
@@ -49,6 +50,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     Each body is parsed once and each element converted once; jobs that use
     the result several times checkpoint it instead of parsing again.
     """
+    accept_repeated_keys(feed.sparkSession)
     pages = final_attempts(feed).select(
         "run_day", "endpoint", "page", "response_id", "fetched_at", "http_status",
         F.when(F.col("http_status") == 200, array_elements(F.col("body"))).alias("_elements"),

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.predicates import DateLike, as_of_midnight, not_expired
-from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.latest import latest_per_key
 from tidemark.sources.tables import read_table
 
@@ -25,7 +24,7 @@ INACTIVE_CODE = 2
 def _known(history: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
     """Attach ``status_text`` (and ``_known``) by a lookup in the small code table."""
     lookup = codes.select("status_code", "status_text").withColumn("_known", F.lit(True))
-    return history.join(broadcast_if_small(lookup), "status_code", how)
+    return history.join(lookup, "status_code", how)
 
 
 def inactive_periods(

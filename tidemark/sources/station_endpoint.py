@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import re
 import time
 from collections.abc import Callable, Iterator
 
@@ -22,7 +23,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.json_records import parse_element, record_fields, record_from_fields
+from tidemark.functions.json_records import (
+    TIMESTAMP_TEXT,
+    accept_repeated_keys,
+    parse_element,
+    record_fields,
+    record_from_fields,
+)
 from tidemark.sources.tables import SCHEMAS
 
 # One initial try plus five retries.
@@ -43,6 +50,7 @@ def fetch_outcomes(
     last tried attempt had status 200, ``http_error`` otherwise. Attempts of
     one key share a partition, so ranking and rollup need one shuffle.
     """
+    accept_repeated_keys(attempts.sparkSession)
     keys = ["run_day", "requested_station_id"]
     wanted = missing.select("run_day", F.col("station_id").alias("requested_station_id"))
     rows = (
@@ -89,20 +97,26 @@ def fetch_outcomes(
 Fetch = Callable[[_dt.date, int, int], tuple[int, str | None]]
 
 
-def _looks_valid(body: str | None) -> bool:
-    """Cheap executor-side test deciding whether to stop retrying a key."""
-    if body is None:
+def is_record(body: str | None) -> bool:
+    """Whether an answer is a valid station record, by the rules of ``record_from_fields``."""
+    try:
+        value = json.loads(body or "")
+    except ValueError:
+        return False
+    if not isinstance(value, dict) or not {"station_id", "data", "last_updated"} <= value.keys():
+        return False
+    station_id, updated = value["station_id"], value["last_updated"]
+    if type(station_id) is not int or not -(2**63) <= station_id < 2**63:
+        return False
+    if updated is None:
+        return True
+    if not isinstance(updated, str) or not re.search(TIMESTAMP_TEXT, updated, re.ASCII):
         return False
     try:
-        value = json.loads(body)
+        _dt.datetime.fromisoformat(updated)
     except ValueError:
         return False
-    return (
-        isinstance(value, dict)
-        and isinstance(value.get("station_id"), int)
-        and "data" in value
-        and "last_updated" in value
-    )
+    return True
 
 
 def fetch_attempts(
@@ -118,7 +132,8 @@ def fetch_attempts(
 
     ``fetch(run_day, station_id, attempt)`` returns ``(http_status, body)``
     and may raise, which counts as a failed attempt (status 0). Keys are
-    spread over ``parallelism`` partitions, which bounds concurrent requests;
+    spread over ``parallelism`` partitions (default: one per core of the
+    cluster), which bounds concurrent requests;
     each key is retried with exponential backoff until a 200 answer holding
     a record, at most ``max_attempts`` times. Returns every attempt made, in
     the shape of recorded answers. Write the result out before using it
@@ -126,13 +141,13 @@ def fetch_attempts(
     """
     schema = SCHEMAS["station_responses"]
     distinct_keys = keys.select("run_day", "station_id").distinct()
-    if parallelism:
-        distinct_keys = distinct_keys.repartition(parallelism, "run_day", "station_id")
+    parallelism = parallelism or keys.sparkSession.sparkContext.defaultParallelism
+    distinct_keys = distinct_keys.repartition(parallelism, "run_day", "station_id")
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for run_day, station_id in zip(batch["run_day"], batch["station_id"]):
+                out = []
                 delay = backoff_seconds
                 for attempt in range(1, max_attempts + 1):
                     try:
@@ -143,12 +158,12 @@ def fetch_attempts(
                         (None, run_day, int(station_id), attempt,
                          _dt.datetime.now(_dt.UTC).replace(tzinfo=None), int(status), body)
                     )
-                    if status == 200 and _looks_valid(body):
+                    if status == 200 and is_record(body):
                         break
                     if attempt < max_attempts:
                         sleep(delay)
                         delay = min(delay * 2, max_backoff_seconds)
-            yield pd.DataFrame(out, columns=schema.fieldNames())
+                yield pd.DataFrame(out, columns=schema.fieldNames())
 
     return distinct_keys.mapInPandas(call, schema)
 
