@@ -5,7 +5,8 @@ are detected in whole texts. Each distinct one gets one surrogate, derived from
 secret key, so mentions of one person still belong together and those of two stay
 apart. A surrogate keeps type, layout, script and case of what it replaces, and a
 name keeps its title and with it the gender. Surrogates that would equal another
-one, or something real in the corpus, are drawn again.
+one, or something real in the corpus, are drawn again, after a few attempts from
+longer ones, so that there are always enough.
 
 Everything is built from DataFrame functions.
 """
@@ -40,16 +41,26 @@ ALPHABETS = (
     "αβγδεζηθικλμνξοπρστυφχψω",
     "абвгдежзиклмнопрстуфхцчшэюя",
 )
+# Characters outside these rows are replaced by one of the first row whose pattern they match.
+OTHER_CHARACTERS = (
+    (r"\p{IsHan}", "王李张刘陈杨黄赵吴周徐孙马朱胡郭何高林罗"),
+    (r"\p{Lu}", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"\p{L}", "abcdefghijklmnopqrstuvwxyz"),
+    (r"\p{N}", "0123456789"),
+)
+# Attempts at a surrogate as long as the entity.
+SAME_LENGTH_ATTEMPTS = 3
 
 
 def _like(text: Column, seed: Column) -> Column:
     """Each letter and digit replaced within its alphabet, as the seed decides; other characters stay."""
 
     def draw(char: Column, i: Column) -> Column:
+        rows = [((char != "") & F.contains(F.lit(letters), char), letters) for letters in ALPHABETS]
+        rows += [(char.rlike(pattern), letters) for pattern, letters in OTHER_CHARACTERS]
         out = char
-        for letters in ALPHABETS:
+        for same, letters in reversed(rows):
             place = F.pmod(F.xxhash64(seed, i), F.lit(len(letters))).cast("int") + 1
-            same = (char != "") & F.contains(F.lit(letters), char)
             out = F.when(same, F.substring(F.lit(letters), place, F.lit(1))).otherwise(out)
         return out
 
@@ -57,16 +68,25 @@ def _like(text: Column, seed: Column) -> Column:
 
 
 def surrogate(entity: Column, key: str, attempt: int) -> Column:
-    """The replacement of an entity: addresses move to example.org, parts of network addresses stay below 256."""
+    """The replacement of an entity: addresses move to example.org, parts of network addresses stay below 256.
+
+    From attempt ``SAME_LENGTH_ATTEMPTS`` on, there are more surrogates with each
+    attempt: addresses move to longer and longer subdomains, names and numbers get
+    more characters, and parts of network addresses may have any three digits.
+    """
     seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
+    more = 2 * max(0, attempt + 1 - SAME_LENGTH_ATTEMPTS)
     title = F.regexp_extract(entity, rf"^(?:{TITLES})\.? ", 0)
+    parts = F.lit(1000 if more else 256)
     network = F.array_join(
-        F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.pmod(F.xxhash64(seed, i), F.lit(256)).cast("string")), "."
+        F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.pmod(F.xxhash64(seed, i), parts).cast("string")), "."
     )
+    domain = F.concat(F.lit("@"), F.substring(seed, 1, 2 * more), F.lit(".example.org" if more else "example.org"))
+    body = F.concat(F.substring(entity, F.length(title) + 1, F.length(entity)), F.repeat(F.right(entity, F.lit(1)), F.lit(more)))
     return (
-        F.when(F.instr(entity, "@") > 0, F.concat(_like(F.substring_index(entity, "@", 1), seed), F.lit("@example.org")))
+        F.when(F.instr(entity, "@") > 0, F.concat(_like(F.substring_index(entity, "@", 1), seed), domain))
         .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), network)
-        .otherwise(F.concat(title, _like(F.substring(entity, F.length(title) + 1, F.length(entity)), seed)))
+        .otherwise(F.concat(title, _like(body, seed)))
     )
 
 
