@@ -1,10 +1,10 @@
 """Packing token pieces into sequences of a fixed length.
 
 Hierarchical best fit: every partition packs its own pieces, longest first, each
-into the fullest sequence that still has room. Full sequences are done. The
-emptiest ones give their pieces back, and these meet the leftovers of
-neighbouring partitions in the next round, until one partition is left. How much
-a partition gives back is bounded, so the last round stays small.
+into the fullest sequence that still has room. Full sequences are done. All others
+give their pieces back, and these are packed in the same way over all partitions.
+For that, only the number of pieces of each length is needed in one place; the
+pieces then find their sequences by their rank among those of their length.
 """
 
 from __future__ import annotations
@@ -17,21 +17,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.byte_bpe import PATTERN, BytePairEncoder, read_rank_file
 from tidemark.llm.chunk_cache import ChunkCache
-from tidemark.session import work_dir
+from tidemark.session import stored, work_dir
 from tidemark.sources.tables import table_path
 
 CAPACITY = 1024
 END_ID = 2
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# Partitions whose leftovers meet in the next round, and the pieces that each may hand on.
-FAN_IN = 8
-MAX_LEFTOVERS = 1_000
 # Texts tokenised together.
 ROWS = 1_000
 
@@ -107,8 +104,52 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset, room
 
 
-def _round(capacity: int, last: bool):
-    """Packs a partition; pieces that go on to the next round have no sequence yet."""
+def best_fit_counts(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Best fit for any number of pieces, given how many there are of each length.
+
+    Pieces are numbered from the longest to the shortest. A row (first, sequence,
+    each, offset) says that from piece ``first`` on, ``each`` pieces at a time go to
+    one sequence, from ``offset`` on, and the next ones to the sequence after it.
+    """
+    plan: list[tuple[int, int, int, int]] = []
+    by_room: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]  # first sequence and number of alike ones
+    open_rooms = piece = sequences = 0
+
+    def keep(room: int, first: int, n: int) -> None:
+        nonlocal open_rooms
+        if room and n:
+            by_room[room].append((first, n))
+            open_rooms |= 1 << room
+
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            fitting = open_rooms >> length
+            if fitting:
+                room = length + (fitting & -fitting).bit_length() - 1
+                first, n = by_room[room].pop()
+                if not by_room[room]:
+                    open_rooms ^= 1 << room
+            else:
+                room, first, n = capacity, sequences, -(-left // (capacity // length))
+                sequences += n
+            each = room // length
+            plan.append((piece, first, each, capacity - room))
+            whole = min(n, left // each)
+            keep(room - each * length, first, whole)
+            placed = whole * each
+            if whole < n:
+                rest = left - placed
+                keep(room - rest * length, first + whole, 1)
+                keep(room, first + whole + 1, n - whole - 1)
+                placed = left
+            piece += placed
+            left -= placed
+    return np.array(plan, np.int64).reshape(-1, 4)
+
+
+def _pack_partition(capacity: int):
+    """Packs a partition; pieces of sequences with room left get no sequence, but a rank among those of their length."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = list(frames)
@@ -118,15 +159,12 @@ def _round(capacity: int, last: bool):
         sequence, offset, room = best_fit(rows["length"].to_numpy(), capacity)
         first = np.zeros(len(room), np.int64)
         first[sequence[::-1]] = rows["packed_row"].to_numpy()[::-1]
-        held = np.bincount(sequence, minlength=len(room))
-        again = np.zeros(len(room), bool)
-        if not last:
-            emptiest = np.argsort(-np.array(room), kind="stable")
-            again[emptiest[np.cumsum(held[emptiest]) <= MAX_LEFTOVERS]] = True
-            again &= np.array(room) > 0
-        rows["sequence_id"] = pd.array(first[sequence], "Int64")
+        waiting = np.array(room)[sequence] > 0
+        rows["sequence_id"] = pd.array(2 * first[sequence], "Int64")
+        rows.loc[waiting, "sequence_id"] = None
         rows["offset"] = offset
-        rows.loc[again[sequence], "sequence_id"] = None
+        rows["packed_part"] = rows["packed_row"].iloc[0]
+        rows["packed_rank"] = rows.groupby(["length", waiting]).cumcount()
         yield rows
 
     return run
@@ -137,29 +175,43 @@ def pack(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY) -> Da
 
     Pieces lie in a sequence without gaps from offset 0. Columns of these names
     that were there before are replaced. Without pieces there are no sequences.
+    Sequences of one partition have even ids, those over several have odd ones.
     """
     path = work_dir(spark, "packing")
-    own = pieces.drop("sequence_id", "offset", "packed_row")
+    own = pieces.drop("sequence_id", "offset", "packed_row", "packed_part", "packed_rank")
     own.withColumn("packed_row", F.monotonically_increasing_id()).write.parquet(f"{path}/pieces")
-    waiting = spark.read.parquet(f"{path}/pieces")
+    numbered = spark.read.parquet(f"{path}/pieces")
+    placed = T.StructType(
+        [*numbered.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
+    )
     schema = T.StructType(
-        [*waiting.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
+        [*placed, T.StructField("packed_part", T.LongType()), T.StructField("packed_rank", T.LongType())]
     )
-    done, parts = [], waiting.rdd.getNumPartitions()
-    while True:
-        last = parts <= 1
-        out = f"{path}/round-{len(done)}"
-        waiting.coalesce(max(parts, 1)).mapInPandas(_round(capacity, last), schema).write.parquet(out)
-        packed = spark.read.schema(schema).parquet(out)
-        done.append(packed.where("sequence_id is not null"))
-        if last:
-            break
-        waiting = packed.where("sequence_id is null").drop("sequence_id", "offset")
-        parts = min(-(-parts // FAN_IN), waiting.rdd.getNumPartitions())
-    result = done[0]
-    for more in done[1:]:
-        result = result.unionByName(more)
-    return result.drop("packed_row")
+    numbered.mapInPandas(_pack_partition(capacity), schema).write.parquet(f"{path}/partitions")
+    packed = spark.read.schema(schema).parquet(f"{path}/partitions")
+    waiting = packed.where("sequence_id is null")
+
+    by_part = stored(spark, waiting.groupBy("packed_part", "length").agg(F.count("*").alias("n")), "packing")
+    counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    longer = np.zeros(capacity + 1, np.int64)
+    for length, n in counts.items():
+        longer[:length] += n
+    shared = spark.sparkContext.broadcast((best_fit_counts(counts, capacity), longer))  # grows with capacity only
+
+    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        plan, longer = shared.value
+        for rows in frames:
+            length = rows["length"].to_numpy()
+            piece = longer[length] + rows["before"].to_numpy() + rows["packed_rank"].to_numpy()
+            first, sequence, each, offset = plan[np.searchsorted(plan[:, 0], piece, "right") - 1].T
+            rows["sequence_id"] = 2 * (sequence + (piece - first) // each) + 1
+            rows["offset"] = offset + (piece - first) % each * length
+            yield rows[placed.names]
+
+    earlier = Window.partitionBy("length").orderBy("packed_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = by_part.select("packed_part", "length", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    crossing = waiting.join(starts, ["packed_part", "length"]).mapInPandas(place, placed)
+    return packed.where("sequence_id is not null").select(placed.names).unionByName(crossing).drop("packed_row")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
