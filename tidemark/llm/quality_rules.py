@@ -2,17 +2,20 @@
 
 Each rule compares one share of a text (symbols, exclamation marks, repeated
 lines, repeated three-word passages) with a cutoff. Labelled documents decide the
-cutoffs: per stratum (a language, say), a cutoff is admitted only if an exact
-binomial bound shows that it rejects at most ``max_false_rejection`` of the good
-documents. The allowance is divided among the rules and the error probability
-among all tests, so the guarantee holds for the rules together.
+cutoffs: per stratum (a language, say), the rules get stricter step by step, as long
+as an exact binomial bound shows that together they reject at most
+``max_false_rejection`` of the good documents. The bad documents alone set the order
+of the steps, and the first step that fails is the last. So each stratum counts as one
+test, however many steps it has, and the error probability is divided among strata only.
 
 Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter, defaultdict
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import stored
@@ -129,6 +132,34 @@ def binomial_log_tail(rejected: Column, good: Column, rate: float) -> Column:
     return log_choose + r * F.log(F.lit(rate)) + (n - r) * F.log(F.lit(1 - rate)) + F.log(nested)
 
 
+def stricter_steps(bad: Counter[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Ever stricter cutoffs for all rules, one rule and one cutoff at a time.
+
+    ``bad`` counts documents by the number of cutoffs that each of their shares
+    exceeds. A step holds, per rule, the place of its cutoff in ``CUTOFFS`` from 1;
+    one more than the last place stands for none. The rule to tighten, and how far,
+    is that which rejects most further documents for each cutoff passed.
+    """
+    places, steps, left = [len(CUTOFFS) + 1] * len(RULES), [], bad
+    while True:
+        choices = []
+        for rule, place in enumerate(places):
+            for new in range(place - 1, 0, -1):
+                rejected = sum(n for passed, n in left.items() if passed[rule] >= new)
+                choices.append((rejected / (place - new), new, -rule))
+        best, new, rule = max(choices, default=(0, 0, 0))
+        if not best:
+            return steps
+        while places[-rule] > new:
+            places[-rule] -= 1
+            steps.append(tuple(places))
+        left = Counter({passed: n for passed, n in left.items() if passed[-rule] < new})
+
+
+def _rejected(counts: Counter[tuple[int, ...]], places: tuple[int, ...]) -> int:
+    return sum(n for passed, n in counts.items() if any(p >= at for p, at in zip(passed, places, strict=True)))
+
+
 def calibrate(
     measured: DataFrame,
     labels: DataFrame,
@@ -140,47 +171,54 @@ def calibrate(
 
     ``measured`` needs doc_id, the stratum and ``quality``; ``labels`` has doc_id and
     quality (1 good, 0 bad). Null or repeated labels of a document count once, as
-    good if any says so. Of several admitted cutoffs, the one that best separates
-    bad from good documents is taken. A stratum with too few good labels gets no
-    row, so nothing is rejected there beyond the fixed rules.
+    good if any says so. Of the admitted steps, the one that best separates bad from
+    good documents is taken. A stratum without bad labels takes its steps from those
+    of all strata; one with too few good labels gets no row, so nothing is rejected
+    there beyond the fixed rules.
     """
     marks = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(
         F.max("quality").alias("good")
     )
     cutoffs = F.array(*[F.lit(float(c)) for c in CUTOFFS])
-    held_out = (
+    passed = F.transform(_shares(), lambda s: F.size(F.filter(cutoffs, lambda c: s["value"] > c)))
+    cells = (
         measured.where(~base_failed())
-        .select("doc_id", _stratum(stratum).alias("stratum"), F.explode(_shares()).alias("share"))
-        .select(
-            "doc_id",
-            "stratum",
-            "share.rule",
-            F.size(F.filter(cutoffs, lambda c: F.col("share.value") > c)).alias("passed"),
-        )
+        .select("doc_id", _stratum(stratum).alias("stratum"), passed.alias("passed"))
         .join(marks, "doc_id")
-        .groupBy("stratum", "rule", "passed")
-        .agg(F.sum(F.when(F.col("good") == 1, 1).otherwise(0)).alias("good"), F.count("*").alias("n"))
-        .withColumn("bad", F.col("n") - F.col("good"))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), "passed")))
-        .groupBy("stratum", "rule", "level")
-        .agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        .groupBy("stratum", "passed", (F.col("good") == 1).alias("is_good"))
+        .count()
+    )
+    good, bad, all_bad = defaultdict(Counter), defaultdict(Counter), Counter()
+    for r in cells.collect():  # no more rows than hand-made labels
+        (good if r["is_good"] else bad)[r["stratum"]][tuple(r["passed"])] += r["count"]
+        if not r["is_good"]:
+            all_bad[tuple(r["passed"])] += r["count"]
+    rows = []
+    for name, own_good in good.items():
+        own_bad = bad.get(name, all_bad)
+        for step, places in enumerate(stricter_steps(own_bad)):
+            limits = [float(CUTOFFS[at - 1]) if at <= len(CUTOFFS) else None for at in places]
+            lost, n_good = _rejected(own_good, places), own_good.total()
+            gain = _rejected(own_bad, places) / own_bad.total() - GOOD_WEIGHT * lost / n_good
+            rows.append((name, step, lost, n_good, gain, limits))
+    steps = measured.sparkSession.createDataFrame(
+        rows, "stratum string, step int, lost long, n_good long, gain double, limits array<double>"
     )
-    totals = held_out.where("level = 0").select(
-        "stratum", "rule", F.col("good").alias("all_good"), F.col("bad").alias("all_bad")
+    certain = F.log(F.lit(error_probability / max(1, len(good.keys() | bad.keys()))))
+    holds = (F.col("lost") < max_false_rejection * F.col("n_good")) & (
+        binomial_log_tail(F.col("lost"), F.col("n_good"), max_false_rejection) <= certain
     )
-    rate = max_false_rejection / len(RULES)
-    strata = totals.agg(F.countDistinct("stratum").alias("strata"))
-    tests = F.col("strata") * len(RULES) * len(CUTOFFS)
-    tested = (
-        held_out.where("level > 0")
-        .join(totals, ["stratum", "rule"])
-        .join(F.broadcast(strata))
-        .where(F.col("good") < rate * F.col("all_good"))
-        .where(binomial_log_tail(F.col("good"), F.col("all_good"), rate) <= F.log(error_probability / tests))
+    so_far = Window.partitionBy("stratum").orderBy("step")
+    best = F.max(F.struct("gain", "step", "limits"))["limits"].alias("limits")
+    return (
+        steps.withColumn("admitted", F.min(holds).over(so_far))
+        .where("admitted and gain > 0")
+        .groupBy("stratum")
+        .agg(best)
+        .select("stratum", F.posexplode("limits").alias("rule", "cutoff"))
+        .where("cutoff is not null")
+        .select("stratum", F.get(F.array(*map(F.lit, RULES)), F.col("rule")).alias("rule"), "cutoff")
     )
-    gain = F.col("bad") / F.greatest("all_bad", F.lit(1)) - GOOD_WEIGHT * F.col("good") / F.col("all_good")
-    best = F.max(F.struct(gain.alias("gain"), F.get(cutoffs, F.col("level") - 1).alias("cutoff"))).alias("best")
-    return tested.where(gain > 0).groupBy("stratum", "rule").agg(best).select("stratum", "rule", "best.cutoff")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
