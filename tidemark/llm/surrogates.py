@@ -1,10 +1,10 @@
 """Replacing personal data by surrogates.
 
 E-mail addresses, phone and card numbers, network addresses and names after a title
-are detected in whole texts. Each distinct one gets one surrogate, derived from a
+are detected in whole texts, and so are all other mentions of such a name in its text. Each distinct one gets one surrogate, derived from a
 secret key, so mentions of one person still belong together and those of two stay
-apart. A surrogate keeps type, layout, script and case of what it replaces, and a
-name keeps its title and with it the gender. Surrogates that would equal another
+apart. A surrogate keeps type, layout, script and case of what it replaces. Titles
+stay, and with them the gender. Surrogates that would equal another
 one, or something real in the corpus, are drawn again, after a few attempts from
 longer ones, so that there are always enough.
 
@@ -20,17 +20,25 @@ from tidemark.llm.components import stored
 from tidemark.sources.tables import table_path
 
 TITLES = "Mr|Mrs|Ms|Herrn?|Frau|Monsieur|Madame|Señor|Señora"
+NAME = rf"(?!(?:{TITLES})(?!\p{{L}}))\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}+"
+# Initials and particles may stand before each word of a name.
+NAME_PART = rf"(?:\p{{Lu}}\. ?|(?:van|von|der|den|de|del|la|le|du|di|da) )*{NAME}"
+TITLED = rf"(?<!\p{{L}})(?:{TITLES})\.? ({NAME_PART}(?:[ -]{NAME_PART})*)"
 ENTITY = "|".join(
     [
         r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+        # Phone numbers: with a country code, of three, three and four digits, and with a leading zero.
         r"\+?\d{1,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}",
+        r"\+(?=\d(?:[ ()./-]{0,2}\d){7})\d{1,3}[ ./-]?(?:\(\d{1,5}\)[ ./-]?)?(?:\d{1,4}[ ./-]){0,4}\d{2,12}(?!\d)",
+        r"(?<![\d.-])(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+        r"(?<![\d.,+-])(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))(?=\(?\d(?:[ ()./-]{0,2}\d){8})"
+        r"\(?0[1-9]\d{0,3}\)?[ ./-](?:\d{2,4}[ .-]){0,4}\d{2,8}(?!\d)",
         r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
         r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}(?!\d)",
-        rf"(?<!\p{{L}})(?:{TITLES})\.? \p{{Lu}}\p{{L}}+",
     ]
 )
-# Anything that one of the patterns can match has one of these.
-HINT = rf"[@(]|\d\.\d|\d{{4}}|(?:{TITLES})\.? \p{{Lu}}"
+# Anything that is replaced has one of these, or stands in a text with one.
+HINT = rf"[@(+]|\d[ ./-]\d|\d{{4}}|(?:{TITLES})\.? \p{{L}}"
 # A character is replaced by one of the same row.
 ALPHABETS = (
     "0123456789",
@@ -52,6 +60,14 @@ OTHER_CHARACTERS = (
 SAME_LENGTH_ATTEMPTS = 3
 
 
+def entity_pattern(text: Column) -> Column:
+    """What to replace in a text: ``ENTITY``, and each word of a name that follows a title anywhere in it."""
+    titled = F.array_join(F.regexp_extract_all(text, F.lit(TITLED), F.lit(1)), " ")
+    names = F.array_join(F.array_distinct(F.regexp_extract_all(titled, F.lit(NAME), F.lit(0))), "|")
+    with_names = F.concat(F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?:"), names, F.lit(r")(?![\p{L}\p{N}])"))
+    return F.when(names != "", with_names).otherwise(F.lit(ENTITY))
+
+
 def _like(text: Column, seed: Column) -> Column:
     """Each letter and digit replaced within its alphabet, as the seed decides; other characters stay."""
 
@@ -76,17 +92,16 @@ def surrogate(entity: Column, key: str, attempt: int) -> Column:
     """
     seed = F.sha2(F.concat_ws("\n", F.lit(key), F.lit(str(attempt)), entity), 256)
     more = 2 * max(0, attempt + 1 - SAME_LENGTH_ATTEMPTS)
-    title = F.regexp_extract(entity, rf"^(?:{TITLES})\.? ", 0)
     parts = F.lit(1000 if more else 256)
     network = F.array_join(
         F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.pmod(F.xxhash64(seed, i), parts).cast("string")), "."
     )
     domain = F.concat(F.lit("@"), F.substring(seed, 1, 2 * more), F.lit(".example.org" if more else "example.org"))
-    body = F.concat(F.substring(entity, F.length(title) + 1, F.length(entity)), F.repeat(F.right(entity, F.lit(1)), F.lit(more)))
+    longer = F.concat(entity, F.repeat(F.right(entity, F.lit(1)), F.lit(more)))
     return (
         F.when(F.instr(entity, "@") > 0, F.concat(_like(F.substring_index(entity, "@", 1), seed), domain))
         .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), network)
-        .otherwise(F.concat(title, _like(body, seed)))
+        .otherwise(_like(longer, seed))
     )
 
 
@@ -112,7 +127,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
 
     A null text stays null. ``docs`` is to be a stored table.
     """
-    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
+    found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", entity_pattern(F.col("text")), F.lit(0)))
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "text")
     mentions = stored(spark, rows.select("row_id", F.posexplode(found).alias("place", "entity")), "mentions")
     chosen = assign_surrogates(spark, mentions.select("entity").distinct(), key)
@@ -125,7 +140,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     joined = own.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).join(
         new, F.col("row") == F.col("changed_row"), "left"
     )
-    pieces = F.split("doc.text", ENTITY)
+    pieces = F.split("doc.text", entity_pattern(F.col("doc.text")))
     text = F.array_join(F.transform(pieces, lambda piece, i: F.concat(piece, F.coalesce(F.get("new", i), F.lit("")))), "")
     changed = F.when(F.col("new").isNull(), F.col("doc.text")).otherwise(text)
     columns = [changed.alias(c) if c == "text" else F.col("doc").getField(c).alias(c) for c in own.columns]
