@@ -15,13 +15,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import table_path
 
 # Texts of each language that the model learns from.
 TRAINING_TEXTS = 2_000
+HASHES = 1 << 30
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
 # Share of a language's words that must be in a script for the language to be a candidate there.
@@ -123,11 +124,14 @@ class LanguageModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, texts_per_language: int = TRAINING_TEXTS) -> LanguageModel:
-        """Learn from (text, lang); of each language from at most so many texts, chosen by a hash of the text."""
-        known = labelled.where("text is not null and lang is not null").select("text", "lang")
-        place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text")))
-        sample = known.withColumn("place", place).where(F.col("place") <= texts_per_language)
-        counts = sample.select("text", "lang").mapInArrow(_count_grams, "lang string, bucket long, n long")
+        """Learn from text and lang; of each language from about so many rows, chosen by a hash of the whole row."""
+        known = labelled.where("text is not null and lang is not null")
+        share = F.lit(0.0)
+        for lang, rows in known.groupBy("lang").count().collect():
+            share = F.when(F.col("lang") == lang, texts_per_language / rows).otherwise(share)
+        chosen = F.pmod(F.xxhash64(*known.columns), F.lit(HASHES)) < share * HASHES
+        sample = known.where(chosen).select("text", "lang")
+        counts = sample.mapInArrow(_count_grams, "lang string, bucket long, n long")
         found = counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
         langs = sorted(set(found["lang"].to_pylist()))
         numbers = {lang: i for i, lang in enumerate(langs)}
