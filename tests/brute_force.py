@@ -225,3 +225,32 @@ def merge_observations(history, staging, start_day=None, end_day=None):
     out.extend(w[1] for w in winners.values())
     out.extend(inserts)
     return out
+
+
+def apply_loads(history, staging):
+    """Loads applied one by one: (report, revisions), by plain loops over rows as dicts."""
+    values = ["temp_min_c", "temp_max_c", "precip_mm", "readings", "last_updated"]
+    versions = [[dict(r), None, None] for r in history]
+    current = {(v[0]["station_id"], v[0]["obs_day"]): v for v in versions if None not in (v[0]["station_id"], v[0]["obs_day"])}
+    report = {}
+    for load in sorted({r["loaded_at"] for r in staging}):
+        rows = [dict(t) for t in {tuple(r.items()) for r in staging if r["loaded_at"] == load}]
+        keys = [(r["station_id"], r["obs_day"]) for r in rows]
+        for row, key in zip(rows, keys, strict=True):
+            counts = report.setdefault((load, row["obs_day"]), dict(inserted=0, updated=0, unchanged=0, conflicting=0))
+            new = [{c: row[c] for c in ("station_id", "obs_day", *values)}, load, None]
+            if None not in key and keys.count(key) > 1:
+                counts["conflicting"] += 1
+            elif None in key or key not in current:
+                counts["inserted"] += 1
+                versions.append(new)
+                if None not in key:
+                    current[key] = new
+            elif all(current[key][0][c] == row[c] for c in values):
+                counts["unchanged"] += 1
+            else:
+                counts["updated"] += 1
+                current[key][2] = load
+                versions.append(new)
+                current[key] = new
+    return report, versions

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import duckdb
 import pytest
@@ -104,3 +105,67 @@ def test_readings_are_typed(spark):
     answers = spark.createDataFrame([], SCHEMAS["station_responses"])
     got = {r.station_id: tuple(r)[2:] for r in weather.station_readings(weather.DayInputs(feed, answers)).collect()}
     assert got == {1: (None, 1.0, None, 2.5, None, None, None, "Ünder", [1.0, 2.5]), 2: (None,) * 9}
+
+
+def test_status_and_plans_on_one_timeline(spark):
+    day = dt.timedelta(days=1)
+    objects = spark.createDataFrame([(1, 101), (2, 102)], SCHEMAS["objects"])
+    codes = spark.createDataFrame([(1, "active "), (2, "inactive")], SCHEMAS["status_codes"])
+    rows = [(1, 1, 1, DAY0, DAY0 + 10 * day), (2, 1, 2, DAY0 + 10 * day, None), (3, 2, 1, DAY0 + day / 2, DAY0 + 2 * day)]
+    history = spark.createDataFrame(rows, SCHEMAS["status_history"])
+    planned = [
+        (1, 1, DAY0 + 2 * day, DAY0 + 3 * day),  # valid until the end of day 3
+        (2, 1, DAY0 + 4 * day + day / 3, DAY0 + 5 * day),  # touches it
+        (3, 1, DAY0 + 2 * day, DAY0 + 2 * day),
+        (4, 1, DAY0 + 12 * day, None),
+        (5, 1, DAY0 + 9 * day, DAY0 + 8 * day),  # ends before it starts
+        (6, 1, None, None),
+    ]
+    plans = spark.createDataFrame(planned, SCHEMAS["plans"])
+    got = timelines.status_plan_timeline(history, objects, codes, plans).collect()
+
+    def at(moment):
+        return None if moment is None else (moment - DAY0) / day
+
+    assert {(r.object_id, r.status_code, r.plan_valid, at(r.valid_from), at(r.valid_to)) for r in got} == {
+        (1, 1, False, 0, 2), (1, 1, True, 2, 6), (1, 1, False, 6, 10),
+        (1, 2, False, 10, 12), (1, 2, True, 12, None), (2, 1, False, 0.5, 2),
+    }
+    assert len(got) == 6 and {r.status_text for r in got} == {"active ", "inactive"}
+
+
+def test_survival(spark):
+    hour = dt.timedelta(hours=1)
+    lengths = [(30, 1), (47, 1), (49, 1), (100, 1), (240, 1), (None, 1), (500, 2), (10, 2)]  # hours, code
+    objects = spark.createDataFrame([(i, 100 + i) for i in range(8)], SCHEMAS["objects"])
+    codes = spark.createDataFrame([(1, "active"), (2, "inactive")], SCHEMAS["status_codes"])
+    rows = [(i, i, code, DAY0, n and DAY0 + n * hour) for i, (n, code) in enumerate(lengths)]
+    rows.append((9, 7, 1, DAY0 + 300 * hour, None))  # starts later
+    history = spark.createDataFrame(rows, SCHEMAS["status_history"])
+    as_of = (DAY0 + 120 * hour).date()
+    got = {tuple(r) for r in timelines.status_survival(history, objects, codes, as_of).collect()}
+    want = {(1, "active", 1, 6, 2, 4 / 6), (1, "active", 2, 4, 1, 4 / 6 * 3 / 4), (1, "active", 4, 3, 1, 4 / 6 * 3 / 4 * 2 / 3)}
+    assert bag(got) == bag(want | {(2, "inactive", 0, 2, 1, 0.5)})
+
+
+def test_suspect_observations(spark):
+    draw, rows = random.Random(8), []
+    for station in range(4):
+        for n in range(70):
+            if draw.random() < (0.8 if station else 0.3):
+                low = None if draw.random() < 0.1 else round(draw.gauss(5, 1) + 30 * (draw.random() < 0.05), 1)
+                rows.append((station, (DAY0 + dt.timedelta(days=n)).date(), low, 20.0 + (n == 30), 0.0, 1, DAY0))
+    want = set()
+    for column, name in ((2, "temp_min_c"), (3, "temp_max_c")):
+        for row in rows:
+            near = [
+                r[column] for r in rows
+                if r[0] == row[0] and r[1] != row[1] and abs((r[1] - row[1]).days) <= 15 and r[column] is not None
+            ]
+            if row[column] is not None and len(near) >= 10:
+                median = statistics.median(near)
+                spread = statistics.median(abs(v - median) for v in near)
+                if abs(row[column] - median) - 5 * spread > 1e-9:
+                    want.add((row[0], row[1], name, row[column], median, spread))
+    got = weather.suspect_observations(spark.createDataFrame(rows, SCHEMAS["obs_history"])).collect()
+    assert bag(got) == bag(want) and {m for _, _, m, *_ in want} == {"temp_min_c", "temp_max_c"}

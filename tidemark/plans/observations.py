@@ -6,9 +6,8 @@ once, the row with the latest ``loaded_at`` wins per key, and two different
 rows of one key at that same ``loaded_at`` fail the job. Staged rows with a
 NULL key column never match and are inserted as they are.
 
-Only the history days that staging touches go through the keyed join; other
-days are read and written as they are. The set of touched days is bounded by
-the calendar, so adaptive execution broadcasts it.
+The history is stored by day, and a load reads, joins and writes only the days that
+staging touches. Its version shares the folders of all other days with the one before.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.predicates import DateLike, day_range
 from tidemark.operators.upsert import upsert
 from tidemark.session import work_dir
-from tidemark.sources import versioned
+from tidemark.sources.part_versions import PartVersions
 from tidemark.sources.tables import SCHEMAS, read_table
 
 OBS_KEYS = ["station_id", "obs_day"]
@@ -29,7 +28,7 @@ OBS_VALUES = ["temp_min_c", "temp_max_c", "precip_mm", "readings", "last_updated
 OBS_COLUMNS = OBS_KEYS + OBS_VALUES
 
 
-def _key_present():
+def key_present():
     return F.col("station_id").isNotNull() & F.col("obs_day").isNotNull()
 
 
@@ -40,7 +39,7 @@ def _distinct_keyed(staging: DataFrame) -> DataFrame:
     copies of one key costs one row per task; the groupings that follow are
     partially aggregated as well.
     """
-    return staging.where(_key_present()).distinct()
+    return staging.where(key_present()).distinct()
 
 
 def merge_source_conflicts(staging: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def staged_winners(staging: DataFrame, keep_loaded_at: bool = False) -> DataFram
 
 def unkeyed_rows(staging: DataFrame) -> DataFrame:
     """Distinct staged rows with a NULL key column, as history rows (always inserted)."""
-    return staging.where(~_key_present()).distinct().select(*OBS_COLUMNS)
+    return staging.where(~key_present()).distinct().select(*OBS_COLUMNS)
 
 
 def merge_staged(history: DataFrame, winners: DataFrame, unkeyed: DataFrame, staging: DataFrame) -> DataFrame:
@@ -89,7 +88,7 @@ def merge_staged(history: DataFrame, winners: DataFrame, unkeyed: DataFrame, sta
 
     Only the days present in ``staging`` go through the keyed join.
     """
-    days = staging.where(_key_present()).select("obs_day").distinct()
+    days = staging.where(key_present()).select("obs_day").distinct()
     touched = history.join(days, "obs_day", "left_semi")
     untouched = history.join(days, "obs_day", "left_anti")
     merged = upsert(touched.select(*OBS_COLUMNS), winners.select(*OBS_COLUMNS), OBS_KEYS, OBS_VALUES)
@@ -106,17 +105,32 @@ def reload_days(history: DataFrame, staging: DataFrame, start_day: DateLike, end
     return merge_observations(history, staging.where(day_range(F.col("obs_day"), start_day, end_day)))
 
 
-def publish_history(spark: SparkSession, merged: DataFrame, out_root: str) -> DataFrame:
-    """Write the merged history as a new committed version and read it back."""
-    path = versioned.publish(merged, f"{out_root}/obs_history")
-    return spark.read.schema(SCHEMAS["obs_history"]).parquet(path)
+def history_versions(spark: SparkSession, out_root: str) -> PartVersions:
+    """The versions of the observation history below ``out_root``, stored by day."""
+    return PartVersions(spark, f"{out_root}/obs_history", SCHEMAS["obs_history"], "obs_day")
 
 
-# ---------------------------------------------------------------- table jobs
+def opened_history(spark: SparkSession, root: str, out_root: str) -> PartVersions:
+    """The history's versions; when there is none yet, the raw table below ``root`` becomes the first."""
+    history = history_versions(spark, out_root)
+    if not history.versions():
+        history.publish(read_table(spark, root, "obs_history"))
+    return history
+
+
+def touched_days(staging: DataFrame) -> list[_dt.date]:
+    """The days on which staged rows may change rows of the history; there are no more than the calendar has."""
+    return [day for (day,) in staging.where(key_present()).select("obs_day").distinct().collect()]
+
 
+def publish_merged(history: PartVersions, staging: DataFrame) -> DataFrame:
+    """Merge ``staging`` into the newest version; reads and writes the touched days only."""
+    days = touched_days(staging)
+    history.publish(merge_observations(history.read(parts=days), staging), replaced=days)
+    return history.read()
 
-def _obs(spark: SparkSession, root: str):
-    return read_table(spark, root, "obs_history"), read_table(spark, root, "obs_staging")
+
+# ---------------------------------------------------------------- table jobs
 
 
 def merge_source_conflicts_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -124,19 +138,17 @@ def merge_source_conflicts_from_tables(spark: SparkSession, root: str) -> DataFr
 
 
 def merge_observations_from_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    history, staging = _obs(spark, root)
-    return publish_history(
-        spark, merge_observations(history, staging), out_root or work_dir(spark, "observations")
-    )
+    history = opened_history(spark, root, out_root or work_dir(spark, "observations"))
+    return publish_merged(history, read_table(spark, root, "obs_staging"))
 
 
 def reload_observation_days_from_tables(
     spark: SparkSession, root: str, start_day: DateLike, end_day: DateLike, out_root: str | None = None
 ) -> DataFrame:
-    history, staging = _obs(spark, root)
-    return publish_history(
-        spark, reload_days(history, staging, start_day, end_day), out_root or work_dir(spark, "observations")
-    )
+    """Merge the staged rows of a range of days into the history below ``out_root``."""
+    history = opened_history(spark, root, out_root or work_dir(spark, "observations"))
+    staging = read_table(spark, root, "obs_staging")
+    return publish_merged(history, staging.where(day_range(F.col("obs_day"), start_day, end_day)))
 
 
 def load_previous_day_from_tables(

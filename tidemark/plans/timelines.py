@@ -6,10 +6,11 @@ one object's history in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.predicates import DateLike
 from tidemark.operators.slices import numbered
 from tidemark.operators.timeline import in_force
 from tidemark.sources.tables import read_table
@@ -75,18 +76,23 @@ def open_periods_at_day_end(history: DataFrame, objects: DataFrame, codes: DataF
     )
 
 
+def _plan_starts(plans: DataFrame) -> DataFrame:
+    """Per object and day, the last day of the plans that start then; LAST_DATE if one has no end."""
+    last = F.lit(LAST_DATE).cast("date")
+    return (
+        plans.where("object_id is not null and valid_from is not null and (valid_to is null or valid_to >= valid_from)")
+        .groupBy("object_id", F.to_date("valid_from").alias("day"))
+        .agg(F.max(F.coalesce(F.to_date("valid_to"), last)).alias("until"))
+    )
+
+
 def plan_coverage_gaps(objects: DataFrame, plans: DataFrame) -> DataFrame:
     """Per object, the longest runs of days without a valid plan since its first one.
 
     A plan is valid on all days from its start to its end. Plans that start on one day
     count as the longest of them, so an object has at most a row a day to sort.
     """
-    last = F.lit(LAST_DATE).cast("date")
-    starts = (
-        plans.where("object_id is not null and valid_from is not null and (valid_to is null or valid_to >= valid_from)")
-        .groupBy("object_id", F.to_date("valid_from").alias("day"))
-        .agg(F.max(F.coalesce(F.to_date("valid_to"), last)).alias("until"))
-    )
+    last, starts = F.lit(LAST_DATE).cast("date"), _plan_starts(plans)
     along = Window.partitionBy("object_id").orderBy("day")
     covered = starts.select(
         "object_id", F.max("until").over(along).alias("covered"), F.lead("day").over(along).alias("next")
@@ -97,6 +103,69 @@ def plan_coverage_gaps(objects: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
+def plan_periods(plans: DataFrame) -> DataFrame:
+    """Per object, the longest stretches of time in which at least one of its plans is valid.
+
+    A plan is valid from the day of its start to the day of its end, both included. The
+    end of a stretch is the first moment after it, NULL if it has none.
+    """
+    last, starts = F.lit(LAST_DATE).cast("date"), _plan_starts(plans)
+    along = Window.partitionBy("object_id").orderBy("day")
+    before = F.max("until").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = before.isNull() | (F.date_add(before, 1) < F.col("day"))
+    runs = starts.withColumn("fresh", fresh.cast("int")).withColumn("run", F.sum("fresh").over(along))
+    end = F.when(F.max("until") < last, F.date_add(F.max("until"), 1).cast("timestamp_ntz"))
+    return runs.groupBy("object_id", "run").agg(F.min("day").cast("timestamp_ntz").alias("start"), end.alias("end")).drop("run")
+
+
+def status_plan_timeline(history: DataFrame, objects: DataFrame, codes: DataFrame, plans: DataFrame) -> DataFrame:
+    """The status timeline, cut where the object gains or loses a valid plan.
+
+    An object has at most one stretch of valid plans for every other day, so they come to
+    its rows as a list, and no row meets those of other rows.
+    """
+    covered = plan_periods(plans).groupBy("object_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("covered"))
+    rows = status_timeline(history, objects, codes).join(covered, "object_id", "left")
+    edges = F.flatten(F.transform("covered", lambda c: F.array(c["start"], c["end"])))
+    inside = F.filter(edges, lambda t: (t > F.col("valid_from")) & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
+    cuts = rows.withColumn("cuts", F.concat(F.array("valid_from"), F.coalesce(inside, F.array().cast("array<timestamp_ntz>"))))
+
+    def piece(start: Column, i: Column) -> Column:
+        valid = F.exists("covered", lambda c: (c["start"] <= start) & (c["end"].isNull() | (c["end"] > start)))
+        return F.struct(
+            F.coalesce(valid, F.lit(False)).alias("plan_valid"),
+            start.alias("valid_from"),
+            F.coalesce(F.get("cuts", i + 1), "valid_to").alias("valid_to"),
+        )
+
+    return cuts.select("object_id", "object_number", "status_code", "status_text", F.inline(F.transform("cuts", piece)))
+
+
+def status_survival(history: DataFrame, objects: DataFrame, codes: DataFrame, as_of: DateLike) -> DataFrame:
+    """Kaplan-Meier estimate of how long objects stay in each status, as known at the start of ``as_of``.
+
+    One row per status and length in whole days at which a stay ended. Unfinished stays
+    count as at risk up to their length so far.
+    """
+    now = F.lit(str(as_of)).cast("date").cast("timestamp_ntz")
+    over = F.coalesce(F.col("valid_to") <= now, F.lit(False))
+    length = F.extract(F.lit("DAY"), F.when(over, F.col("valid_to")).otherwise(now) - F.col("valid_from"))
+    stays = (
+        status_timeline(history, objects, codes)
+        .where(F.col("valid_from") < now)
+        .groupBy("status_code", "status_text", length.cast("long").alias("days"))
+        .agg(F.count(F.lit(1)).alias("stays"), F.count(F.when(over, 1)).alias("ended"))
+    )
+    of_code = Window.partitionBy("status_code", "status_text")
+    at_risk = F.sum("stays").over(of_code.orderBy(F.desc("days")))
+    left = F.product(1 - F.col("ended") / F.col("at_risk")).over(of_code.orderBy("days"))
+    return (
+        stays.withColumn("at_risk", at_risk)
+        .where("ended > 0")
+        .select("status_code", "status_text", "days", "at_risk", "ended", left.alias("surviving"))
+    )
+
+
 def _pages(children: DataFrame, row_id: str, fields: list[str], name: str, page_size: int) -> DataFrame:
     rows = numbered(children.where("object_id is not null"), "object_id", ["valid_from", row_id], "number")
     page = F.floor((F.col("number") - 1) / page_size) + 1
@@ -140,6 +209,14 @@ def open_periods_at_day_end_from_tables(spark: SparkSession, root: str) -> DataF
     return open_periods_at_day_end(*_tables(spark, root, "status_history", "objects", "status_codes"))
 
 
+def status_plan_timeline_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    return status_plan_timeline(*_tables(spark, root, "status_history", "objects", "status_codes", "plans"))
+
+
+def status_survival_from_tables(spark: SparkSession, root: str, as_of: DateLike) -> DataFrame:
+    return status_survival(*_tables(spark, root, "status_history", "objects", "status_codes"), as_of)
+
+
 def plan_coverage_gaps_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return plan_coverage_gaps(*_tables(spark, root, "objects", "plans"))
 

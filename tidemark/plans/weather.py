@@ -61,6 +61,39 @@ def observation_gaps(history: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def _median(values: Column) -> Column:
+    """The median of an array without NULLs; the mean of the two middle values for an even count."""
+    ordered, size = F.sort_array(values), F.size(values)
+    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+
+def suspect_observations(
+    history: DataFrame, window_days: int = 15, min_days: int = 10, factor: float = 5.0
+) -> DataFrame:
+    """Daily temperatures that lie far from those of the same station on the days around.
+
+    A value is suspect if it differs from the median of the other values within
+    ``window_days`` by more than ``factor`` times their median deviation from it. With
+    fewer than ``min_days`` other values it isn't judged.
+    """
+    values = history.select(
+        "station_id",
+        "obs_day",
+        F.inline(F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in ("temp_min_c", "temp_max_c")))),
+    ).where("value is not null")
+    days = F.unix_date("obs_day")
+    around = Window.partitionBy("station_id", "measure").orderBy(days).rangeBetween(-window_days, window_days)
+    near = F.filter(F.collect_list(F.struct("obs_day", "value")).over(around), lambda x: x["obs_day"] != F.col("obs_day"))
+    judged = (
+        values.withColumn("near", F.transform(near, lambda x: x["value"]))
+        .where(F.size("near") >= min_days)
+        .withColumn("median", _median(F.col("near")))
+        .withColumn("spread", _median(F.transform("near", lambda x: F.abs(x - F.col("median")))))
+    )
+    off = F.abs(F.col("value") - F.col("median")) - factor * F.col("spread")
+    return judged.where(off > 1e-9).select("station_id", "obs_day", "measure", "value", "median", "spread")
+
+
 def _typed(data: Column, path: str, kind: str, to: str) -> Column:
     """The value at ``path`` if it is of the JSON kind that the pattern names, else NULL."""
     value = F.try_variant_get(data, path, "variant")
@@ -106,6 +139,12 @@ def monthly_station_weather_from_tables(spark: SparkSession, root: str) -> DataF
     return monthly_station_weather(read_table(spark, root, "obs_history"))
 
 
+def suspect_observations_from_tables(
+    spark: SparkSession, root: str, window_days: int = 15, min_days: int = 10, factor: float = 5.0
+) -> DataFrame:
+    return suspect_observations(read_table(spark, root, "obs_history"), window_days, min_days, factor)
+
+
 def observation_gaps_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return observation_gaps(read_table(spark, root, "obs_history"), read_table(spark, root, "obs_staging"))
 
