@@ -14,7 +14,7 @@ from tidemark.sources.part_versions import PartVersions
 @pytest.fixture
 def table(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "kind string, n int")
-    made = PartVersions(spark, str(tmp_path / "t"), rows.schema, "kind")
+    made = PartVersions(spark, str(tmp_path / "t"), rows.schema, F.col("kind"))
     assert made.read().count() == 0 and made.note() == {}
     made.publish(rows, note={"loads": 1})
     return made
@@ -45,7 +45,7 @@ def test_expired_versions_leave_what_others_use(spark, table, tmp_path):
     under_way = tmp_path / "t" / "data" / "0-being-written"
     os.makedirs(under_way)
     kept = {v: bag(table.read(v).collect()) for v in table.versions()[-2:]}
-    other = PartVersions(spark, table.root, table.schema, "kind")
+    other = PartVersions(spark, table.root, table.schema, F.col("kind"))
     assert other.expire(2) == [] and len(other.unused(2)[0]) == 2  # not its own
     gone = [f"{table.root}/{f}" for f in table.unused(2)[1]]
     assert len(gone) == 2 and len(table.expire(2)) == 2 and not any(map(os.path.exists, gone))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests import brute_force as bf
 from tests.conftest import bag
 from tidemark.plans import observations, status
-from tidemark.sources.tables import read_table
+from tidemark.sources.part_versions import PartVersions
+from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import feed_stream, staging_stream, status_stream
 
 
@@ -27,10 +30,43 @@ def test_status_stream_restart_and_replay(spark, data_dir, tmp_path):
     got = status_stream.current_status_stream(spark, landing, objects, codes, f"{work}/state", f"{work}/cp")
     want = status.current_and_previous_status(objects, history, codes)
     assert bag(got.collect()) == bag(want.collect())
+    versions = status_stream.status_state(spark, codes, f"{work}/state").versions()
     replayed = status_stream.current_status_stream(
         spark, landing, objects, codes, f"{work}/state", f"{work}/cp-fresh"
     )
     assert bag(replayed.collect()) == bag(want.collect())
+    assert status_stream.status_state(spark, codes, f"{work}/state").versions() == versions
+
+
+def test_a_status_batch_rewrites_its_buckets_only(spark, tmp_path):
+    codes = spark.createDataFrame([(1, "active")], SCHEMAS["status_codes"])
+    state = status_stream.status_state(spark, codes, str(tmp_path / "state"))
+
+    def periods(*rows):
+        start = dt.datetime(2024, 1, 1)
+        data = [(i, obj, 1, start + dt.timedelta(days=i), None) for i, obj in rows]
+        return spark.createDataFrame(data, SCHEMAS["status_history"])
+
+    status_stream.apply_status_batch(periods(*((i, i) for i in range(1, 90))), codes, state)
+    status_stream.apply_status_batch(periods((100, 7), (1, 8)), codes, state)  # the second is older than what is known
+    before, after = (state.folders(v) for v in state.versions())
+    assert len(before) == status_stream.BUCKETS and sum(before[b] != after[b] for b in before) == 1
+    assert {r.object_id: r.current.status_id for r in state.read().collect()} == {i: i for i in range(1, 90)} | {7: 100}
+
+
+def test_a_new_run_day_touches_no_other(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    feed = read_table(spark, root, "feed_responses")
+    attempts, state = read_table(spark, root, "station_responses"), read_table(spark, root, "station_state")
+    days = sorted(r.run_day for r in feed.select("run_day").distinct().collect())[:3]
+    for day in days:
+        land(feed, landing, "feed_responses", F.col("run_day") == F.lit(day))
+        feed_stream.station_feed_stream(spark, landing, attempts, state, f"{work}/out", f"{work}/cp")
+    updates = PartVersions(spark, f"{work}/out/updates", SCHEMAS["station_state"], F.lit("unused"))
+    first, second, third = (updates.folders(v) for v in updates.versions())
+    assert {**first, **second} == second and {**second, **third} == third
+    assert set(third) == {str(day) for day in days}
 
 
 def test_feed_stream_applies_each_day_once(spark, data_dir, tmp_path):

@@ -107,7 +107,7 @@ def reload_days(history: DataFrame, staging: DataFrame, start_day: DateLike, end
 
 def history_versions(spark: SparkSession, out_root: str) -> PartVersions:
     """The versions of the observation history below ``out_root``, stored by day."""
-    return PartVersions(spark, f"{out_root}/obs_history", SCHEMAS["obs_history"], "obs_day")
+    return PartVersions(spark, f"{out_root}/obs_history", SCHEMAS["obs_history"], F.col("obs_day"))
 
 
 def opened_history(spark: SparkSession, root: str, out_root: str) -> PartVersions:

@@ -1,6 +1,6 @@
 """Versions of a table that share what they have in common.
 
-The rows are stored in parts, one folder for each value of a column (a day, say). A
+The rows are stored in parts, one folder for each value of an expression (a day, say). A
 version is a small manifest that names its folders, so a load writes only the parts that
 it touches; the others stay where they are, and both versions name them. A manifest
 appears under its name only when everything is in place: readers see a whole version or
@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +24,10 @@ NONE = "none"
 
 
 class PartVersions:
-    """The versions of one table below ``root``, in parts by ``column`` (of a type with a plain text form)."""
+    """The versions of one table below ``root``, in parts by ``part`` (of a type with a plain text form)."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, column: str):
-        self.spark, self.root, self.schema, self.column = spark, root.rstrip("/"), schema, column
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: Column):
+        self.spark, self.root, self.schema, self.part = spark, root.rstrip("/"), schema, part
         self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self._made: set[str] = set()
@@ -78,7 +78,7 @@ class PartVersions:
         parts = {part: list(folders) for part, folders in kept.items() if part not in gone}
 
         name = f"{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:8]}"
-        text = F.coalesce(F.col(self.column).cast("string"), F.lit(NONE))
+        text = F.coalesce(self.part.cast("string"), F.lit(NONE))
         shaped = rows.select(*self.schema.fieldNames(), text.alias(_PART))
         shaped.hint("rebalance", _PART).write.partitionBy(_PART).parquet(f"{self.root}/data/{name}")
         for folder in self._names(f"data/{name}"):
