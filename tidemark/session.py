@@ -79,3 +79,14 @@ def stored(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
     path = work_dir(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def keep_row_numbers(spark: SparkSession) -> None:
+    """Make monotonically_increasing_id number a stored table alike in all jobs of this session.
+
+    Files are split by the cores that are registered when a job starts, unless the session
+    sets the least number of partitions; executors may come and go between two jobs.
+    """
+    name = "spark.sql.files.minPartitionNum"
+    if not spark.conf.get(name, None):
+        spark.conf.set(name, str(spark.sparkContext.defaultParallelism))
