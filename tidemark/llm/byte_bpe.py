@@ -17,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -178,50 +179,69 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
         return file.read()
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encode(batches: Batches, rank_file: Broadcast[bytes]) -> Batches:
+    """The column ``ids`` holds texts and gets their token ids."""
+    bpe = encoder(rank_file.value)
+    for batch in batches:
+        place = batch.schema.get_field_index("ids")
+        ids, counts = bpe.encode(batch.column(place))
+        ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+        yield batch.set_column(place, "ids", pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
+
+
+def _decode(batches: Batches, rank_file: Broadcast[bytes]) -> Batches:
+    bpe = encoder(rank_file.value)
+    for batch in batches:
+        lists = batch.column("ids")
+        data, lengths = bpe.decode(lists.flatten().to_numpy())
+        ids = lists.value_lengths().fill_null(0).to_numpy()
+        sums = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(ids)])]
+        buffers = [None, pa.py_buffer(sums.astype(np.int32)), pa.py_buffer(data)]
+        decoded = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
+        yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
+
+
+def _texts_as_ids(docs: DataFrame, text: str) -> tuple[DataFrame, T.StructType]:
+    """The texts under the name ``ids``, and the schema with the ids in their place."""
+    kept = docs.drop("ids").withColumnRenamed(text, "ids") if text != "ids" else docs
+    ids = T.StructField("ids", T.ArrayType(T.IntegerType()))
+    return kept, T.StructType([ids if f.name == "ids" else f for f in kept.schema])
+
+
 def encode(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
     """Add ``ids`` (array<int>), the token ids of the whole text; a null or empty text has none.
 
     The text column goes; a column ``ids`` that was there before is replaced.
     """
-    kept = docs.drop("ids").withColumnRenamed(text, "ids") if text != "ids" else docs
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)  # a fixed vocabulary, under 1 MB
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(shared.value)
-        for batch in batches:
-            place = batch.schema.get_field_index("ids")
-            ids, counts = bpe.encode(batch.column(place))
-            ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-            yield batch.set_column(place, "ids", pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))))
-
-    ids = T.StructField("ids", T.ArrayType(T.IntegerType()))
-    return kept.mapInArrow(run, T.StructType([ids if f.name == "ids" else f for f in kept.schema]))
+    kept, schema = _texts_as_ids(docs, text)
+    return kept.mapInArrow(lambda batches: _encode(batches, shared), schema)
 
 
 def decode(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """Add ``decoded`` (binary), the bytes that ``ids`` stand for; no ids or null: empty."""
     encoded = encoded.drop("decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(rank_file)
+    schema = T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())])
+    return encoded.mapInArrow(lambda batches: _decode(batches, shared), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = encoder(shared.value)
-        for batch in batches:
-            lists = batch.column("ids")
-            data, lengths = bpe.decode(lists.flatten().to_numpy())
-            ids = lists.value_lengths().fill_null(0).to_numpy()
-            sums = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(ids)])]
-            buffers = [None, pa.py_buffer(sums.astype(np.int32)), pa.py_buffer(data)]
-            decoded = pa.Array.from_buffers(pa.binary(), len(batch), buffers)
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(run, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
+def encode_and_decode(docs: DataFrame, rank_file: bytes, text: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, with one worker and vocabulary for both."""
+    shared = docs.sparkSession.sparkContext.broadcast(rank_file)
+    kept, schema = _texts_as_ids(docs.drop("decoded"), text)
+    both = T.StructType([*schema, T.StructField("decoded", T.BinaryType())])
+    return kept.mapInArrow(lambda batches: _decode(_encode(batches, shared), shared), both)
 
 
 def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of what they decode to."""
     rank_file = read_rank_file(tokenizer_dir)
     docs = spark.read.parquet(table_path(root, "documents")).select("doc_id", "text")
-    return decode(encode(docs, rank_file), rank_file).select(
+    return encode_and_decode(docs, rank_file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),

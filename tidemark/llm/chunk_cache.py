@@ -15,7 +15,9 @@ import pyarrow as pa
 
 from tidemark.llm.hashing import SpanHashes, groups_by_size, ranges, text_buffer
 
-MAX_CHUNKS = 3_000_000
+# Chunks and ids that a worker remembers, which take up to about 100 MB.
+MAX_CHUNKS = 1_000_000
+MAX_IDS = 8_000_000
 # Bytes looked at together, so that a batch with very long texts needs little memory.
 GROUP_BYTES = 1 << 20
 
@@ -114,7 +116,7 @@ class ChunkCache:
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
         ends = np.append(starts[1:], len(data))
         hashes = np.maximum(SpanHashes(data).of(starts, ends), np.uint64(1))
-        if self._size > MAX_CHUNKS:
+        if self._size > MAX_CHUNKS or self._used > MAX_IDS:
             self._clear()
         entries = self._find(hashes)
         missing = np.flatnonzero(entries < 0)

@@ -1,9 +1,9 @@
 """Hashes of many stretches of bytes at once.
 
-A stretch's hash is a polynomial over its bytes modulo 2^64, taken from running
-sums, so any number of stretches of one buffer cost little more than one pass.
-Equal stretches get equal hashes; for different ones that is as unlikely as for
-random 64-bit numbers.
+A stretch's hash joins two polynomials over its bytes modulo primes of 31 bits, taken from
+running sums, so any number of stretches of one buffer cost little more than one pass.
+Equal stretches get equal hashes. Two different ones of n bytes agree for at most n of the
+2^31 bases of each polynomial, whatever is in them.
 """
 
 from __future__ import annotations
@@ -11,9 +11,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-BASE = 0x9E3779B97F4A7C15
-_VALUES = np.random.default_rng(20240607).integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+# Each polynomial's prime and base.
+POLYNOMIALS = ((2**31 - 1, 1_297_334_161), (2**31 - 19, 1_860_174_203))
+# Sums of so many products can't overflow 64 bits.
+SAFE_BYTES = 1 << 23
+_powers: dict[tuple[int, int], np.ndarray] = {}
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -25,26 +27,35 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """BASE^i and BASE^-i for i < n; kept, and made anew only for longer buffers."""
-    if len(_powers[0]) < n:
-        for i, base in enumerate((BASE, pow(BASE, -1, 2**64))):
-            steps = np.full(n, base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps)
-    return _powers[0][:n], _powers[1][:n]
+def powers(base: int, prime: int, n: int) -> np.ndarray:
+    """base^i for i < n; kept, and made longer when need be."""
+    known = _powers.get((base, prime), np.ones(1, np.uint64))
+    while len(known) < n:
+        step = np.uint64(pow(base, len(known), prime))
+        known = np.concatenate([known, known * step % np.uint64(prime)])
+    _powers[base, prime] = known
+    return known[:n]
 
 
 class SpanHashes:
     """Hashes of stretches of one buffer."""
 
     def __init__(self, data: np.ndarray):
-        up, self._down = powers(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * up[:-1], out=self._sums[1:])
+        self._sums = []
+        values = data.astype(np.uint64) + np.uint64(1)
+        for prime, base in POLYNOMIALS:
+            terms = values * powers(base, prime, len(data))
+            if len(data) > SAFE_BYTES:
+                terms %= np.uint64(prime)
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(terms, out=sums[1:])
+            self._sums.append((prime, sums, powers(pow(base, -1, prime), prime, len(data) + 1)))
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+        total = np.zeros(len(starts), np.uint64)
+        for prime, sums, down in self._sums:
+            total = total << np.uint64(31) | (sums[ends] - sums[starts]) % np.uint64(prime) * down[starts] % np.uint64(prime)
+        return mix(total)
 
 
 def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

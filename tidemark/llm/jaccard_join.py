@@ -27,6 +27,7 @@ from tidemark.llm.components import connected_components, stored
 from tidemark.llm.hashing import mix, ranges
 from tidemark.llm.parcels import Arrays, Parcels, part_count
 from tidemark.llm.shingles import shingle_sets
+from tidemark.session import keep_row_numbers
 from tidemark.sources.tables import table_path
 
 WORDS = 5
@@ -211,6 +212,7 @@ def near_duplicates(
     own, also where a doc_id repeats or is null. ``row_id`` numbers the rows of ``docs``
     as monotonically_increasing_id does; ``docs`` is to be a stored table.
     """
+    keep_row_numbers(spark)
     sets = stored(spark, shared_shingles(docs, words, percent), "shingles")
     able = sets.where(F.size("prefix") > 0)
     # Documents with one and the same set are one from here on.

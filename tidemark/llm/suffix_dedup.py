@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import stored
 from tidemark.llm.hashing import SpanHashes, groups_by_size, mix, ranges, text_buffer
 from tidemark.llm.parcels import Parcels, part_count
+from tidemark.session import keep_row_numbers
 from tidemark.sources.tables import table_path
 
 LENGTH = 100
@@ -206,6 +207,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     repeat a doc_id come in the table's order, rows without one last. A null text is
     empty. ``docs`` is to be a stored table.
     """
+    keep_row_numbers(spark)
     parts = part_count(docs)
     found = stored(spark, find_blocks(docs), "blocks")
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long"), "text")

@@ -1,8 +1,8 @@
 """Replacing personal data by surrogates.
 
 E-mail addresses, phone and card numbers, network addresses and names after a title
-are detected in whole texts, and so are all other mentions of such a name in its text. Each distinct one gets one surrogate, derived from a
-secret key, so mentions of one person still belong together and those of two stay
+are detected in whole texts, and so are all other mentions of such a name in its text.
+Each distinct one gets one surrogate, derived from a secret key, so mentions of one person still belong together and those of two stay
 apart. A surrogate keeps type, layout, script and case of what it replaces. Titles
 stay, and with them the gender. Surrogates that would equal another
 one, or something real in the corpus, are drawn again, after a few attempts from
@@ -17,16 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import stored
+from tidemark.session import keep_row_numbers
 from tidemark.sources.tables import table_path
 
 TITLES = "Mr|Mrs|Ms|Herrn?|Frau|Monsieur|Madame|Señor|Señora"
 NAME = rf"(?!(?:{TITLES})(?!\p{{L}}))\p{{Lu}}(?:['’]\p{{Lu}})?\p{{L}}+"
 # Initials and particles may stand before each word of a name.
-NAME_PART = rf"(?:\p{{Lu}}\. ?|(?:van|von|der|den|de|del|la|le|du|di|da) )*{NAME}"
-TITLED = rf"(?<!\p{{L}})(?:{TITLES})\.? ({NAME_PART}(?:[ -]{NAME_PART})*)"
+# Repeated groups are possessive here and below: others need a call for each repetition, too many in a long text.
+NAME_PART = rf"(?:\p{{Lu}}\. ?|(?:van|von|der|den|de|del|la|le|du|di|da) )*+{NAME}"
+TITLED = rf"(?<!\p{{L}})(?:{TITLES})\.? ({NAME_PART}(?:[ -]{NAME_PART})*+)"
 ENTITY = "|".join(
     [
-        r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+        # An address starts only where a run of its characters does, so that no run is searched again and again.
+        r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++",
         # Phone numbers: with a country code, of three, three and four digits, and with a leading zero.
         r"\+?\d{1,3}[ .-]?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}",
         r"\+(?=\d(?:[ ()./-]{0,2}\d){7})\d{1,3}[ ./-]?(?:\(\d{1,5}\)[ ./-]?)?(?:\d{1,4}[ ./-]){0,4}\d{2,12}(?!\d)",
@@ -127,6 +130,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
 
     A null text stays null. ``docs`` is to be a stored table.
     """
+    keep_row_numbers(spark)
     found = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", entity_pattern(F.col("text")), F.lit(0)))
     rows = docs.select(F.monotonically_increasing_id().alias("row_id"), "text")
     mentions = stored(spark, rows.select("row_id", F.posexplode(found).alias("place", "entity")), "mentions")
