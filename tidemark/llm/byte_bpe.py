@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.chunk_cache import ChunkCache
-from tidemark.llm.hashing import ranges
+from tidemark.llm.hashing import groups_by_size, ranges, text_buffer
 from tidemark.sources.tables import table_path
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +31,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Leaves of the trees that are worked on together; their arrays stay in the processor's cache.
 MAX_LEAVES = 1 << 16
 MAX_PIECES = 300_000
+BATCH_BYTES = 1 << 21
 
 
 class BytePairEncoder:
@@ -182,10 +183,18 @@ def read_rank_file(folder: str | None = None, name: str = RANK_FILE) -> bytes:
 Batches = Iterator[pa.RecordBatch]
 
 
+def _small(batches: Batches, text: str) -> Batches:
+    """The same rows in batches of about ``BATCH_BYTES`` of text, as ids and offsets take many times its memory."""
+    for batch in batches:
+        _, offsets = text_buffer(batch.column(text))
+        for start, end in groups_by_size(offsets, BATCH_BYTES):
+            yield batch.slice(start, end - start)
+
+
 def _encode(batches: Batches, rank_file: Broadcast[bytes]) -> Batches:
     """The column ``ids`` holds texts and gets their token ids."""
     bpe = encoder(rank_file.value)
-    for batch in batches:
+    for batch in _small(batches, "ids"):
         place = batch.schema.get_field_index("ids")
         ids, counts = bpe.encode(batch.column(place))
         ends = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
