@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tidemark.functions.json_records import canonical_json
@@ -49,13 +50,14 @@ def test_an_invalid_answer_is_tried_again(spark):
     # A made-up endpoint for the test: the first answer has an unusable date.
     def fetch(run_day, station_id, attempt):
         updated = '"n/a"' if attempt == 1 else "null"
-        return 200, f'{{"station_id": {station_id}, "data": 1, "last_updated": {updated}}}'
+        task = TaskContext.get().partitionId()
+        return 200, f'{{"station_id": {station_id}, "data": {task}, "last_updated": {updated}}}'
 
     keys = spark.range(1, 40).select(F.lit(DAY).alias("run_day"), F.col("id").alias("station_id"))
     attempts = fetch_attempts(keys, fetch, backoff_seconds=0, sleep=lambda s: None)
-    assert attempts.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    attempts = attempts.withColumn("response_id", F.monotonically_increasing_id()).checkpoint()
-    assert {(r.ok, r.attempts) for r in fetch_outcomes(keys, attempts).collect()} == {(True, 2)}
+    outcomes = fetch_outcomes(keys, attempts).collect()
+    assert {(r.ok, r.attempts) for r in outcomes} == {(True, 2)}
+    assert len({r.data for r in outcomes}) == spark.sparkContext.defaultParallelism  # all cores make calls
 
 
 @pytest.mark.parametrize(

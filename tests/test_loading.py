@@ -151,6 +151,35 @@ def test_live_fetch_retries_and_reports_failures(spark):
     assert (outcomes[3].ok, outcomes[3].record_station_id, outcomes[3].data) == (True, 30, None)
 
 
+def test_a_fetch_goes_on_after_a_lost_task(spark, tmp_path):
+    calls, journal = tmp_path / "calls", str(tmp_path / "journal")
+    keys = spark.createDataFrame([(dt.date(2024, 4, 1), i) for i in range(40)], "run_day date, station_id bigint")
+
+    # A made-up endpoint for the test: every third station needs two tries, and the first call for station 7 ends its task.
+    def fake_fetch(run_day, station_id, attempt):
+        with open(calls, "a") as file:
+            file.write(f"{station_id} {attempt}\n")
+        if station_id == 7 and calls.read_text().splitlines().count("7 1") == 1:
+            raise SystemExit("lost")
+        if station_id % 3 == 0 and attempt == 1:
+            return 503, None
+        return 200, f'{{"station_id": {station_id}, "data": null, "last_updated": null}}'
+
+    def run():
+        return fetch_attempts(keys, fake_fetch, backoff_seconds=0, journal=journal, group_keys=5, parallelism=1).collect()
+
+    with pytest.raises(Exception):
+        run()
+    recorded = {(r.requested_station_id, r.attempt) for r in spark.read.parquet(journal).collect()}
+    before = len(calls.read_text().splitlines())
+    got = {(r.requested_station_id, r.attempt) for r in run()}
+    later = {tuple(map(int, line.split())) for line in calls.read_text().splitlines()[before:]}
+    assert recorded and not recorded & later
+    assert got == {(i, 1) for i in range(40)} | {(i, 2) for i in range(0, 40, 3)} == recorded | later
+    assert {(r.requested_station_id, r.attempt) for r in run()} == got
+    assert len(calls.read_text().splitlines()) == before + len(later)
+
+
 def test_missing_keys_is_a_distinct_null_safe_difference(spark):
     from tidemark.operators.setops import missing_keys
 
@@ -220,7 +249,7 @@ def test_live_gap_fill_records_attempts_before_use(spark, tmp_path):
     assert bag(got.collect(), [1]) == bag(
         [(1, '{"t": 1}', D(2024, 4, 1, 1)), (2, '{"t": 2}', D(2024, 4, 1, 3))], [1]
     )
-    attempts = versioned.read_latest(spark, str(tmp_path / "attempts"), SCHEMAS["station_responses"])
+    attempts = spark.read.schema(SCHEMAS["station_responses"]).parquet(str(tmp_path / "attempts"))
     assert sorted((r.requested_station_id, r.attempt, r.http_status) for r in attempts.collect()) == [
         (2, 1, 500), (2, 2, 200)
     ]

@@ -183,10 +183,9 @@ def station_gap_fill_run_live(
 ) -> DataFrame:
     """The daily load against a live per-station endpoint.
 
-    The missing stations are fetched once with ``fetch_attempts`` and every
-    attempt is published to ``out_root/attempts`` before anything reads it,
-    so a recomputed partition never calls the endpoint again. The rest is
-    ``station_gap_fill_run`` over those recorded attempts.
+    The missing stations are fetched with ``fetch_attempts``, which records every attempt
+    in ``out_root/attempts``: a load that has failed may start again without repeating a
+    recorded call. The rest is ``station_gap_fill_run`` over those attempts.
     """
     days = [str(d) for d in run_days]
     day_feed = feed.where(F.col("run_day").isin(days))
@@ -195,11 +194,14 @@ def station_gap_fill_run_live(
         feedp.parse_roster(None, parsed), feedp.parse_bulk_records(None, parsed)
     )
     attempts = fetch_attempts(
-        missing, fetch, max_attempts, backoff_seconds=backoff_seconds, parallelism=parallelism
-    ).withColumn("response_id", F.xxhash64("run_day", "requested_station_id", "attempt"))
-    recorded = versioned.publish(attempts, f"{out_root}/attempts")
-    stored = spark.read.schema(SCHEMAS["station_responses"]).parquet(recorded)
-    return station_gap_fill_run(spark, feed, stored, state, run_days, out_root, max_attempts)
+        missing,
+        fetch,
+        max_attempts,
+        backoff_seconds=backoff_seconds,
+        parallelism=parallelism,
+        journal=f"{out_root}/attempts",
+    )
+    return station_gap_fill_run(spark, feed, attempts, state, run_days, out_root, max_attempts)
 
 
 def upsert_bulk_records(state: DataFrame, bulk: DataFrame) -> DataFrame:

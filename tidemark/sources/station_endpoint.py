@@ -18,10 +18,12 @@ import json
 import re
 import time
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.json_records import (
     TIMESTAMP_TEXT,
@@ -30,6 +32,7 @@ from tidemark.functions.json_records import (
     record_fields,
     record_from_fields,
 )
+from tidemark.session import stored, work_dir
 from tidemark.sources.tables import SCHEMAS
 
 # One initial try plus five retries.
@@ -39,6 +42,11 @@ NO_RESPONSE = "no_response"
 INVALID_RECORD = "invalid_record"
 HTTP_ERROR = "http_error"
 
+# Keys of which the attempts are recorded together.
+GROUP_KEYS = 10_000
+JOURNAL = T.StructType([*SCHEMAS["station_responses"], T.StructField("is_record", T.BooleanType())])
+
+
 def fetch_outcomes(
     missing: DataFrame, attempts: DataFrame, max_attempts: int = DEFAULT_MAX_ATTEMPTS
 ) -> DataFrame:
@@ -119,6 +127,19 @@ def is_record(body: str | None) -> bool:
     return True
 
 
+def _call_once(batches: Iterator[pd.DataFrame], fetch: Fetch, attempt: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = []
+        for run_day, station_id in zip(batch["run_day"], batch["station_id"], strict=True):
+            try:
+                status, body = fetch(run_day, int(station_id), attempt)
+            except Exception as exc:  # a failed request is a failed attempt
+                status, body = 0, str(exc)
+            now = _dt.datetime.now(_dt.UTC).replace(tzinfo=None)
+            out.append((None, run_day, int(station_id), attempt, now, int(status), body, status == 200 and is_record(body)))
+        yield pd.DataFrame(out, columns=JOURNAL.fieldNames())
+
+
 def fetch_attempts(
     keys: DataFrame,
     fetch: Fetch,
@@ -127,45 +148,48 @@ def fetch_attempts(
     max_backoff_seconds: float = 60.0,
     parallelism: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
+    journal: str | None = None,
+    group_keys: int = GROUP_KEYS,
 ) -> DataFrame:
     """Call a live endpoint for each (run_day, station_id) key, with retries.
 
-    ``fetch(run_day, station_id, attempt)`` returns ``(http_status, body)``
-    and may raise, which counts as a failed attempt (status 0). Keys are
-    spread over ``parallelism`` partitions (default: one per core of the
-    cluster), which bounds concurrent requests;
-    each key is retried with exponential backoff until a 200 answer holding
-    a record, at most ``max_attempts`` times. Returns every attempt made, in
-    the shape of recorded answers. Write the result out before using it
-    twice: a recomputed partition would call the endpoint again.
+    ``fetch(run_day, station_id, attempt)`` returns ``(http_status, body)`` and may
+    raise, which counts as a failed attempt (status 0). All keys are tried once, then
+    those without a record again after a pause that doubles each time, at most
+    ``max_attempts`` times. ``parallelism`` bounds the requests made at once (default: one
+    per core of the cluster).
+
+    Every attempt is written to the folder ``journal`` before its key is tried again, after
+    groups of ``group_keys`` keys. A load that starts again with the same journal makes no
+    recorded attempt twice; a lost task costs the calls of its group at most. Returns the
+    recorded attempts of the keys, in the shape of recorded answers.
     """
-    schema = SCHEMAS["station_responses"]
-    distinct_keys = keys.select("run_day", "station_id").distinct()
-    parallelism = parallelism or keys.sparkSession.sparkContext.defaultParallelism
-    distinct_keys = distinct_keys.repartition(parallelism, "run_day", "station_id")
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for run_day, station_id in zip(batch["run_day"], batch["station_id"]):
-                out = []
-                delay = backoff_seconds
-                for attempt in range(1, max_attempts + 1):
-                    try:
-                        status, body = fetch(run_day, int(station_id), attempt)
-                    except Exception as exc:  # a failed request is a failed attempt
-                        status, body = 0, str(exc)
-                    out.append(
-                        (None, run_day, int(station_id), attempt,
-                         _dt.datetime.now(_dt.UTC).replace(tzinfo=None), int(status), body)
-                    )
-                    if status == 200 and is_record(body):
-                        break
-                    if attempt < max_attempts:
-                        sleep(delay)
-                        delay = min(delay * 2, max_backoff_seconds)
-                yield pd.DataFrame(out, columns=schema.fieldNames())
-
-    return distinct_keys.mapInPandas(call, schema)
+    spark = keys.sparkSession
+    journal = journal or work_dir(spark, "attempts")
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
+    names = ["run_day", "station_id"]
+    asked = stored(spark, keys.select(*names).distinct(), "fetch_keys")
+    groups = -(-asked.count() // group_keys) or 1
+    spark.createDataFrame([], JOURNAL).write.mode("append").parquet(journal)
+
+    def recorded() -> DataFrame:
+        return spark.read.schema(JOURNAL).parquet(journal).withColumn("station_id", F.col("requested_station_id"))
+
+    pause = 0.0
+    for attempt in range(1, max_attempts + 1):
+        done = recorded().where(F.col("is_record") | (F.col("attempt") >= attempt)).select(*names)
+        open_keys = asked.join(done, names, "left_anti")
+        if open_keys.isEmpty():
+            continue
+        if pause:
+            sleep(pause)
+        for group in range(groups):
+            own = open_keys.where(F.pmod(F.xxhash64(*names), F.lit(groups)) == group).repartition(parallelism, *names)
+            answers = own.mapInPandas(partial(_call_once, fetch=fetch, attempt=attempt), JOURNAL)
+            number = F.xxhash64("run_day", "requested_station_id", "attempt")
+            answers.withColumn("response_id", number).write.mode("append").parquet(journal)
+        pause = min(2 * pause or backoff_seconds, max_backoff_seconds)
+    return recorded().join(asked, names, "left_semi").select(*SCHEMAS["station_responses"].fieldNames())
 
 
 def station_url(template: str, run_day: _dt.date, station_id: int) -> str:
