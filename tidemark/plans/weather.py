@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,10 +63,19 @@ def observation_gaps(history: DataFrame, staging: DataFrame) -> DataFrame:
     )
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _median(values: Column) -> Column:
     """The median of an array without NULLs; the mean of the two middle values for an even count."""
-    ordered, size = F.sort_array(values), F.size(values)
-    return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
+
+    return _with(F.sort_array(values), middle)
 
 
 def suspect_observations(
@@ -84,14 +95,16 @@ def suspect_observations(
     days = F.unix_date("obs_day")
     around = Window.partitionBy("station_id", "measure").orderBy(days).rangeBetween(-window_days, window_days)
     near = F.filter(F.collect_list(F.struct("obs_day", "value")).over(around), lambda x: x["obs_day"] != F.col("obs_day"))
-    judged = (
-        values.withColumn("near", F.transform(near, lambda x: x["value"]))
-        .where(F.size("near") >= min_days)
-        .withColumn("median", _median(F.col("near")))
-        .withColumn("spread", _median(F.transform("near", lambda x: F.abs(x - F.col("median")))))
-    )
-    off = F.abs(F.col("value") - F.col("median")) - factor * F.col("spread")
-    return judged.where(off > 1e-9).select("station_id", "obs_day", "measure", "value", "median", "spread")
+
+    def deviation(near: Column) -> Column:
+        def measured(median: Column) -> Column:
+            return F.struct(median.alias("median"), _median(F.transform(near, lambda x: F.abs(x - median))).alias("spread"))
+
+        return F.when(F.size(near) >= min_days, _with(_median(near), measured))
+
+    judged = values.withColumn("usual", _with(F.transform(near, lambda x: x["value"]), deviation))
+    off = F.abs(F.col("value") - F.col("usual.median")) - factor * F.col("usual.spread")
+    return judged.where(off > 1e-9).select("station_id", "obs_day", "measure", "value", "usual.median", "usual.spread")
 
 
 def _typed(data: Column, path: str, kind: str, to: str) -> Column:
