@@ -37,8 +37,8 @@ HALF = (1 << 9) - 1
 LONG_WORD, LONG_WORDS = 6, 12
 # For every so many words that vote, one more share of them, chosen by hash, is left out.
 VOTERS = 16_384
-# Lines of more words are compared by stretches of words instead of single ones.
-LONG_LINE = 10_000
+# Letters in a piece of a text, for a quick upper bound of its edits.
+PIECE = 1_000
 
 
 def line_words(docs: DataFrame) -> DataFrame:
@@ -125,15 +125,27 @@ def _block_keys() -> Column:
     return F.array_compact(F.array(*keys))
 
 
-def _edit_similar(a: Column, b: Column) -> Column:
-    """Whether enough of the letters agree, in order."""
-    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * (100 - MIN_PERCENT) / 100)
-    return F.call_function("levenshtein", a, b, allowed.cast("int")) >= 0
+def _edits_by_piece(a: Column, b: Column) -> Column:
+    """The edits that turn each piece of a into the piece of b at the same place: never fewer than a needs as a whole."""
+    pieces = F.ceil(F.greatest(F.length(a), F.length(b)) / PIECE)
 
+    def piece(text: Column, i: Column) -> Column:
+        start, end = (F.floor(F.length(text) * k / pieces).cast("int") for k in (i, i + 1))
+        return F.substring(text, start + 1, end - start)
+
+    return F.aggregate(
+        F.sequence(F.lit(0).cast("long"), pieces - 1), F.lit(0), lambda n, i: n + F.call_function("levenshtein", piece(a, i), piece(b, i))
+    )
 
-def _stretches(letters: Column) -> Column:
-    """One letter for each stretch of words; a stretch ends after a word with the letter ``!``, about every 90th."""
-    return F.array_join(F.transform(F.split(letters, "(?<=!)"), _letter), "")
+
+def _edit_similar(a: Column, b: Column) -> Column:
+    """Whether enough of the letters agree, in order."""
+    longer = F.greatest(F.length(a), F.length(b))
+    allowed = F.floor(longer * (100 - MIN_PERCENT) / 100).cast("int")
+    # The time for a whole text grows with the square of its length. Where the pieces need few enough
+    # edits, so does the whole, which saves this time for most similar lines and changes no result.
+    surely = (longer > PIECE) & (_edits_by_piece(a, b) <= allowed)
+    return surely | (F.call_function("levenshtein", a, b, allowed) >= 0)
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -141,9 +153,7 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     candidates = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     left, right = (lines.select(*(F.col(c).alias(f"{c}_{x}") for c in ("line_hash", "letters"))) for x in "ab")
     met = candidates.join(left, F.col("a") == F.col("line_hash_a")).join(right, F.col("b") == F.col("line_hash_b"))
-    a, b = F.col("letters_a"), F.col("letters_b")
-    long = F.greatest(F.length(a), F.length(b)) > LONG_LINE
-    return met.where(F.when(long, _edit_similar(_stretches(a), _stretches(b))).otherwise(_edit_similar(a, b))).select("a", "b")
+    return met.where(_edit_similar(F.col("letters_a"), F.col("letters_b"))).select("a", "b")
 
 
 def similar_lines(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> DataFrame:
