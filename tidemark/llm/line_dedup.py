@@ -27,16 +27,12 @@ LEAST_WORDS = 5
 BLOCKS = 5
 # Words that two blocks must hold to be a key, and those that three must hold otherwise.
 PAIR_WORDS, TRIPLE_WORDS = 4, 3
-# A block's 18 counters lie in 3 sums, each with 6 lanes of 10 bits; the numbers of words of
-# all blocks lie in one, with lanes of 12 bits. Where a counter runs over into the next lane,
-# it does so in the same way for equal words, so that equal blocks still agree.
-SUMS = 3
-LANES = sum(1 << (10 * lane) for lane in range(6))
-HALF = (1 << 9) - 1
+# A block's 18 bits are counted in 9 sums, two lanes of 30 bits in each. No array is long enough to fill a lane.
+STARTS = (0, 1, 2, 10, 11, 12, 20, 21, 22)
+LANES = 1 | 1 << 30
+HALF = (1 << 29) - 1
 # A line with so many different long words is told by these alone.
 LONG_WORD, LONG_WORDS = 6, 12
-# For every so many words that vote, one more share of them, chosen by hash, is left out.
-VOTERS = 16_384
 # Letters in a piece of a text, for a quick upper bound of its edits.
 PIECE = 1_000
 
@@ -58,55 +54,52 @@ def _letter(value: Column) -> Column:
 
 
 def described(lines: DataFrame) -> DataFrame:
-    """Of every line, instead of its words: a hash of them, and a text with one letter for each."""
+    """The lines with a hash of their words, and a text with one letter for each word."""
     letters = F.array_join(F.transform("words", _letter), "")
-    return lines.select("row_id", "doc_id", "line", F.xxhash64("words").alias("line_hash"), letters.alias("letters"))
+    return lines.withColumns({"line_hash": F.xxhash64("words"), "letters": letters})
+
+
+def _votes(hashes: Column) -> Column:
+    """How many of an array's hashes have each bit set, in lanes."""
+    none = F.struct(*[F.lit(0).cast("long").alias(f"s{i}") for i in STARTS])
+    return F.aggregate(hashes, none, lambda sums, h: F.struct(*[
+        (sums[f"s{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in STARTS
+    ]))
+
+
+def _majority(votes: str, held: Column) -> Column:
+    """The SimHash: the bits that more than half of the words have set."""
+    # Adding what is missing to half of the words carries into a lane's top bit where more have the bit set.
+    missing = (F.lit(HALF) - F.shiftright(held, 1)).cast("long") * F.lit(LANES)
+    simhash = F.lit(0).cast("long")
+    for i in STARTS:
+        more = F.shiftrightunsigned(F.col(f"{votes}.s{i}") + missing, 29).bitwiseAND(F.lit(LANES))
+        simhash = simhash.bitwiseOR(F.shiftleft(more, i))
+    return simhash
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
-    """(line_hash, b0, n0, b1, n1, ...): SimHash and number of words of each block, for every distinct line.
+    """The lines with, instead of their words, line_hash and b0, n0, b1, n1, ...: SimHash and number of words of each block.
 
-    Lines of fewer than ``LEAST_WORDS`` words are left out.
+    The blocks of lines with fewer than ``LEAST_WORDS`` words are null.
     """
-    keys = ["row_id", "line", "line_hash"]
 
     def hashes(words: Column) -> Column:
         return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
-    enough = F.size("words") >= LEAST_WORDS
-    voters = (
-        lines.select("row_id", "line", F.xxhash64("words").alias("line_hash"), "words")
-        .withColumn("long", hashes(F.filter("words", lambda w: F.char_length(w) >= LONG_WORD)))
-        .select(*keys, F.when(F.size("long") >= LONG_WORDS, F.col("long")).when(enough, hashes(F.col("words"))).alias("voters"))
+    def block(b: int) -> Column:
+        return F.filter("voters", lambda h: F.pmod(F.shiftrightunsigned(h, 52), F.lit(BLOCKS)) == b)
+
+    kept = [c for c in lines.columns if c not in ("words", "line_hash")] + ["line_hash"]
+    long = hashes(F.filter("words", lambda w: F.char_length(w) >= LONG_WORD))
+    voters = F.when(F.size("long") >= LONG_WORDS, F.col("long")).when(F.size("words") >= LEAST_WORDS, hashes(F.col("words")))
+    dealt = (
+        lines.withColumns({"line_hash": F.xxhash64("words"), "long": long})
+        .select(*kept, voters.alias("voters"))
+        .select(*kept, *[block(b).alias(f"w{b}") for b in range(BLOCKS)])
+        .select(*kept, *[c for b in range(BLOCKS) for c in (_votes(F.col(f"w{b}")).alias(f"v{b}"), F.size(f"w{b}").alias(f"n{b}"))])
     )
-    shares = 1 + F.floor(F.size("voters") / VOTERS)
-    fewer = F.filter("voters", lambda h: F.shiftrightunsigned(h, 1) % shares == 0)
-    voters = voters.select(*keys, F.when(F.size("voters") < VOTERS, F.col("voters")).otherwise(fewer).alias("voters"))
-    # The outer form keeps Spark from working out all voters once more, to leave out lines without any.
-    words = voters.select(*keys, F.explode_outer("voters").alias("h")).where("h is not null")
-    words = words.withColumn("block", F.pmod(F.shiftrightunsigned("h", 52), F.lit(BLOCKS)))
-    votes = [F.sum(F.expr("shiftleft(1L, cast(12 * block as int))")).alias("sizes")]
-    for b in range(BLOCKS):
-        own = F.when(F.col("block") == b, F.col("h")).otherwise(F.lit(0))
-        votes += [F.sum(F.shiftrightunsigned(own, i).bitwiseAND(F.lit(LANES))).alias(f"s{b}_{i}") for i in range(SUMS)]
-
-    def held(b: int) -> Column:
-        return F.shiftrightunsigned("sizes", 12 * b).bitwiseAND(F.lit(4095))
-
-    def majority(b: int) -> Column:
-        # Adding what is missing to half of the words carries into a lane's top bit where more have the bit set.
-        missing = F.lit(HALF) - F.least(F.shiftright(held(b), 1), F.lit(HALF))
-        simhash = F.lit(0).cast("long")
-        for i in range(SUMS):
-            count = F.col(f"s{b}_{i}").bitwiseAND(F.lit((1 << 60) - 1))
-            more = F.shiftrightunsigned(count + missing * F.lit(LANES), 9).bitwiseAND(F.lit(LANES))
-            simhash = simhash.bitwiseOR(F.shiftleft(more, i))
-        return simhash
-
-    counted = words.groupBy(*keys).agg(*votes)
-    blocks = [c for b in range(BLOCKS) for c in (majority(b).alias(f"b{b}"), held(b).alias(f"n{b}"))]
-    found = counted.select("line_hash", *blocks)
-    return found.groupBy("line_hash").agg(*[F.min(c).alias(c) for c in found.columns[1:]])
+    return dealt.select(*kept, *[c for b in range(BLOCKS) for c in (_majority(f"v{b}", F.col(f"n{b}")).alias(f"b{b}"), f"n{b}")])
 
 
 def _block_keys() -> Column:
@@ -185,17 +178,17 @@ def similar_lines(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> D
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """(row_id, line) of every line that repeats an earlier one; rows are numbered as monotonically_increasing_id does."""
     keep_row_numbers(spark)
-    words = line_words(docs)
-    lines = stored(spark, described(words), "lines")
+    lines = stored(spark, fingerprints(described(line_words(docs))), "lines")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id", "line")
     distinct = stored(
         spark,
         lines.groupBy("line_hash").agg(
-            F.min(place).alias("place"), F.min("letters").alias("letters"), F.count("*").alias("n")
+            F.min(place).alias("place"), F.min("letters").alias("letters"), F.count("*").alias("n"),
+            *[F.min(c).alias(c) for b in range(BLOCKS) for c in (f"b{b}", f"n{b}")],
         ),
         "lines",
     )
-    links = similar_lines(spark, fingerprints(words), distinct)
+    links = similar_lines(spark, distinct, distinct)
     groups = connected_components(spark, links).withColumnRenamed("node", "line_hash")
     grouped = distinct.join(groups, "line_hash", "left").withColumn("component", F.coalesce("component", "line_hash"))
     firsts = grouped.groupBy("component").agg(F.min("place").alias("first"), F.sum("n").alias("n")).where("n > 1")
@@ -220,7 +213,8 @@ def remove_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     cleaned = (
         rows.join(gone, F.col("row") == F.col("gone_row"), "left")
         .withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
-        .withColumn("new_text", text)
+        # A condition on a plain column would put every text together a second time.
+        .select("doc", "gone", F.explode(F.array(text)).alias("new_text"))
         .where("gone is null or trim(new_text) <> ''")
     )
     new = {"text": F.col("new_text"), "n_chars": F.char_length("new_text").cast("long")}
