@@ -22,6 +22,13 @@ def test_status_rollup_aggregates_map_side(spark, data_dir):
     assert "Window" not in text
 
 
+def test_periods_meet_their_objects_without_a_sort(spark, data_dir):
+    for job in (status.decoded_status_history_from_tables, status.inactive_objects_from_tables):
+        text = plan(job(spark, f"{data_dir}/sf0.001"))
+        assert "ShuffledHashJoin [object_id" in text and "BuildRight" in text
+        assert "Sort " not in text
+
+
 def test_valid_plans_are_deduplicated_before_the_anti_join(spark, data_dir):
     text = plan(status.objects_without_valid_plan_from_tables(spark, f"{data_dir}/sf0.001", "2025-01-01"))
     assert "LeftAnti" in text

@@ -27,6 +27,15 @@ def _known(history: DataFrame, codes: DataFrame, how: str = "inner") -> DataFram
     return history.join(lookup, "status_code", how)
 
 
+def _numbers(objects: DataFrame) -> DataFrame:
+    """The objects' numbers, to join status periods with.
+
+    Only the objects are held in memory: a sort would hold the whole history of an object
+    with very many periods.
+    """
+    return objects.select("object_id", "object_number").hint("shuffle_hash")
+
+
 def inactive_periods(
     objects: DataFrame, history: DataFrame, as_of: DateLike = None, code: int = INACTIVE_CODE
 ) -> DataFrame:
@@ -37,7 +46,7 @@ def inactive_periods(
     periods = history.where(
         (F.col("status_code") == code) & not_expired(F.col("valid_to"), as_of)
     ).select("object_id", "valid_from", "valid_to")
-    return periods.join(objects.select("object_id", "object_number"), "object_id").select(
+    return periods.join(_numbers(objects), "object_id").select(
         "object_number", "valid_from", "valid_to"
     )
 
@@ -56,7 +65,7 @@ def latest_status(objects: DataFrame, history: DataFrame, codes: DataFrame) -> D
         keep_ties=True,
     )
     decoded = _known(latest, codes)
-    return decoded.join(objects.select("object_id", "object_number"), "object_id").select(
+    return decoded.join(_numbers(objects), "object_id").select(
         "object_number", "status_text", "valid_from"
     )
 
@@ -214,7 +223,7 @@ def decoded_status_history(
 ) -> DataFrame:
     """Status periods with the object's number and the status text; unmatched rows drop."""
     decoded = _known(history.where(F.col("object_id").isNotNull()), codes)
-    return decoded.join(objects.select("object_id", "object_number"), "object_id").select(
+    return decoded.join(_numbers(objects), "object_id").select(
         "status_id", "object_number", "status_text", "valid_from", "valid_to"
     )
 
@@ -402,7 +411,7 @@ def status_in_force(
         & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
     )
     decoded = _known(in_force, codes)
-    return decoded.join(objects.select("object_id", "object_number"), "object_id").select(
+    return decoded.join(_numbers(objects), "object_id").select(
         "object_number", "status_text", "valid_from", "valid_to"
     )
 
