@@ -288,6 +288,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """The documents without near copies: of every class, the row with the smallest doc_id stays."""
     classes = stored(spark, near_duplicates(spark, docs), "classes")
     best = classes.groupBy("component").agg(F.min_by("row_id", F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("row_id"))
-    dropped = classes.join(best, "row_id", "left_anti").select(F.col("row_id").alias("dropped_row"))
+    # Stored, so that the join below knows how few rows these are, and needn't shuffle the texts.
+    dropped = stored(spark, classes.join(best, "row_id", "left_anti").select(F.col("row_id").alias("dropped_row")), "dropped")
     rows = docs.select(F.struct("*").alias("kept"), F.monotonically_increasing_id().alias("row"))
     return rows.join(dropped, F.col("row") == F.col("dropped_row"), "left_anti").select("kept.*")
