@@ -15,11 +15,11 @@ import pyarrow as pa
 
 from tidemark.llm.hashing import SpanHashes, groups_by_size, ranges, text_buffer
 
-# Chunks and ids that a worker remembers, which take up to about 100 MB.
-MAX_CHUNKS = 1_000_000
-MAX_IDS = 8_000_000
-# Bytes looked at together, so that a batch with very long texts needs little memory.
-GROUP_BYTES = 1 << 20
+# Chunks and ids that a worker remembers, which take up to about 30 MB.
+MAX_CHUNKS = 1 << 18
+MAX_IDS = 1 << 21
+# Bytes looked at together. Hashing takes many times their memory.
+GROUP_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True

@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from tidemark.llm.hashing import SpanHashes, groups_by_size, mix, text_buffer
 
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
