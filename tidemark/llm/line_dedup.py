@@ -12,6 +12,7 @@ Everything is built from DataFrame functions.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +28,12 @@ LEAST_WORDS = 5
 BLOCKS = 5
 # Words that two blocks must hold to be a key, and those that three must hold otherwise.
 PAIR_WORDS, TRIPLE_WORDS = 4, 3
-# A block's 18 bits are counted in 9 sums, two lanes of 30 bits in each. No array is long enough to fill a lane.
-STARTS = (0, 1, 2, 10, 11, 12, 20, 21, 22)
-LANES = 1 | 1 << 30
-HALF = (1 << 29) - 1
+# A block's 18 bits, three in each ten, are counted in three sums of lanes. Lanes of 10 bits hold the
+# votes of ``FEW`` words. For more words, every sum is dealt over three with lanes of 30 bits, which no array can fill.
+STARTS = (0, 1, 2)
+FEW = 1_000
+# A block's number stands above this many bits of a word's hash.
+HASH_BITS = 60
 # A line with so many different long words is told by these alone.
 LONG_WORD, LONG_WORDS = 6, 12
 # Letters in a piece of a text, for a quick upper bound of its edits.
@@ -59,23 +62,31 @@ def described(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"line_hash": F.xxhash64("words"), "letters": letters})
 
 
-def _votes(hashes: Column) -> Column:
-    """How many of an array's hashes have each bit set, in lanes."""
-    none = F.struct(*[F.lit(0).cast("long").alias(f"s{i}") for i in STARTS])
-    return F.aggregate(hashes, none, lambda sums, h: F.struct(*[
-        (sums[f"s{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(LANES))).alias(f"s{i}") for i in STARTS
-    ]))
+def _majority(hashes: Column, held: Column, width: int, starts: tuple[int, ...]) -> Column:
+    """The SimHash: the bits that more than half of the hashes have set, counted in lanes of ``width`` bits."""
+    lanes = F.lit(sum(1 << i for i in range(0, HASH_BITS, width)))
+    # Adding what is missing to half of the words carries into a lane's top bit where more have the bit set.
+    missing = (F.lit((1 << width - 1) - 1) - F.shiftright(held, 1)).cast("long") * lanes
 
+    def more(start: int) -> Column:
+        votes = F.aggregate(hashes, missing, lambda n, h: n + F.shiftrightunsigned(h, start).bitwiseAND(lanes))
+        return F.shiftleft(F.shiftrightunsigned(votes, width - 1).bitwiseAND(lanes), start)
 
-def _majority(votes: str, held: Column) -> Column:
-    """The SimHash: the bits that more than half of the words have set."""
-    # Adding what is missing to half of the words carries into a lane's top bit where more have the bit set.
-    missing = (F.lit(HALF) - F.shiftright(held, 1)).cast("long") * F.lit(LANES)
-    simhash = F.lit(0).cast("long")
-    for i in STARTS:
-        more = F.shiftrightunsigned(F.col(f"{votes}.s{i}") + missing, 29).bitwiseAND(F.lit(LANES))
-        simhash = simhash.bitwiseOR(F.shiftleft(more, i))
-    return simhash
+    return reduce(Column.bitwiseOR, [more(start) for start in starts])
+
+
+def _simhash(hashes: Column, held: Column) -> Column:
+    wide = tuple(start + lane for lane in (0, 10, 20) for start in STARTS)
+    return F.when(held <= FEW, _majority(hashes, held, 10, STARTS)).otherwise(_majority(hashes, held, 30, wide))
+
+
+def _by_block(hashes: Column) -> Column:
+    """The hashes in the order of their blocks, with the block's number on top; a bare number stands before each block and at the end."""
+    numbered = F.transform(
+        hashes,
+        lambda h: F.shiftleft(F.pmod(F.shiftrightunsigned(h, 52), F.lit(BLOCKS)), HASH_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << HASH_BITS) - 1))),
+    )
+    return F.sort_array(F.concat(numbered, F.array(*[F.lit(b << HASH_BITS) for b in range(BLOCKS + 1)])))
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
@@ -87,23 +98,22 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     def hashes(words: Column) -> Column:
         return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
-    def block(b: int) -> Column:
-        return F.filter("voters", lambda h: F.pmod(F.shiftrightunsigned(h, 52), F.lit(BLOCKS)) == b)
-
     kept = [c for c in lines.columns if c not in ("words", "line_hash")] + ["line_hash"]
     long = hashes(F.filter("words", lambda w: F.char_length(w) >= LONG_WORD))
     voters = F.when(F.size("long") >= LONG_WORDS, F.col("long")).when(F.size("words") >= LEAST_WORDS, hashes(F.col("words")))
     dealt = (
         lines.withColumns({"line_hash": F.xxhash64("words"), "long": long})
         .select(*kept, voters.alias("voters"))
-        .select(*kept, *[block(b).alias(f"w{b}") for b in range(BLOCKS)])
-        .select(*kept, *[c for b in range(BLOCKS) for c in (_votes(F.col(f"w{b}")).alias(f"v{b}"), F.size(f"w{b}").alias(f"n{b}"))])
+        .select(*kept, _by_block(F.col("voters")).alias("voters"))
+        .select(*kept, "voters", *[F.array_position("voters", b << HASH_BITS).cast("int").alias(f"p{b}") for b in range(BLOCKS + 1)])
+        .select(*kept, "voters", *[c for b in range(BLOCKS) for c in (f"p{b}", (F.col(f"p{b + 1}") - F.col(f"p{b}") - 1).alias(f"n{b}"))])
+        .select(*kept, *[c for b in range(BLOCKS) for c in (F.slice("voters", F.col(f"p{b}") + 1, F.col(f"n{b}")).alias(f"w{b}"), f"n{b}")])
     )
-    return dealt.select(*kept, *[c for b in range(BLOCKS) for c in (_majority(f"v{b}", F.col(f"n{b}")).alias(f"b{b}"), f"n{b}")])
+    return dealt.select(*kept, *[c for b in range(BLOCKS) for c in (_simhash(F.col(f"w{b}"), F.col(f"n{b}")).alias(f"b{b}"), f"n{b}")])
 
 
 def _block_keys() -> Column:
-    """A key for each pair of blocks with enough words, and for each three blocks of which no pair has enough."""
+    """A key for each pair of blocks with enough words, and for each three blocks of which no pair has enough; null for the others."""
 
     def held(blocks: tuple[int, ...]) -> Column:
         return sum((F.col(f"n{b}") for b in blocks[1:]), F.col(f"n{blocks[0]}"))
@@ -115,7 +125,7 @@ def _block_keys() -> Column:
     for three in combinations(range(BLOCKS), 3):
         most = F.greatest(*[held(pair) for pair in combinations(three, 2)])
         keys.append(F.when((most < PAIR_WORDS) & (held(three) >= TRIPLE_WORDS), key(three)))
-    return F.array_compact(F.array(*keys))
+    return F.array(*keys)
 
 
 def _edits_by_piece(a: Column, b: Column) -> Column:
@@ -158,7 +168,8 @@ def similar_lines(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> D
     meet all others, then those not connected with its smallest component meet the rest.
     """
     # The keys of every line are dealt out once, for both the counting and the join.
-    keyed = prints.select(F.col("line_hash").alias("a"), F.explode(_block_keys()).alias("key")).repartition("key")
+    keys = prints.select(F.col("line_hash").alias("a"), F.explode(_block_keys()).alias("key"))
+    keyed = keys.where("key is not null").repartition("key")
     ends = keyed.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
     shared = stored(spark, keyed.join(ends, "key"), "lines")
     met = shared.select("a", F.explode(F.array("low", "high")).alias("b"))
