@@ -28,10 +28,11 @@ LEAST_WORDS = 5
 BLOCKS = 5
 # Words that two blocks must hold to be a key, and those that three must hold otherwise.
 PAIR_WORDS, TRIPLE_WORDS = 4, 3
-# A block's 18 bits, three in each ten, are counted in three sums of lanes. Lanes of 10 bits hold the
-# votes of ``FEW`` words. For more words, every sum is dealt over three with lanes of 30 bits, which no array can fill.
+# A block's 18 bits, three in each ten. Lanes of three bits hold the votes of ``FEWEST`` words in one sum, lanes
+# of 10 bits those of ``FEW`` words in three. For more words, every sum is dealt over three with lanes of 30 bits,
+# which no array can fill.
 STARTS = (0, 1, 2)
-FEW = 1_000
+FEWEST, FEW = 7, 1_000
 # A block's number stands above this many bits of a word's hash.
 HASH_BITS = 60
 # A line with so many different long words is told by these alone.
@@ -75,18 +76,34 @@ def _majority(hashes: Column, held: Column, width: int, starts: tuple[int, ...])
     return reduce(Column.bitwiseOR, [more(start) for start in starts])
 
 
-def _simhash(hashes: Column, held: Column) -> Column:
-    wide = tuple(start + lane for lane in (0, 10, 20) for start in STARTS)
-    return F.when(held <= FEW, _majority(hashes, held, 10, STARTS)).otherwise(_majority(hashes, held, 30, wide))
+def _majority_of_fewest(voters: Column, first: Column, held: Column) -> Column:
+    """The SimHash of up to ``FEWEST`` hashes from place ``first`` on, which are read one by one without a function for each."""
+    lanes = sum(1 << i for i in range(0, HASH_BITS, 10))
+    apart = sum(lanes << 3 * start for start in STARTS)
+
+    def spread(h: Column) -> Column:
+        return reduce(Column.bitwiseOR, [F.shiftleft(h.bitwiseAND(F.lit(lanes << start)), 2 * start) for start in STARTS])
+
+    votes = [F.when(held > k, spread(F.get(voters, first + k))).otherwise(F.lit(0).cast("long")) for k in range(FEWEST)]
+    missing = (F.lit(3) - F.shiftright(held, 1)).cast("long") * F.lit(apart)
+    more = F.shiftrightunsigned(reduce(Column.__add__, votes, missing), 2).bitwiseAND(F.lit(apart))
+    return reduce(Column.bitwiseOR, [F.shiftrightunsigned(more, 2 * start).bitwiseAND(F.lit(lanes << start)) for start in STARTS])
 
 
-def _by_block(hashes: Column) -> Column:
-    """The hashes in the order of their blocks, with the block's number on top; a bare number stands before each block and at the end."""
-    numbered = F.transform(
-        hashes,
-        lambda h: F.shiftleft(F.pmod(F.shiftrightunsigned(h, 52), F.lit(BLOCKS)), HASH_BITS).bitwiseOR(h.bitwiseAND(F.lit((1 << HASH_BITS) - 1))),
+def _simhash(voters: Column, first: Column, held: Column) -> Column:
+    wide = tuple(start + lane for lane in (0, 10, 20) for start in STARTS)
+    hashes = F.slice(voters, first + 1, held)
+    return (
+        F.when(held <= FEWEST, _majority_of_fewest(voters, first, held))
+        .when(held <= FEW, _majority(hashes, held, 10, STARTS))
+        .when(held > FEW, _majority(hashes, held, 30, wide))
     )
-    return F.sort_array(F.concat(numbered, F.array(*[F.lit(b << HASH_BITS) for b in range(BLOCKS + 1)])))
+
+
+def _numbered(word: Column) -> Column:
+    """A word's hash with the number of its block on top."""
+    block = F.pmod(F.shiftrightunsigned(F.xxhash64(word), 52), F.lit(BLOCKS))
+    return F.shiftleft(block, HASH_BITS).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
 
 def fingerprints(lines: DataFrame) -> DataFrame:
@@ -95,21 +112,28 @@ def fingerprints(lines: DataFrame) -> DataFrame:
     The blocks of lines with fewer than ``LEAST_WORDS`` words are null.
     """
 
-    def hashes(words: Column) -> Column:
-        return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
+    # They stand before each block and at the end, when the hashes are sorted.
+    bounds = [F.lit(b << HASH_BITS) for b in range(BLOCKS + 1)]
+
+    def bounded(hashes: Column) -> Column:
+        return F.array_distinct(F.concat(hashes, F.array(*bounds)))
 
     kept = [c for c in lines.columns if c not in ("words", "line_hash")] + ["line_hash"]
-    long = hashes(F.filter("words", lambda w: F.char_length(w) >= LONG_WORD))
-    voters = F.when(F.size("long") >= LONG_WORDS, F.col("long")).when(F.size("words") >= LEAST_WORDS, hashes(F.col("words")))
+    # A short word counts as the first bound, which is there anyway.
+    long = bounded(F.transform("words", lambda w: F.when(F.char_length(w) >= LONG_WORD, _numbered(w)).otherwise(bounds[0])))
+    voters = F.when(F.size("long") >= LONG_WORDS + len(bounds), F.col("long")).when(
+        F.size("words") >= LEAST_WORDS, bounded(F.transform("words", _numbered))
+    )
     dealt = (
         lines.withColumns({"line_hash": F.xxhash64("words"), "long": long})
         .select(*kept, voters.alias("voters"))
-        .select(*kept, _by_block(F.col("voters")).alias("voters"))
-        .select(*kept, "voters", *[F.array_position("voters", b << HASH_BITS).cast("int").alias(f"p{b}") for b in range(BLOCKS + 1)])
+        .select(*kept, F.sort_array("voters").alias("voters"))
+        .select(*kept, "voters", *[F.array_position("voters", bound).cast("int").alias(f"p{b}") for b, bound in enumerate(bounds)])
         .select(*kept, "voters", *[c for b in range(BLOCKS) for c in (f"p{b}", (F.col(f"p{b + 1}") - F.col(f"p{b}") - 1).alias(f"n{b}"))])
-        .select(*kept, *[c for b in range(BLOCKS) for c in (F.slice("voters", F.col(f"p{b}") + 1, F.col(f"n{b}")).alias(f"w{b}"), f"n{b}")])
     )
-    return dealt.select(*kept, *[c for b in range(BLOCKS) for c in (_simhash(F.col(f"w{b}"), F.col(f"n{b}")).alias(f"b{b}"), f"n{b}")])
+    return dealt.select(
+        *kept, *[c for b in range(BLOCKS) for c in (_simhash(F.col("voters"), F.col(f"p{b}"), F.col(f"n{b}")).alias(f"b{b}"), f"n{b}")]
+    )
 
 
 def _block_keys() -> Column:
@@ -159,10 +183,8 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     return met.where(_edit_similar(F.col("letters_a"), F.col("letters_b"))).select("a", "b")
 
 
-def similar_lines(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> DataFrame:
-    """Links (a, b) between the hashes of similar lines; enough of them to connect every group.
-
-    ``prints`` has the lines' fingerprints, ``lines`` their letters.
+def _linked(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links (a, b) between the hashes of similar lines, the groups that they connect, and the links between these groups.
 
     A key with many lines doesn't yield all their pairs: first its first and last line
     meet all others, then those not connected with its smallest component meet the rest.
@@ -171,7 +193,8 @@ def similar_lines(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> D
     keys = prints.select(F.col("line_hash").alias("a"), F.explode(_block_keys()).alias("key"))
     keyed = keys.where("key is not null").repartition("key")
     ends = keyed.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
-    shared = stored(spark, keyed.join(ends, "key"), "lines")
+    # Few keys have several lines, so these are looked up instead of sorting the keys of all lines.
+    shared = stored(spark, keyed.join(ends.hint("shuffle_hash"), "key"), "lines")
     met = shared.select("a", F.explode(F.array("low", "high")).alias("b"))
     links = stored(spark, _similar(met, lines), "links")
     groups = connected_components(spark, links)
@@ -183,7 +206,29 @@ def similar_lines(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> D
     open_ = stored(spark, placed.join(main.where("main < last and n > 2"), "key"), "lines")
     others = open_.select("key", F.col("a").alias("b"), F.col("component").alias("component_b"))
     rest = open_.where("component <> main").join(others, "key").where("component <> component_b")
-    return links.union(_similar(rest.select("a", "b"), lines))
+    return links, groups, _similar(rest.select("a", "b"), lines)
+
+
+def similar_lines(spark: SparkSession, prints: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links (a, b) between the hashes of similar lines; enough of them to connect every group.
+
+    ``prints`` has the lines' fingerprints, ``lines`` their letters.
+    """
+    links, _, more = _linked(spark, prints, lines)
+    return links.union(more)
+
+
+def with_groups(spark: SparkSession, distinct: DataFrame) -> DataFrame:
+    """The distinct lines with their component, which similar lines share; null for a line without similar ones."""
+    _, groups, more = _linked(spark, distinct, distinct)
+    # Later links join whole groups, so only the groups' names are connected again.
+    for end in "ab":
+        named = groups.select(F.col("node").alias(end), F.col("component").alias("name"))
+        more = more.join(named, end, "left").withColumn(end, F.coalesce("name", end)).drop("name")
+    joined = connected_components(spark, more).select(F.col("node").alias("name"), F.col("component").alias("whole"))
+    placed = distinct.join(groups.withColumnRenamed("node", "line_hash").hint("shuffle_hash"), "line_hash", "left")
+    named = placed.withColumn("name", F.coalesce("component", "line_hash")).join(joined.hint("shuffle_hash"), "name", "left")
+    return named.withColumn("component", F.coalesce("whole", "component")).drop("name", "whole")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -191,20 +236,17 @@ def repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     keep_row_numbers(spark)
     lines = stored(spark, fingerprints(described(line_words(docs))), "lines")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id", "line")
-    distinct = stored(
-        spark,
-        lines.groupBy("line_hash").agg(
-            F.min(place).alias("place"), F.min("letters").alias("letters"), F.count("*").alias("n"),
-            *[F.min(c).alias(c) for b in range(BLOCKS) for c in (f"b{b}", f"n{b}")],
-        ),
-        "lines",
+    prints = [c for b in range(BLOCKS) for c in (f"b{b}", f"n{b}")]
+    # Equal lines have equal prints and letters, so these come along with the first place.
+    first = F.min(F.struct(place.alias("place"), "letters", *prints)).alias("first")
+    distinct = stored(spark, lines.groupBy("line_hash").agg(first, F.count("*").alias("n")).select("line_hash", "first.*", "n"), "lines")
+    # Most lines occur once and resemble no other.
+    grouped = with_groups(spark, distinct).where("component is not null or n > 1").select(
+        "line_hash", F.coalesce("component", "line_hash").alias("component"), "place", "n"
     )
-    links = similar_lines(spark, distinct, distinct)
-    groups = connected_components(spark, links).withColumnRenamed("node", "line_hash")
-    grouped = distinct.join(groups, "line_hash", "left").withColumn("component", F.coalesce("component", "line_hash"))
-    firsts = grouped.groupBy("component").agg(F.min("place").alias("first"), F.sum("n").alias("n")).where("n > 1")
+    firsts = grouped.groupBy("component").agg(F.min("place").alias("first")).select("component", "first")
     several = grouped.select("line_hash", "component").join(firsts, "component").select("line_hash", "first")
-    return lines.join(several, "line_hash").where(place != F.col("first")).select("row_id", "line")
+    return lines.join(several.hint("shuffle_hash"), "line_hash").where(place != F.col("first")).select("row_id", "line")
 
 
 def remove_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -222,7 +264,7 @@ def remove_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n")
     )
     cleaned = (
-        rows.join(gone, F.col("row") == F.col("gone_row"), "left")
+        rows.join(gone.hint("shuffle_hash"), F.col("row") == F.col("gone_row"), "left")
         .withColumn("lines", F.when(F.col("gone").isNotNull(), lines))
         # A condition on a plain column would put every text together a second time.
         .select("doc", "gone", F.explode(F.array(text)).alias("new_text"))
